@@ -16,27 +16,32 @@ import uuid
 from pyspark.sql import SparkSession
 
 _lock = threading.Lock()
+# Folders made for local sessions that have no checkpoint setting, by application id.
+_local_dirs: dict[str, str] = {}
 
 
 def _configured_dir(spark: SparkSession) -> str | None:
     sc = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if value:
+        return value
+    if sc.applicationId in _local_dirs:
+        return _local_dirs[sc.applicationId]
     current = sc.getCheckpointDir()
     if current:
-        return current
-    for key in ("spark.checkpoint.dir",):
-        value = spark.conf.get(key, None) or sc.getConf().get(key, None)
-        if value:
-            return value
+        # The context adds a per-application folder below the configured one.
+        return os.path.dirname(current.rstrip("/"))
     return None
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Return the shared folder for staged tables and checkpoints.
+    """Return the shared folder for staged tables, checkpoints and streaming state.
 
-    Reads ``spark.checkpoint.dir`` (or the checkpoint folder already set on the
-    context).  A local session without one gets a new folder under the system
+    Reads ``spark.checkpoint.dir`` (or the folder a checkpoint directory was set
+    below).  A local session without one gets a new folder under the system
     temporary folder; a cluster session without one is an error, because a
-    machine-local folder is not visible to other executors.
+    machine-local folder is not visible to other executors.  The same folder is
+    returned on every call, so restarted runs find their saved stages.
     """
     with _lock:
         configured = _configured_dir(spark)
@@ -47,9 +52,10 @@ def work_dir(spark: SparkSession) -> str:
                     "set spark.checkpoint.dir to a shared folder before running staged jobs"
                 )
             configured = tempfile.mkdtemp(prefix="civitas-work-")
+            _local_dirs[spark.sparkContext.applicationId] = configured
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir() or configured
+        return configured
 
 
 def new_run_path(spark: SparkSession, *parts: str) -> str:
