@@ -74,11 +74,14 @@ def latest_per_key(df: DataFrame, key: str = "ein", version: str = "tax_yr", ord
     return first_per_group(clean, key, [F.col(version).desc(), F.col(order).asc()])
 
 
-def latest_with_ties(df: DataFrame, key: str = "ein", version: str = "tax_yr") -> DataFrame:
+def latest_with_ties(df: DataFrame, key: str | Sequence[str] = "ein", version: str = "tax_yr") -> DataFrame:
     """Every row of each key's greatest version (a correlated ``max`` subquery), ties kept."""
-    clean = df.where(F.col(key).isNotNull() & F.col(version).isNotNull())
-    w = Window.partitionBy(key).orderBy(F.col(version).desc())
-    return clean.withColumn("_rk", F.rank().over(w)).where(F.col("_rk") == 1).drop("_rk")
+    keys = _cols(key)
+    cond = F.col(version).isNotNull()
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    w = Window.partitionBy(*keys).orderBy(F.col(version).desc())
+    return df.where(cond).withColumn("_rk", F.rank().over(w)).where(F.col("_rk") == 1).drop("_rk")
 
 
 def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
