@@ -90,6 +90,11 @@ def build_regional_extract(filings: DataFrame, cities: DataFrame, stage: bool =
     if stage:
         parts = [io.stage_table(dedup.where(F.upper("state") == s), f"area_filings_{s.lower()}") for s in ("NJ", "NY")]
         dedup = R.union_all(*parts)
+    return build_regional_extract_from_area_rows(dedup)
+
+
+def build_regional_extract_from_area_rows(dedup: DataFrame) -> DataFrame:
+    """The extract from area rows already reduced to one row per state, name and tax year."""
     dedup = dedup.persist()
     latest = latest_in_area(dedup.where(F.col("ein").isNotNull() & F.col("tax_yr").isNotNull()))
     chosen = prefer_first_area(latest)
