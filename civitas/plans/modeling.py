@@ -17,7 +17,8 @@ from civitas.functions.columns import volunteer_band
 from civitas.models import linear as LM
 from civitas.models.features import SkewScaler, SkewScalerModel
 from civitas.models.knn import knn_predict
-from civitas.models.trees import BoostedTrees, fit_boosted_trees, fit_random_forest
+from civitas.models.boosting import BoostedModel, fit_boosted
+from civitas.models.trees import fit_random_forest
 from civitas.operators.sampling import contiguous_folds, sample_exact, stratified_folds, stratified_split
 from civitas.operators.stats import quantiles, trim_sequence
 from civitas.plans.filings import FEATURES, FLAG_FEATURES, LABEL, NUMERIC_FEATURES, build_clean_filings
@@ -199,11 +200,11 @@ def median_baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 PARALLEL_FITS = 8
 
 
-def final_model(spark: SparkSession, data_dir: str) -> BoostedTrees:
+def final_model(spark: SparkSession, data_dir: str) -> BoostedModel:
     """The final boosted-tree model on raw training features, fitted once per input and saved."""
 
     def build():
-        model = fit_boosted_trees(training(spark, data_dir), FEATURES, LABEL, **FINAL_BOOSTING)
+        model = fit_boosted(training(spark, data_dir), FEATURES, LABEL, **FINAL_BOOSTING)
         model.save(new_run_path(spark, "models", "volunteer_boosted_trees"))
         return model
 
@@ -420,7 +421,7 @@ def boosted_trees_fit(spark: SparkSession, data_dir: str, loss: str = "huber", m
                       rate: float = 0.1, trees: int = 100) -> DataFrame:
     """Boosted trees with the given loss and shape on raw features (saved); rounded errors per split."""
     rows = prepared(spark, data_dir)
-    model = fit_boosted_trees(rows.where(F.col("split") == "train"), FEATURES, LABEL, loss=loss, max_depth=max_depth,
+    model = fit_boosted(rows.where(F.col("split") == "train"), FEATURES, LABEL, loss=loss, max_depth=max_depth,
                               min_split=min_split, rate=rate, trees=trees)
     model.save(new_run_path(spark, "models", "boosted_trees"))
     return errors_by_split(model.transform(rows))
@@ -443,7 +444,7 @@ def _run_folds(tasks):
 
 
 def _boosted(**kw):
-    return lambda df: fit_boosted_trees(df, FEATURES, LABEL, **kw)
+    return lambda df: fit_boosted(df, FEATURES, LABEL, **kw)
 
 
 DEFAULT_CV_MODEL = {"loss": "huber", "trees": 100, "max_depth": 3, "rate": 0.1, "min_split": 2}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from civitas.models import linear as LM
 from civitas.models.features import SkewScaler, SkewScalerModel
 from civitas.models.knn import knn_predict
-from civitas.models.trees import fit_boosted_trees
+from civitas.models.boosting import BoostedModel, fit_boosted
 from civitas.operators.sampling import contiguous_folds, stratified_folds, stratified_split
 
 
@@ -119,7 +119,45 @@ def test_knn_is_exact(spark):
 
 def test_boosting_recovers_signal(spark):
     df, X, y = _planted(spark, n=200)
-    model = fit_boosted_trees(df, ["a", "b", "c"], "y", loss="absolute", max_depth=3, min_split=10, trees=8)
-    pred = model.transform(df).select("y", "prediction").toPandas()
-    base = np.abs(pred.y - np.median(y)).mean()
-    assert np.abs(pred.y - pred.prediction).mean() < 0.8 * base
+    for loss in ("absolute", "huber"):
+        model = fit_boosted(df, ["a", "b", "c"], "y", loss=loss, max_depth=3, min_split=10, trees=8)
+        pred = model.transform(df).select("y", "prediction").toPandas()
+        base = np.abs(pred.y - np.median(y)).mean()
+        assert np.abs(pred.y - pred.prediction).mean() < 0.8 * base
+
+
+def test_boosted_model_round_trip(spark, tmp_path):
+    df, X, y = _planted(spark, n=120)
+    model = fit_boosted(df, ["a", "b", "c"], "y", loss="huber", max_depth=2, min_split=4, trees=3)
+    path = str(tmp_path / "boosted")
+    model.save(path)
+    again = BoostedModel.load(path)
+    assert np.allclose(again.predict_array(X), model.predict_array(X))
+
+
+def test_boosted_stump_matches_brute_force(spark):
+    # One depth-1 absolute-loss tree: the split must be the candidate threshold with the
+    # largest squared-error reduction of the sign gradient, found here by trying every one.
+    df, X, y = _planted(spark, n=150)
+    model = fit_boosted(df, ["a", "b", "c"], "y", loss="absolute", max_depth=1, min_split=2, trees=1, rate=1.0)
+    tree = model.trees[0]
+    g = np.sign(y - np.median(y))
+    from civitas.models.boosting import candidate_thresholds
+    thresholds = candidate_thresholds(df.selectExpr("a as x0", "b as x1", "c as x2"), ["x0", "x1", "x2"], 64)
+    best = (-1.0, None, None)
+    for j, thr in enumerate(thresholds):
+        for t in thr:
+            left = X[:, j] <= t
+            if left.all() or not left.any():
+                continue
+            gain = g[left].sum() ** 2 / left.sum() + g[~left].sum() ** 2 / (~left).sum() - g.sum() ** 2 / len(g)
+            if gain > best[0] + 1e-12:
+                best = (gain, j, t)
+    assert (tree.feature[0], tree.threshold[0]) == (best[1], pytest.approx(best[2]))
+    left = X[:, best[1]] <= best[2]
+    r = y - np.median(y)
+    leaf_values = sorted([tree.value[tree.left[0]], tree.value[tree.right[0]]])
+    def lower_median(v):
+        return np.sort(v)[int(np.ceil(0.5 * len(v))) - 1]
+
+    assert leaf_values == pytest.approx(sorted([lower_median(r[left]), lower_median(r[~left])]), abs=1e-9)
