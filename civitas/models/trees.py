@@ -1,30 +1,18 @@
-"""Tree ensembles: MLlib random forests and gradient boosting with robust losses.
+"""MLlib random forests, and the feature assembly and task sizing the tree models share.
 
-``fit_boosted_trees`` follows Friedman's gradient boosting: start from the
-training median, and at every stage fit an MLlib regression tree to the loss
-gradient, then set each leaf to the value the loss itself prefers (the median
-of the leaf's residuals for absolute loss; the median plus the mean clipped
-deviation for Huber loss).  Stock ``GBTRegressor`` only averages gradients in
-its leaves, which for absolute loss moves predictions by at most the learning
-rate per stage.  Leaf values are per-leaf aggregates (one small table per
-stage); the running prediction is carried in a persisted column and the
-lineage is cut with ``checkpoint`` every few stages.
+Gradient boosting with robust losses lives in ``civitas.models.boosting``.
 """
 
 from __future__ import annotations
 
-import json
-import os
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitas.operators.stats import quantiles
-
 VECTOR = "_features"
 
 
@@ -33,104 +21,6 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = VECTOR) -> DataF
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="keep").transform(cast)
 
 
-@dataclass
-class BoostedTrees:
-    """A fitted boosting model: base value, learning rate and (tree, leaf values) per stage."""
-
-    features: list[str]
-    base: float
-    rate: float
-    trees: list = field(default_factory=list)
-    leaf_values: list[dict] = field(default_factory=list)
-    params: dict = field(default_factory=dict)
-
-    def _stage_value(self, i: int):
-        values = self.leaf_values[i]
-        if not values:
-            return F.lit(0.0)
-        m = F.create_map(*[x for k, v in values.items() for x in (F.lit(float(k)), F.lit(float(v)))])
-        return F.coalesce(m[F.col(f"_leaf{i}")], F.lit(0.0))
-
-    def transform(self, df: DataFrame, name: str = "prediction") -> DataFrame:
-        data = assemble(df, self.features)
-        pred = F.lit(self.base)
-        leaf_cols = []
-        for i, tree in enumerate(self.trees):
-            t = tree.copy()
-            t.setLeafCol(f"_leaf{i}").setPredictionCol(f"_p{i}")
-            data = t.transform(data).drop(f"_p{i}")
-            leaf_cols.append(f"_leaf{i}")
-            pred = pred + F.lit(self.rate) * self._stage_value(i)
-        return data.withColumn(name, pred).drop(VECTOR, *leaf_cols)
-
-    def save(self, path: str) -> None:
-        for i, tree in enumerate(self.trees):
-            tree.write().overwrite().save(os.path.join(path, f"tree_{i:04d}"))
-        meta = {"features": self.features, "base": self.base, "rate": self.rate,
-                "leaf_values": [{str(k): v for k, v in lv.items()} for lv in self.leaf_values], "params": self.params}
-        local = path.replace("file:", "")
-        os.makedirs(local, exist_ok=True)
-        with open(os.path.join(local, "boosting.json"), "w") as fh:
-            json.dump(meta, fh)
-
-    @classmethod
-    def load(cls, path: str) -> "BoostedTrees":
-        with open(os.path.join(path.replace("file:", ""), "boosting.json")) as fh:
-            meta = json.load(fh)
-        trees = [DecisionTreeRegressionModel.load(os.path.join(path, f"tree_{i:04d}")) for i in range(len(meta["leaf_values"]))]
-        return cls(meta["features"], meta["base"], meta["rate"], trees,
-                   [{float(k): v for k, v in lv.items()} for lv in meta["leaf_values"]], meta["params"])
-
-
-def fit_boosted_trees(df: DataFrame, features: Sequence[str], label: str, loss: str = "huber", max_depth: int = 3,
-                      min_split: int = 2, rate: float = 0.1, trees: int = 100, huber_quantile: float = 0.9,
-                      seed: int = 42, max_bins: int = 64, checkpoint_every: int = 10) -> BoostedTrees:
-    """Gradient-boosted regression trees with absolute or Huber loss (leaf values refitted per loss).
-
-    ``min_split`` (rows needed to split a node) maps to MLlib's minimum rows per
-    child, ``ceil(min_split / 2)``, the closest setting MLlib offers.
-    """
-    feats = list(features)
-    data = sized(assemble(df, feats).select(VECTOR, F.col(label).cast("double").alias("_y"))).persist()
-    (base,) = quantiles(data, "_y", [0.5])
-    base = float(base)
-    model = BoostedTrees(feats, base, rate, params={"loss": loss, "max_depth": max_depth, "min_split": min_split,
-                                                      "rate": rate, "trees": trees})
-    current = data.withColumn("_f", F.lit(base)).checkpoint(eager=True)
-    min_child = max(1, -(-min_split // 2))
-    for i in range(trees):
-        resid = F.col("_y") - F.col("_f")
-        if loss == "huber":
-            (delta,) = quantiles(current.select(F.abs(resid).alias("a")), "a", [huber_quantile])
-            delta = float(delta or 0.0)
-            grad = F.when(F.abs(resid) <= F.lit(delta), resid).otherwise(F.lit(delta) * F.signum(resid))
-        else:
-            delta = 0.0
-            grad = F.signum(resid)
-        stage_in = current.withColumn("_g", grad).withColumn("_r", resid)
-        dt = DecisionTreeRegressor(featuresCol=VECTOR, labelCol="_g", maxDepth=max_depth, minInstancesPerNode=min_child,
-                                   maxBins=max_bins, seed=seed + i, leafCol="_leaf", predictionCol="_gp")
-        tree = dt.fit(stage_in)
-        leaves = tree.transform(stage_in).drop("_gp")
-        if loss == "huber":
-            med = leaves.groupBy("_leaf").agg(F.percentile("_r", 0.5).alias("_m"))
-            dev = F.col("_r") - F.col("_m")
-            clipped = F.signum(dev) * F.least(F.abs(dev), F.lit(delta))
-            vals = leaves.join(F.broadcast(med), "_leaf").groupBy("_leaf").agg((F.first("_m") + F.avg(clipped)).alias("_v"))
-        else:
-            vals = leaves.groupBy("_leaf").agg(F.percentile("_r", 0.5).alias("_v"))
-        # One row per leaf: bounded by the tree size, not by the data.
-        leaf_values = {float(r[0]): float(r[1]) for r in vals.collect()}
-        model.trees.append(tree)
-        model.leaf_values.append(leaf_values)
-        m = F.create_map(*[x for k, v in leaf_values.items() for x in (F.lit(k), F.lit(v))])
-        nxt = leaves.withColumn("_f", F.col("_f") + F.lit(rate) * F.coalesce(m[F.col("_leaf")], F.lit(0.0)))
-        # A reliable checkpoint per stage keeps every stage's plan one step deep and survives lost executors.
-        current = nxt.select(VECTOR, "_y", "_f").checkpoint(eager=True)
-    data.unpersist()
-    return model
-
-
 def sized(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
     """Repartition to about ``rows_per_partition`` rows per task: few tasks for small inputs, many for large."""
     n = df.count()
