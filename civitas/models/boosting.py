@@ -1,20 +1,28 @@
-"""Gradient-boosted regression trees with absolute or Huber loss, built level by level on Spark.
+"""Gradient-boosted regression trees with absolute or Huber loss, built on Spark.
 
 Friedman's gradient boosting: start from the training median; at every stage
 grow a regression tree on the loss gradient, then set each leaf to the value
 the loss prefers (the median of the leaf's residuals for absolute loss; the
 median plus the mean clipped deviation for Huber loss).
 
-Each tree level is one Spark job.  Every partition applies the trees built so
-far to its rows (so no running prediction has to be stored between stages),
-computes the gradient, routes rows through the partial tree, and emits gradient
-histograms per (node, feature, bin); a grouped sum reduces them, and only the
-reduced histograms (bounded by nodes x features x bins, not by rows) reach the
-driver, which picks each node's best split by squared-error reduction.  Leaf
-values are per-leaf medians from a grouped ``percentile_approx`` (rank error
-at most 1/10000 of the leaf), whose buffer stays bounded however many rows a
-leaf holds.  Split
-candidates are per-feature quantile thresholds computed once.
+The running prediction is a column of the persisted training rows, updated
+once per tree, so a stage never re-applies the earlier trees; every few trees
+the rows are checkpointed to the shared checkpoint folder, which keeps the
+lineage (and the recomputation after a lost executor) short.
+
+Trees are grown in two phases, after PLANET (Panda et al., 2009).  While a node
+holds more than ``local_rows`` rows it is split level by level: every partition
+routes its rows through the partial tree and emits gradient histograms per
+(node, feature, bin); a grouped sum reduces them, and only the reduced
+histograms (bounded by nodes x features x bins, not by rows) reach the driver,
+which picks each node's best split by squared-error reduction.  A node with at
+most ``local_rows`` rows (a size known from its histogram, so the bound is
+checked, not assumed) has its rows grouped into one task, which finishes the
+whole subtree in memory with the same candidate thresholds and gain rule and
+sets its leaves to exact medians.  Leaves left over from the distributed phase
+get per-leaf medians from a grouped ``percentile_approx`` (rank error at most
+1/10000 of the leaf).  Split candidates are per-feature quantile thresholds
+computed once.
 """
 
 from __future__ import annotations
@@ -30,8 +38,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civitas.operators.stats import SKETCH_ACCURACY, quantiles
+from civitas.session import work_dir
 
 HIST_SCHEMA = "node long, feature int, bin int, sg double, sg2 double, cnt long"
+SUBTREE_SCHEMA = "node long, local int, feature int, bin int, left int, right int, count double, value double"
+# A node with at most this many rows is finished inside one task (about 40 MB for 40 features).
+LOCAL_ROWS = 100_000
+# Relative gain difference below which two candidate splits count as tied.
+TIE = 1e-9
+# Trees between checkpoints of the training rows and their running prediction.
+CHECKPOINT_EVERY = 10
 
 
 @dataclass
@@ -145,16 +161,139 @@ def _gradient(loss: str, r: np.ndarray, delta: float) -> np.ndarray:
     return np.sign(r)
 
 
+def _lower_median(r: np.ndarray) -> float:
+    """The order statistic ``percentile_approx(r, 0.5)`` returns when it is exact: rank ceil(n / 2)."""
+    return float(np.partition(r, (len(r) + 1) // 2 - 1)[(len(r) + 1) // 2 - 1])
+
+
+def _leaf_value(loss: str, r: np.ndarray, delta: float) -> float:
+    med = _lower_median(r)
+    if loss == "huber":
+        d = r - med
+        return med + float(np.mean(np.sign(d) * np.minimum(np.abs(d), delta)))
+    return med
+
+
+def _best_split(hists, G: float, G2: float, N: float, min_split: int):
+    """Best ``(feature, bin, left rows, right rows)`` of one node, or None when the node stays a leaf.
+
+    ``hists`` lists ``(feature, gradient sums, row counts)`` per bin in feature order; a split at bin ``k``
+    sends bins ``0..k`` left.  The first feature and bin with the largest gain win ties, and gains within
+    ``TIE`` of each other count as tied, so sums added up in a different order pick the same split.
+    """
+    if N < min_split or N < 2 or G2 - G * G / N <= 1e-12 * max(1.0, G2):
+        return None
+    best = (1e-12, None, None, None, None)
+    for j, sg, cnt in hists:
+        cg, cn = np.cumsum(sg)[:-1], np.cumsum(cnt)[:-1]
+        ok = (cn >= 1) & (N - cn >= 1)
+        if not ok.any():
+            continue
+        gain = np.where(ok, cg * cg / np.maximum(cn, 1) + (G - cg) ** 2 / np.maximum(N - cn, 1) - G * G / N, -np.inf)
+        top = float(gain.max())
+        k = int(np.argmax(gain >= top - TIE * abs(top)))
+        if top > best[0] + TIE * abs(best[0]):
+            best = (top, j, k, float(cn[k]), float(N - cn[k]))
+    return None if best[1] is None else best[1:]
+
+
+def _grow(tree: Tree, hist, thresholds, open_nodes, max_depth: int, min_split: int) -> list[int]:
+    """Split every open node at its best threshold from the reduced histograms; return the new open nodes."""
+    by_node: dict[int, dict[int, np.ndarray]] = {}
+    for r in hist:
+        per = by_node.setdefault(r["node"], {})
+        arr = per.get(r["feature"])
+        if arr is None:
+            arr = per[r["feature"]] = np.zeros((len(thresholds[r["feature"]]) + 1, 3))
+        arr[r["bin"]] += (r["sg"], r["sg2"], r["cnt"])
+    nxt = []
+    for node in sorted(open_nodes):
+        per = by_node.get(node)
+        if not per or tree.depth[node] >= max_depth:
+            continue
+        G, G2, N = next(iter(per.values())).sum(axis=0)
+        best = _best_split([(j, per[j][:, 0], per[j][:, 2]) for j in sorted(per)], G, G2, N, min_split)
+        if best is None:
+            continue
+        j, k, nl, nr = best
+        children = tree.split(node, j, float(thresholds[j][k]), (nl, nr))
+        # A child is examined again only if it may still be split: below the depth limit, with enough rows.
+        nxt += [c for c in children if tree.depth[c] < max_depth and tree.count[c] >= max(min_split, 2)]
+    return nxt
+
+
+def _build_subtree(B: np.ndarray, r: np.ndarray, g: np.ndarray, sizes: list[int], depth0: int, loss: str,
+                   delta: float, max_depth: int, min_split: int) -> list[tuple]:
+    """Grow one node's subtree in memory from bin indices ``B``; rows ``(local, feature, bin, left, right, count, value)``.
+
+    Nodes are numbered breadth first, so a parent always precedes its children.
+    """
+    n_feat = B.shape[1]
+    stride = max(sizes)
+    offsets = np.arange(n_feat) * stride
+    nodes = [[-1, 0, -1, -1, float(len(r)), 0.0]]
+    frontier = [(0, np.arange(len(r)), depth0)]
+    leaves = []
+    while frontier:
+        nxt = []
+        for local, idx, depth in frontier:
+            n = len(idx)
+            best = None
+            if depth < max_depth and n >= max(min_split, 2):
+                gi = g[idx]
+                flat = (B[idx] + offsets).ravel()
+                sg = np.bincount(flat, weights=np.repeat(gi, n_feat), minlength=n_feat * stride).reshape(n_feat, stride)
+                cnt = np.bincount(flat, minlength=n_feat * stride).reshape(n_feat, stride).astype(float)
+                hists = [(j, sg[j, :sizes[j]], cnt[j, :sizes[j]]) for j in range(n_feat)]
+                best = _best_split(hists, float(gi.sum()), float((gi * gi).sum()), float(n), min_split)
+            if best is None:
+                leaves.append((local, idx))
+                continue
+            j, k, _, _ = best
+            go_left = B[idx, j] <= k
+            ids = []
+            for part in (idx[go_left], idx[~go_left]):
+                nodes.append([-1, 0, -1, -1, float(len(part)), 0.0])
+                ids.append(len(nodes) - 1)
+                nxt.append((ids[-1], part, depth + 1))
+            nodes[local][:4] = [j, k, ids[0], ids[1]]
+        frontier = nxt
+    for local, idx in leaves:
+        nodes[local][5] = _leaf_value(loss, r[idx], delta)
+    return [(i, *row) for i, row in enumerate(nodes)]
+
+
+def _subtree_builder(n_feat: int, sizes: list[int], depth_of: dict[int, int], loss: str, delta: float,
+                     max_depth: int, min_split: int):
+    """The grouped function that grows the subtree of one frontier node from its routed rows."""
+
+    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
+        root = int(pdf["node"].iloc[0])
+        B = pdf[[f"b{i}" for i in range(n_feat)]].to_numpy(dtype=np.int64)
+        r = pdf["r"].to_numpy(dtype=float)
+        out = _build_subtree(B, r, _gradient(loss, r, delta), sizes, depth_of[root], loss, delta, max_depth, min_split)
+        frame = pd.DataFrame(out, columns=["local", "feature", "bin", "left", "right", "count", "value"])
+        frame.insert(0, "node", root)
+        return frame
+
+    return finish
+
+
 def fit_boosted(df: DataFrame, features: Sequence[str], label: str, loss: str = "huber", max_depth: int = 3,
                 min_split: int = 2, rate: float = 0.1, trees: int = 100, huber_quantile: float = 0.9,
-                bins: int = 64) -> BoostedModel:
-    """Fit boosted trees; ``min_split`` is the fewest rows a node needs to be split (every child keeps a row)."""
+                bins: int = 64, local_rows: int = LOCAL_ROWS, checkpoint_every: int = CHECKPOINT_EVERY) -> BoostedModel:
+    """Fit boosted trees; ``min_split`` is the fewest rows a node needs to be split (every child keeps a row).
+
+    ``local_rows`` bounds the rows of a node whose subtree is finished inside one task (0 keeps every
+    split distributed); both paths grow the same trees.
+    """
     from civitas.models.trees import sized
 
+    spark = df.sparkSession
     feats = list(features)
-    data = sized(df.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(feats)],
-                           F.col(label).cast("double").alias("y"))).persist()
     xcols = [f"x{i}" for i in range(len(feats))]
+    data = sized(df.select(*[F.col(c).cast("double").alias(x) for c, x in zip(feats, xcols)],
+                           F.col(label).cast("double").alias("y"))).persist()
     n_rows = data.count()
     (base,) = quantiles(data, "y", [0.5])
     model = BoostedModel(feats, float(base), rate, params={"loss": loss, "max_depth": max_depth,
@@ -162,113 +301,171 @@ def fit_boosted(df: DataFrame, features: Sequence[str], label: str, loss: str =
     thresholds = candidate_thresholds(data, xcols, bins)
     n_feat = len(thresholds)
     feat_ids = np.arange(n_feat)
-    stride = max(len(t) for t in thresholds) + 1
+    sizes = [len(t) + 1 for t in thresholds]
+    stride = max(sizes)
+    bin_type = "tinyint" if stride <= 127 else "int"
+    sub_schema = "node long, " + ", ".join(f"b{i} {bin_type}" for i in range(n_feat)) + ", r double"
+
+    def bins_of(X: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.searchsorted(thr, X[:, j], side="left") for j, thr in enumerate(thresholds)])
+
+    def unpack(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        return pdf[xcols].to_numpy(dtype=float), pdf["y"].to_numpy(dtype=float) - pdf["p"].to_numpy(dtype=float)
+
+    # Training rows with the running prediction ``p``, replaced after every tree.  The copy a new one is
+    # derived from is released once the new copy has been cached by the first job that reads it.
+    rows = data.withColumn("p", F.lit(float(base)))
+    stale: list[DataFrame] = []
 
-    def residuals(pdf: pd.DataFrame, m: BoostedModel) -> tuple[np.ndarray, np.ndarray]:
-        X = pdf[xcols].to_numpy(dtype=float)
-        return X, pdf["y"].to_numpy(dtype=float) - m.predict_array(X)
+    def settle() -> None:
+        while stale:
+            stale.pop().unpersist()
 
-    for _ in range(trees):
-        snapshot = BoostedModel(feats, model.base, rate, list(model.trees))
+    if checkpoint_every:
+        work_dir(spark)
+    for t in range(trees):
         delta = 0.0
         if loss == "huber":
-            def abs_resid(batches, m=snapshot):
-                for pdf in batches:
-                    _, r = residuals(pdf, m)
-                    yield pd.DataFrame({"a": np.abs(r)})
-
-            (delta,) = quantiles(data.mapInPandas(abs_resid, "a double"), "a", [huber_quantile])
+            (delta,) = quantiles(rows.select(F.abs(F.col("y") - F.col("p")).alias("a")), "a", [huber_quantile])
             delta = float(delta or 0.0)
+            settle()
         tree = Tree()
         tree.count[0] = float(n_rows)
+        valued: set[int] = set()
         frontier = [0] if n_rows >= max(min_split, 2) and max_depth > 0 else []
         while frontier:
-            open_nodes = set(frontier)
-
-            def histograms(batches, m=snapshot, tree=tree, open_nodes=frozenset(open_nodes), delta=delta):
-                for pdf in batches:
-                    X, r = residuals(pdf, m)
-                    g = _gradient(loss, r, delta)
-                    node = tree.leaves(X)
-                    keep = np.isin(node, list(open_nodes))
-                    if not keep.any():
-                        continue
-                    X, g, node = X[keep], g[keep], node[keep]
-                    # One key per (node, feature, bin) for all features at once, then three bincounts.
-                    bins_of = np.column_stack([np.searchsorted(thr, X[:, j], side="left")
-                                               for j, thr in enumerate(thresholds)])
-                    key = (node[:, None] * n_feat + feat_ids[None, :]) * stride + bins_of
-                    uniq, inv = np.unique(key.ravel(), return_inverse=True)
-                    gg = np.repeat(g, n_feat)
-                    yield pd.DataFrame({
-                        "node": uniq // (n_feat * stride), "feature": ((uniq // stride) % n_feat).astype(np.int32),
-                        "bin": (uniq % stride).astype(np.int32), "sg": np.bincount(inv, weights=gg),
-                        "sg2": np.bincount(inv, weights=gg * gg), "cnt": np.bincount(inv)})
-
-            hist = (data.mapInPandas(histograms, HIST_SCHEMA).groupBy("node", "feature", "bin")
-                    .agg(F.sum("sg").alias("sg"), F.sum("sg2").alias("sg2"), F.sum("cnt").alias("cnt")).collect())
-            frontier = _grow(tree, hist, thresholds, open_nodes, max_depth, min_split)
-        _set_leaf_values(data, xcols, snapshot, tree, loss, delta)
+            small = frozenset(n for n in frontier if tree.count[n] <= local_rows)
+            large = frozenset(frontier) - small
+            frontier = []
+            if small:
+                depth_of = {n: tree.depth[n] for n in small}
+
+                def route(batches, tree=tree, small=small):
+                    for pdf in batches:
+                        X, r = unpack(pdf)
+                        node = tree.leaves(X)
+                        keep = np.isin(node, list(small))
+                        if keep.any():
+                            B = bins_of(X[keep])
+                            out = pd.DataFrame(B, columns=[f"b{i}" for i in range(n_feat)])
+                            out.insert(0, "node", node[keep])
+                            out["r"] = r[keep]
+                            yield out
+
+                finish = _subtree_builder(n_feat, sizes, depth_of, loss, delta, max_depth, min_split)
+                built = (rows.mapInPandas(route, sub_schema).groupBy("node").applyInPandas(finish, SUBTREE_SCHEMA)
+                         .collect())
+                settle()
+                _graft(tree, built, thresholds, valued)
+            if large:
+                def histograms(batches, tree=tree, large=large, delta=delta):
+                    for pdf in batches:
+                        X, r = unpack(pdf)
+                        node = tree.leaves(X)
+                        keep = np.isin(node, list(large))
+                        if not keep.any():
+                            continue
+                        X, g, node = X[keep], _gradient(loss, r[keep], delta), node[keep]
+                        # One key per (node, feature, bin) for all features at once, then three bincounts.
+                        key = (node[:, None] * n_feat + feat_ids[None, :]) * stride + bins_of(X)
+                        uniq, inv = np.unique(key.ravel(), return_inverse=True)
+                        gg = np.repeat(g, n_feat)
+                        yield pd.DataFrame({
+                            "node": uniq // (n_feat * stride), "feature": ((uniq // stride) % n_feat).astype(np.int32),
+                            "bin": (uniq % stride).astype(np.int32), "sg": np.bincount(inv, weights=gg),
+                            "sg2": np.bincount(inv, weights=gg * gg), "cnt": np.bincount(inv)})
+
+                hist = (rows.mapInPandas(histograms, HIST_SCHEMA).groupBy("node", "feature", "bin")
+                        .agg(F.sum("sg").alias("sg"), F.sum("sg2").alias("sg2"), F.sum("cnt").alias("cnt")).collect())
+                settle()
+                frontier = _grow(tree, hist, thresholds, large, max_depth, min_split)
+        _set_leaf_values(rows, xcols, tree, loss, delta, valued)
+        settle()
         model.trees.append(tree)
+        if t + 1 == trees:
+            break
+        advanced = _advance(rows, xcols, tree, rate)
+        stale.append(rows)
+        if checkpoint_every and (t + 1) % checkpoint_every == 0:
+            # Written to the shared checkpoint folder: a lost executor recomputes from here, not from tree 0.
+            rows = advanced.checkpoint(eager=True).persist()
+            stale.append(advanced)
+        else:
+            rows = advanced
+    settle()
+    rows.unpersist()
     data.unpersist()
     return model
 
 
-def _grow(tree: Tree, hist, thresholds, open_nodes, max_depth: int, min_split: int) -> list[int]:
-    """Split every open node at its best threshold; return the new open nodes."""
-    by_node: dict[int, dict[int, np.ndarray]] = {}
-    for r in hist:
-        per = by_node.setdefault(r["node"], {})
-        arr = per.get(r["feature"])
-        if arr is None:
-            arr = per[r["feature"]] = np.zeros((len(thresholds[r["feature"]]) + 1, 3))
-        arr[r["bin"]] += (r["sg"], r["sg2"], r["cnt"])
-    nxt = []
-    for node in sorted(open_nodes):
-        per = by_node.get(node)
-        if not per or tree.depth[node] >= max_depth:
-            continue
-        any_feature = next(iter(per.values()))
-        G, G2, N = any_feature.sum(axis=0)
-        if N < min_split or N < 2 or G2 - G * G / N <= 1e-12 * max(1.0, G2):
-            continue
-        best = (1e-12, None, None, None)
-        for j in sorted(per):
-            h = per[j]
-            cg, cn = np.cumsum(h[:, 0])[:-1], np.cumsum(h[:, 2])[:-1]
-            ok = (cn >= 1) & (N - cn >= 1)
-            if not ok.any():
-                continue
-            gain = np.where(ok, cg * cg / np.maximum(cn, 1) + (G - cg) ** 2 / np.maximum(N - cn, 1) - G * G / N, -np.inf)
-            k = int(np.argmax(gain))
-            if gain[k] > best[0]:
-                best = (float(gain[k]), j, float(thresholds[j][k]), (float(cn[k]), float(N - cn[k])))
-        if best[1] is None:
-            continue
-        children = tree.split(node, best[1], best[2], best[3])
-        # A child is examined again only if it may still be split: below the depth limit, with enough rows.
-        nxt += [c for c in children if tree.depth[c] < max_depth and tree.count[c] >= max(min_split, 2)]
-    return nxt
+def _graft(tree: Tree, built, thresholds, valued: set[int]) -> None:
+    """Attach subtrees grown in tasks below their frontier nodes, numbering new nodes in the tree."""
+    by_root: dict[int, list] = {}
+    for r in built:
+        by_root.setdefault(int(r["node"]), []).append(r)
+    for root in sorted(by_root):
+        rows = sorted(by_root[root], key=lambda r: r["local"])
+        count = {r["local"]: r["count"] for r in rows}
+        ids = {0: root}
+        for r in rows:
+            node = ids[r["local"]]
+            if r["feature"] >= 0:
+                left, right = tree.split(node, int(r["feature"]), float(thresholds[r["feature"]][r["bin"]]),
+                                         (count[r["left"]], count[r["right"]]))
+                ids[r["left"]], ids[r["right"]] = left, right
+            else:
+                tree.value[node] = float(r["value"])
+                valued.add(node)
+
+
+def _advance(rows: DataFrame, xcols, tree: Tree, rate: float) -> DataFrame:
+    """The same rows with the new tree's contribution added to the running prediction, persisted."""
+
+    def add(batches, tree=tree):
+        values = np.array(tree.value)
+        for pdf in batches:
+            X = pdf[xcols].to_numpy(dtype=float)
+            pdf["p"] = pdf["p"].to_numpy(dtype=float) + rate * values[tree.leaves(X)]
+            yield pdf
 
+    return rows.mapInPandas(add, rows.schema).persist()
 
-def _set_leaf_values(data: DataFrame, xcols, snapshot: BoostedModel, tree: Tree, loss: str, delta: float) -> None:
-    """Leaf value = median residual of the leaf (absolute loss), plus the mean clipped deviation (Huber)."""
 
-    def leaf_resid(batches, m=snapshot, tree=tree):
+def _set_leaf_values(rows: DataFrame, xcols, tree: Tree, loss: str, delta: float, valued: set[int]) -> None:
+    """Leaf value = median residual of the leaf (absolute loss), plus the mean clipped deviation (Huber).
+
+    Only leaves the in-task phase did not already set are computed here, with grouped sketches.
+    """
+    open_leaves = [i for i, f in enumerate(tree.feature) if f < 0 and i not in valued]
+    if not open_leaves:
+        return
+    wanted = frozenset(open_leaves)
+
+    def leaf_resid(batches, tree=tree):
         for pdf in batches:
             X = pdf[xcols].to_numpy(dtype=float)
-            r = pdf["y"].to_numpy(dtype=float) - m.predict_array(X)
-            yield pd.DataFrame({"leaf": tree.leaves(X), "r": r})
+            leaf = tree.leaves(X)
+            keep = np.isin(leaf, list(wanted))
+            if keep.any():
+                r = pdf["y"].to_numpy(dtype=float) - pdf["p"].to_numpy(dtype=float)
+                yield pd.DataFrame({"leaf": leaf[keep], "r": r[keep]})
 
-    rows = data.mapInPandas(leaf_resid, "leaf long, r double")
+    resid = rows.mapInPandas(leaf_resid, "leaf long, r double")
     med = {r["leaf"]: float(r["m"])
-           for r in rows.groupBy("leaf").agg(F.percentile_approx("r", 0.5, SKETCH_ACCURACY).alias("m")).collect()}
+           for r in resid.groupBy("leaf").agg(F.percentile_approx("r", 0.5, SKETCH_ACCURACY).alias("m")).collect()}
     values = dict(med)
-    if loss == "huber":
-        table = F.create_map(*[x for k, v in med.items() for x in (F.lit(int(k)), F.lit(v))])
-        d = F.col("r") - table[F.col("leaf")]
-        clipped = F.signum(d) * F.least(F.abs(d), F.lit(delta))
-        for r in rows.groupBy("leaf").agg(F.avg(clipped).alias("c")).collect():
+    if loss == "huber" and med:
+        # A lookup array over node ids (at most 2^(depth+1) entries) turns each residual into its clipped deviation.
+        lookup = np.zeros(len(tree.feature))
+        for leaf, m in med.items():
+            lookup[int(leaf)] = m
+
+        def clipped(batches):
+            for pdf in batches:
+                d = pdf["r"].to_numpy(dtype=float) - lookup[pdf["leaf"].to_numpy()]
+                yield pd.DataFrame({"leaf": pdf["leaf"], "c": np.sign(d) * np.minimum(np.abs(d), delta)})
+
+        for r in resid.mapInPandas(clipped, "leaf long, c double").groupBy("leaf").agg(F.avg("c").alias("c")).collect():
             values[r["leaf"]] = med[r["leaf"]] + float(r["c"])
     for leaf, v in values.items():
         tree.value[int(leaf)] = v

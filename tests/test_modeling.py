@@ -126,6 +126,35 @@ def test_boosting_recovers_signal(spark):
         assert np.abs(pred.y - pred.prediction).mean() < 0.8 * base
 
 
+def test_boosting_paths_grow_the_same_trees(spark):
+    # Splitting every node with distributed histograms and finishing small nodes inside one task must give
+    # the same trees, with missing feature values and through checkpoints of the running prediction.
+    rng = np.random.default_rng(11)
+    n = 400
+    X = rng.normal(size=(n, 3))
+    X[rng.random(n) < 0.1, 1] = np.nan
+    y = 3.0 * (X[:, 0] > 0.3) + np.nan_to_num(X[:, 1]) ** 2 + rng.standard_t(2, size=n)
+    rows = [(*[None if np.isnan(v) else float(v) for v in X[i]], float(y[i])) for i in range(n)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, y double").repartition(3)
+    for loss in ("absolute", "huber"):
+        kw = dict(loss=loss, max_depth=4, min_split=15, trees=5, checkpoint_every=2)
+        spread = fit_boosted(df, ["a", "b", "c"], "y", local_rows=0, **kw)
+        local = fit_boosted(df, ["a", "b", "c"], "y", **kw)
+        mixed = fit_boosted(df, ["a", "b", "c"], "y", local_rows=150, **kw)
+        for other in (local, mixed):
+            for a, b in zip(spread.trees, other.trees):
+                assert _shape(a) == _shape(b)
+            assert np.allclose(spread.predict_array(X), other.predict_array(X))
+
+
+def _shape(tree, node=0):
+    """A tree as nested tuples, independent of how its nodes are numbered."""
+    if tree.feature[node] < 0:
+        return round(tree.value[node], 9)
+    return (tree.feature[node], round(tree.threshold[node], 9), _shape(tree, tree.left[node]),
+            _shape(tree, tree.right[node]))
+
+
 def test_boosted_model_round_trip(spark, tmp_path):
     df, X, y = _planted(spark, n=120)
     model = fit_boosted(df, ["a", "b", "c"], "y", loss="huber", max_depth=2, min_split=4, trees=3)
