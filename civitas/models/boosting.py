@@ -46,7 +46,7 @@ SUBTREE_SCHEMA = "node long, local int, feature int, bin int, left int, right in
 LOCAL_ROWS = 100_000
 # Relative gain difference below which two candidate splits count as tied.
 TIE = 1e-9
-# Trees between checkpoints of the training rows and their running prediction.
+# Trees between checkpoints of the training rows and their running prediction; it also bounds the plan depth.
 CHECKPOINT_EVERY = 10
 
 
