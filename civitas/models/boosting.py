@@ -141,16 +141,20 @@ class BoostedModel:
 
 
 def candidate_thresholds(df: DataFrame, features: Sequence[str], bins: int) -> list[np.ndarray]:
-    """Per feature, sorted distinct quantile values at 1/bins .. (bins-1)/bins (split points ``x <= t``)."""
+    """Per feature, sorted distinct quantile values at 1/bins .. (bins-1)/bins (split points ``x <= t``).
+
+    The features are stacked into ``(feature, value)`` rows and grouped by feature, so every partition
+    ships one sketch per feature and the plan stays small however many features there are.
+    """
     probs = [i / bins for i in range(1, bins)]
-    row = df.agg(*[F.percentile_approx(F.col(c).cast("double"), probs, 10_000).alias(f"q{i}")
-                   for i, c in enumerate(features)],
-                 *[F.max(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(features)]).first()
+    pairs = ", ".join(f"{i}, cast(`{c}` as double)" for i, c in enumerate(features))
+    long = df.selectExpr(f"stack({len(features)}, {pairs}) as (feature, v)")
+    got = {r["feature"]: (r["q"], r["m"]) for r in long.groupBy("feature").agg(
+        F.percentile_approx("v", probs, 10_000).alias("q"), F.max("v").alias("m")).collect()}
     out = []
     for i in range(len(features)):
-        qs = row[f"q{i}"] or []
-        top = row[f"m{i}"]
-        vals = sorted({float(v) for v in qs if v is not None and (top is None or v < top)})
+        qs, top = got.get(i, (None, None))
+        vals = sorted({float(v) for v in qs or [] if v is not None and (top is None or v < top)})
         out.append(np.array(vals, dtype=float))
     return out
 
