@@ -299,7 +299,7 @@ def fit_boosted(df: DataFrame, features: Sequence[str], label: str, loss: str =
     data = sized(df.select(*[F.col(c).cast("double").alias(x) for c, x in zip(feats, xcols)],
                            F.col(label).cast("double").alias("y"))).persist()
     n_rows = data.count()
-    (base,) = quantiles(data, "y", [0.5])
+    (base,) = quantiles(data, "y", [0.5], rows_bound=n_rows)
     model = BoostedModel(feats, float(base), rate, params={"loss": loss, "max_depth": max_depth,
                                                            "min_split": min_split, "rate": rate, "trees": trees})
     thresholds = candidate_thresholds(data, xcols, bins)
@@ -330,7 +330,8 @@ def fit_boosted(df: DataFrame, features: Sequence[str], label: str, loss: str =
     for t in range(trees):
         delta = 0.0
         if loss == "huber":
-            (delta,) = quantiles(rows.select(F.abs(F.col("y") - F.col("p")).alias("a")), "a", [huber_quantile])
+            (delta,) = quantiles(rows.select(F.abs(F.col("y") - F.col("p")).alias("a")), "a", [huber_quantile],
+                                 rows_bound=n_rows)
             delta = float(delta or 0.0)
             settle()
         tree = Tree()

@@ -62,27 +62,31 @@ def _bracketed(values: DataFrame, n: int, probs: Sequence[float]) -> list[float]
     return out
 
 
-def quantiles(df: DataFrame, col: str, probs: Sequence[float], method: str = "exact") -> list[float | None]:
+def quantiles(df: DataFrame, col: str, probs: Sequence[float], method: str = "exact",
+              rows_bound: int | None = None) -> list[float | None]:
     """Quantiles of a column's non-null values, one per probability (None when there are no values).
 
     ``exact`` interpolates linearly between order statistics; ``approx`` returns
     observed values from Spark's sketch with rank error at most n / 10000.
+    ``rows_bound`` is an upper bound on the rows of ``df`` when the caller knows one; a bound of at
+    most ``DISTINCT_LIMIT`` also bounds the distinct values, so the distinct-count pass is skipped.
     """
     probs = [float(p) for p in probs]
     values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
     if method == "approx":
         row = values.agg(F.percentile_approx("v", probs, SKETCH_ACCURACY).alias("q")).first()
         return list(row["q"]) if row["q"] is not None else [None] * len(probs)
-    stats = values.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("v").alias("ndv")).first()
-    n = stats["n"]
-    if n == 0:
-        return [None] * len(probs)
-    if stats["ndv"] > DISTINCT_LIMIT:
-        result = _bracketed(values, n, probs)
-        if result is not None:
-            return result
+    if rows_bound is None or rows_bound > DISTINCT_LIMIT:
+        stats = values.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("v").alias("ndv")).first()
+        n = stats["n"]
+        if n == 0:
+            return [None] * len(probs)
+        if stats["ndv"] > DISTINCT_LIMIT:
+            result = _bracketed(values, n, probs)
+            if result is not None:
+                return result
     row = values.agg(F.percentile("v", probs).alias("q")).first()
-    return [float(x) for x in row["q"]]
+    return [float(x) for x in row["q"]] if row["q"] is not None else [None] * len(probs)
 
 
 def quantile_table(df: DataFrame, col: str, probs: Sequence[float], method: str = "exact") -> DataFrame:

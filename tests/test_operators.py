@@ -95,6 +95,13 @@ def test_exact_quantiles_both_paths(spark, monkeypatch):
     assert bracketed == pytest.approx(expected)
 
 
+def test_quantiles_with_a_known_row_bound(spark):
+    df = spark.createDataFrame([(float(v),) for v in [0, 1, 2, 10]] + [(None,), (float("nan"),)], "v double")
+    assert ST.quantiles(df, "v", [0.1, 0.9], rows_bound=6) == ST.quantiles(df, "v", [0.1, 0.9])
+    empty = df.where("v > 100")
+    assert ST.quantiles(empty, "v", [0.5], rows_bound=6) == ST.quantiles(empty, "v", [0.5]) == [None]
+
+
 def test_trims(spark):
     df = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 4, 5]], "v double")
     assert [r.v for r in ST.trim_band(df, "v", 0.25, 0.75).collect()] == [3.0]
