@@ -5,10 +5,12 @@ grow a regression tree on the loss gradient, then set each leaf to the value
 the loss prefers (the median of the leaf's residuals for absolute loss; the
 median plus the mean clipped deviation for Huber loss).
 
-The running prediction is a column of the persisted training rows, updated
-once per tree, so a stage never re-applies the earlier trees; every few trees
-the rows are checkpointed to the shared checkpoint folder, which keeps the
-lineage (and the recomputation after a lost executor) short.
+The running prediction is a column of the persisted training rows.  Every few
+trees the rows are checkpointed to the shared checkpoint folder; in between, a
+tree's rows are derived from the last checkpoint by adding the trees grown since
+(at most ``CHECKPOINT_EVERY``), never from the previous tree's cached rows.  So
+plans stay one step deep (cached rows nested on cached rows make planning grow
+with every tree) and a lost executor recomputes from the checkpoint.
 
 Trees are grown in two phases, after PLANET (Panda et al., 2009).  While a node
 holds more than ``local_rows`` rows it is split level by level: every partition
@@ -318,7 +320,9 @@ def fit_boosted(df: DataFrame, features: Sequence[str], label: str, loss: str =
 
     # Training rows with the running prediction ``p``, replaced after every tree.  The copy a new one is
     # derived from is released once the new copy has been cached by the first job that reads it.
-    rows = data.withColumn("p", F.lit(float(base)))
+    anchor = data.withColumn("p", F.lit(float(base)))
+    rows = anchor
+    since: list[Tree] = []
     stale: list[DataFrame] = []
 
     def settle() -> None:
@@ -389,16 +393,20 @@ def fit_boosted(df: DataFrame, features: Sequence[str], label: str, loss: str =
         model.trees.append(tree)
         if t + 1 == trees:
             break
-        advanced = _advance(rows, xcols, tree, rate)
-        stale.append(rows)
-        if checkpoint_every and (t + 1) % checkpoint_every == 0:
+        since.append(tree)
+        advanced = _advance(anchor, xcols, since, rate)
+        if rows is not anchor:
+            stale.append(rows)
+        if checkpoint_every and len(since) == checkpoint_every:
             # Written to the shared checkpoint folder: a lost executor recomputes from here, not from tree 0.
-            rows = advanced.checkpoint(eager=True).persist()
-            stale.append(advanced)
+            stale += [anchor, advanced]
+            anchor = rows = advanced.checkpoint(eager=True).persist()
+            since = []
         else:
             rows = advanced
     settle()
     rows.unpersist()
+    anchor.unpersist()
     data.unpersist()
     return model
 
@@ -423,14 +431,18 @@ def _graft(tree: Tree, built, thresholds, valued: set[int]) -> None:
                 valued.add(node)
 
 
-def _advance(rows: DataFrame, xcols, tree: Tree, rate: float) -> DataFrame:
-    """The same rows with the new tree's contribution added to the running prediction, persisted."""
+def _advance(rows: DataFrame, xcols, trees: list[Tree], rate: float) -> DataFrame:
+    """The same rows with the trees' contributions added to the running prediction in order, persisted."""
+    trees = list(trees)
 
-    def add(batches, tree=tree):
-        values = np.array(tree.value)
+    def add(batches, trees=trees):
+        values = [np.array(tree.value) for tree in trees]
         for pdf in batches:
             X = pdf[xcols].to_numpy(dtype=float)
-            pdf["p"] = pdf["p"].to_numpy(dtype=float) + rate * values[tree.leaves(X)]
+            p = pdf["p"].to_numpy(dtype=float)
+            for tree, v in zip(trees, values):
+                p = p + rate * v[tree.leaves(X)]
+            pdf["p"] = p
             yield pdf
 
     return rows.mapInPandas(add, rows.schema).persist()

@@ -128,7 +128,8 @@ def test_boosting_recovers_signal(spark):
 
 def test_boosting_paths_grow_the_same_trees(spark):
     # Splitting every node with distributed histograms and finishing small nodes inside one task must give
-    # the same trees, with missing feature values and through checkpoints of the running prediction.
+    # the same trees, with missing feature values and through checkpoints of the running prediction;
+    # fitting without checkpoints must give them too.
     rng = np.random.default_rng(11)
     n = 400
     X = rng.normal(size=(n, 3))
@@ -141,7 +142,8 @@ def test_boosting_paths_grow_the_same_trees(spark):
         spread = fit_boosted(df, ["a", "b", "c"], "y", local_rows=0, **kw)
         local = fit_boosted(df, ["a", "b", "c"], "y", **kw)
         mixed = fit_boosted(df, ["a", "b", "c"], "y", local_rows=150, **kw)
-        for other in (local, mixed):
+        unchecked = fit_boosted(df, ["a", "b", "c"], "y", **{**kw, "checkpoint_every": 0})
+        for other in (local, mixed, unchecked):
             for a, b in zip(spread.trees, other.trees):
                 assert _shape(a) == _shape(b)
             assert np.allclose(spread.predict_array(X), other.predict_array(X))
