@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm.common import read_corpus
+from civitas.llm.common import read_corpus, saved
 
 # Markup whose content is no text, then the tags that begin or end a line of text.
 _HIDDEN = r"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>"
@@ -47,6 +47,7 @@ def site_boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> Data
     hashes = F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))
     marks = F.concat(F.array(F.lit(None).cast("long")), hashes)
     counts = sites.select("host", F.explode(marks).alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
+    counts = saved(counts, "line-counts")  # used twice, but the markup is parsed for it once
     totals = counts.where(F.col("line").isNull()).select("host", F.col("n").alias("host_pages"))
     common = counts.where(F.col("line").isNotNull() & (F.col("n") >= min_pages)).join(totals, "host")
     return (

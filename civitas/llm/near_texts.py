@@ -36,6 +36,8 @@ FREQUENT, MAX_FREQUENT = 16, 500_000
 #: Runs are ordered by hash, so only the lowest share of hashes comes early enough for their frequency to matter.
 COUNTED = 0.3
 BLOCK = 512
+#: Bits that tell the workers which sets are worth sending on to a comparison.
+MARKS = 1 << 26
 
 # Words are separated by white space and compared without case; only A to Z have one here.
 _LOWER = np.array([0 if b == 32 or 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
@@ -245,11 +247,21 @@ def smallest_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = low
 
 
+def _mark_ids(members: DataFrame) -> bytes:
+    """A bitmap of fixed size with a bit for each ``set_id``: sets without their bit are no members."""
+    bit = F.pmod("set_id", F.lit(MARKS)) + 1  # buckets and their bits are told from numbers above 0
+    parts = members.groupBy(F.bitmap_bucket_number(bit).alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)))
+    marks = bytearray(MARKS // 8)
+    for k, part in parts.toLocalIterator():
+        marks[(k - 1) * len(part) : k * len(part)] = part
+    return bytes(marks)
+
+
 def compare_groups(docs: DataFrame, members: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between similar sets of each group.
 
-    ``members`` has ``doc_id``, ``set_id``, ``n`` and ``group``, one document for each set.  A group is ordered by size and cut into
-    blocks; only blocks whose sizes allow it are compared.
+    ``members`` has ``set_id``, ``n`` and ``group``.  A group is ordered by size and cut into blocks; only blocks whose
+    sizes allow it are compared.
     """
     by_size = Window.partitionBy("group").orderBy("n", "set_id")
     members = saved(members.withColumn("block", F.floor((F.row_number().over(by_size) - 1) / BLOCK)), "group-members")
@@ -263,19 +275,19 @@ def compare_groups(docs: DataFrame, members: DataFrame) -> DataFrame:
     )
     places = pairs.select("group", F.explode(F.array_distinct(F.array("i", "j"))).alias("block"), "i", "j")
 
+    shared = docs.sparkSession.sparkContext.broadcast(_mark_ids(members))
+
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
+            out: dict[int, bytes] = {}
             for _, tokens in text_sets(batch.column("text")):
-                out.append((_set_id(tokens), tokens.tobytes()))
-            ids = pa.array([i for i, _ in out], pa.int64())
-            data = pa.array([t for _, t in out], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("wanted"), batch.column("group"), batch.column("block"), ids, data], ["wanted", "group", "block", "set_id", "tokens"])
-
-    texts = docs.select("doc_id", "text").join(members.withColumnRenamed("set_id", "wanted"), "doc_id").select("wanted", "group", "block", "text")
-    # Of several texts with one id, only the one that the group was formed by counts.
-    sets = texts.mapInArrow(sets_of, "wanted long, group long, block long, set_id long, tokens binary").where("wanted = set_id")
-    sets = sets.dropDuplicates(["set_id"]).join(places, ["group", "block"]).select("group", "i", "j", "block", "set_id", "tokens")
+                set_id = _set_id(tokens)
+                if shared.value[(set_id % MARKS) >> 3] >> (set_id & 7) & 1:
+                    out[set_id] = tokens.tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array(out, pa.int64()), pa.array(out.values(), pa.binary())], ["set_id", "tokens"])
+
+    sets = docs.select("text").mapInArrow(sets_of, "set_id long, tokens binary").dropDuplicates(["set_id"])
+    sets = sets.join(members.select("set_id", "group", "block"), "set_id").join(places, ["group", "block"])
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("block", "ascending"), ("set_id", "ascending")])

@@ -28,6 +28,8 @@ MIN_RATIO = 0.5
 
 _FIRST, _LAST = 43, 122  # codes of the characters that a candidate can hold
 _WIDTH = _LAST - _FIRST + 1
+#: Weight of single characters' frequencies, in pairs seen.
+_PRIOR = 10
 
 
 def _running_total(lengths: Column) -> Column:
@@ -102,20 +104,24 @@ def _pairs(value: Column) -> Column:
 def fit_character_models(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio, random over ordinary, of each pair of characters.
 
-    ``samples`` has ``value`` and ``is_random``.  Each model gives a character's chance after the one before it,
-    with one added to every count, so a label without samples gives a uniform model.  Only the counts of
+    ``samples`` has ``value`` and ``is_random``.  Each model gives a character's chance after the one before it, and
+    leans on how frequent the character is where that pair is rare; a label without samples gives a uniform model.  Only the counts of
     pairs reach the driver, at most two tables of 80 by 80.
     """
     known = samples.where(F.col("value").rlike(r"\A[+-z]{2,}\z"))
     counts = known.select("is_random", F.explode(_pairs(F.col("value"))).alias("pair")).groupBy("is_random", "pair").count()
-    tables = {True: [1] * _WIDTH**2, False: [1] * _WIDTH**2}
+    tables = {True: [0] * _WIDTH**2, False: [0] * _WIDTH**2}
     for is_random, pair, n in counts.where("is_random is not null").collect():
         tables[is_random][pair] += n
-    sums = {k: [sum(t[i : i + _WIDTH]) for i in range(0, len(t), _WIDTH)] for k, t in tables.items()}
-    return [
-        math.log(tables[True][i] / sums[True][i // _WIDTH]) - math.log(tables[False][i] / sums[False][i // _WIDTH])
-        for i in range(_WIDTH**2)
-    ]
+
+    def log_chances(table: list[int]) -> list[float]:
+        single = [1 + sum(table[i::_WIDTH]) for i in range(_WIDTH)]
+        after = [sum(table[i : i + _WIDTH]) for i in range(0, len(table), _WIDTH)]
+        return [
+            math.log((n + _PRIOR * single[i % _WIDTH] / sum(single)) / (after[i // _WIDTH] + _PRIOR)) for i, n in enumerate(table)
+        ]
+
+    return [a - b for a, b in zip(log_chances(tables[True]), log_chances(tables[False]), strict=True)]
 
 
 def random_score(value: Column, ratios: list[float]) -> Column:
