@@ -28,8 +28,9 @@ from civitas.llm.common import read_corpus, saved
 END_ID = 2
 #: A shard is closed by the document that brings it to this many tokens.
 SHARD_TOKENS = 1 << 22
-#: Words whose ids one worker keeps from batch to batch.
-CACHED_WORDS = 600_000
+#: Words whose ids one worker keeps, and texts encoded at a time; both bound its memory.
+CACHED_WORDS = 250_000
+TEXTS = 1000
 _RANK_BITS = 512
 #: A space that no visible character follows: such texts are encoded whole.
 _UNCUT = re.compile(r" (?:\s|\Z)")
@@ -257,14 +258,16 @@ def write_token_shards(docs: DataFrame, tokenizer: str, shard_tokens: int = SHAR
             return pa.RecordBatch.from_pylist([row | matrix.as_row()], schema=_ARROW)
 
         for batch in batches:
-            encoded = encoder.encode([text or "" for text in batch.column("text").to_pylist()])
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
-                ids.append(doc_id)
-                texts.append(text + end)
-                size += len(texts[-1]) // 4
-                if size >= shard_tokens:
-                    yield shard()
-                    seq, size, ids, texts = seq + 1, 0, [], []
+            for start in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(start, TEXTS)
+                encoded = encoder.encode([text or "" for text in part.column("text").to_pylist()])
+                for doc_id, text in zip(part.column("doc_id").to_pylist(), encoded, strict=True):
+                    ids.append(doc_id)
+                    texts.append(text + end)
+                    size += len(texts[-1]) // 4
+                    if size >= shard_tokens:
+                        yield shard()
+                        seq, size, ids, texts = seq + 1, 0, [], []
         if ids:
             yield shard()
 
