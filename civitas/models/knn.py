@@ -41,8 +41,7 @@ def _proj(features: Sequence[str], axis: np.ndarray):
     return expr
 
 
-def knn_predict(train: DataFrame, query: DataFrame, features: Sequence[str], label: str, key: str, k: int = 5,
-                max_rounds: int = 40) -> DataFrame:
+def knn_predict(train: DataFrame, query: DataFrame, features: Sequence[str], label: str, key: str, k: int = 5) -> DataFrame:
     """Mean label of each query row's ``k`` nearest training rows (Euclidean), with the neighbours' keys."""
     feats = list(features)
     axis = _principal_axis(train, feats, label)
@@ -54,7 +53,7 @@ def knn_predict(train: DataFrame, query: DataFrame, features: Sequence[str], lab
     width = span * min(1.0, max(0.25, max(10.0 * k, 64.0) / max(n_train, 1)))
     pending = query.select(F.col(key).alias("_qk"), vec.alias("_qv"), _proj(feats, axis).alias("_qp"))
     done = None
-    for _ in range(max_rounds):
+    while True:  # the width doubles until the band covers all training rows, so every query ends
         qb = pending.withColumn("_b", F.floor(F.col("_qp") / F.lit(width)).cast("long"))
         q3 = qb.withColumn("_jb", F.explode(F.array(F.col("_b") - 1, F.col("_b"), F.col("_b") + 1)))
         tb = tr.withColumn("_jb", F.floor(F.col("_tp") / F.lit(width)).cast("long"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_SUMS_SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.ArrayType(T.DoubleType()))])
+_SUMS_SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.BinaryType())])
 
 
 def _design(pdf: pd.DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -48,11 +48,11 @@ def partition_sums(df: DataFrame, features: Sequence[str], label: str, stats) ->
             for k, v in stats(X, y).items():
                 acc[k] = acc.get(k, 0) + np.asarray(v, dtype=float)
         if acc:
-            yield pd.DataFrame({"k": list(acc), "v": [np.ravel(v).tolist() for v in acc.values()]})
+            yield pd.DataFrame({"k": list(acc), "v": [np.ravel(v).tobytes() for v in acc.values()]})
 
     out: dict[str, np.ndarray] = {}
     for r in data.mapInPandas(run, _SUMS_SCHEMA).collect():
-        v = np.array(r["v"], dtype=float)
+        v = np.frombuffer(r["v"])
         out[r["k"]] = out.get(r["k"], 0) + v
     return out
 
@@ -128,6 +128,113 @@ def _loss_value(r: np.ndarray, loss: str, eps: float) -> np.ndarray:
     return np.maximum(a - eps, 0.0)
 
 
+@dataclass(frozen=True)
+class RobustSetting:
+    """Loss and penalty of a robust linear fit; see ``fit_robust``."""
+
+    loss: str = "huber"
+    epsilon: float = 0.1
+    alpha: float = 1e-4
+    penalty: str = "l2"
+    l1_ratio: float = 0.15
+    data_weight: str = "mean"
+    penalize_intercept: bool = False
+
+    @property
+    def strengths(self) -> tuple[float, float]:
+        """Weights of the squared and of the absolute penalty."""
+        l2 = self.alpha * (1 - self.l1_ratio) if self.penalty == "elasticnet" else self.alpha * (self.penalty == "l2")
+        l1 = self.alpha * self.l1_ratio if self.penalty == "elasticnet" else self.alpha * (self.penalty == "l1")
+        return l2, l1
+
+
+def svr_setting(C: float, epsilon: float) -> RobustSetting:
+    """Support-vector form: summed loss, the intercept penalized like a weight."""
+    return RobustSetting("epsilon_insensitive", epsilon, 1.0 / C, "l2", data_weight="sum", penalize_intercept=True)
+
+
+def _step_sums(X: np.ndarray, y: np.ndarray, w: np.ndarray, s: RobustSetting) -> dict[str, np.ndarray]:
+    """Sums of one step: every absolute value of the loss replaced by its quadratic majorizer at the residuals."""
+    floor = 1e-8
+    r = y - X @ w
+    if s.loss == "huber":
+        # Quadratic inside the band; outside, eps*|r| majorized by eps*r^2/(2|r|) + const.
+        a = np.abs(r)
+        weight, target = np.where(a <= s.epsilon, 1.0, s.epsilon / np.maximum(a, floor)), y
+    else:
+        # max(0, |r|-eps) = (|r-eps| + |r+eps|)/2 - eps; each absolute value majorized.
+        a1 = 1.0 / (2 * np.maximum(np.abs(r - s.epsilon), floor))
+        a2 = 1.0 / (2 * np.maximum(np.abs(r + s.epsilon), floor))
+        weight = a1 + a2
+        target = y - s.epsilon * (a1 - a2) / weight
+    Xw = X * weight[:, None]
+    return {"xtwx": X.T @ Xw, "xtwz": Xw.T @ target, "loss": _loss_value(r, s.loss, s.epsilon).sum(), "n": len(y)}
+
+
+def fit_robust_many(df: DataFrame, features: Sequence[str], label: str, fits: Sequence[tuple[RobustSetting, int | None]],
+                    fold: str | None = None, max_iter: int = 200, tol: float = 1e-7,
+                    init: LinearModel | None = None) -> list[LinearModel]:
+    """Fit several settings side by side: each step of all of them is one pass over the rows.
+
+    A fit leaves out the rows whose ``fold`` column equals its number, if it has one.  Fits that have converged
+    drop out of the passes; ``info["converged"]`` tells which did within ``max_iter`` steps.
+    """
+    feats = list(features)
+    p = len(feats) + 1
+    start = np.zeros(p) if init is None else np.concatenate([[init.intercept], init.coef])
+    weights = [start.copy() for _ in fits]
+    history: list[list[float]] = [[] for _ in fits]
+    active = set(range(len(fits)))
+    for _ in range(max_iter):
+        if not active:
+            break
+        current = {i: weights[i].copy() for i in active}
+
+        def stats(X, y, current=current):
+            out = {}
+            for i, w in current.items():
+                rows = slice(None) if fits[i][1] is None else X[:, p] != fits[i][1]
+                out |= {f"{i}:{k}": v for k, v in _step_sums(X[rows, :p], y[rows], w, fits[i][0]).items()}
+            return out
+
+        sums = partition_sums(df, feats + ([fold] if fold else []), label, stats)
+        for i, w in current.items():
+            s = fits[i][0]
+            l2, l1 = s.strengths
+            mask = np.ones(p)
+            mask[0] = float(s.penalize_intercept)
+            scale = 1.0 / sums[f"{i}:n"][0] if s.data_weight == "mean" else 1.0
+            objective = scale * sums[f"{i}:loss"][0] + 0.5 * l2 * float((mask * w) @ (mask * w)) + l1 * float(np.abs(mask * w).sum())
+            history[i].append(objective)
+            if len(history[i]) > 1 and abs(history[i][-2] - objective) <= tol * max(1.0, abs(objective)):
+                active.discard(i)
+                continue
+            ridge = l2 * mask + (l1 * mask / np.maximum(np.abs(w), 1e-6) if l1 > 0 else 0.0)
+            A = scale * sums[f"{i}:xtwx"].reshape(p, p) + np.diag(ridge + 1e-12)
+            weights[i] = np.linalg.solve(A, scale * sums[f"{i}:xtwz"])
+    return [
+        LinearModel(feats, w[1:], float(w[0]), {"objective": h[-1], "iterations": len(h), "converged": i not in active})
+        for i, (w, h) in enumerate(zip(weights, history))
+    ]
+
+
+def fold_errors(df: DataFrame, models: Sequence[LinearModel], label: str, left_out: Sequence[int], fold: str) -> list[tuple[float, float]]:
+    """Mean absolute error of each model on the fold it left out and on all others, in one pass."""
+    feats = models[0].features
+    p = len(feats) + 1
+
+    def stats(X, y):
+        out = {}
+        for i, (m, f) in enumerate(zip(models, left_out)):
+            err = np.abs(y - m.intercept - X[:, 1:p] @ m.coef)
+            held = X[:, p] == f
+            out[str(i)] = np.array([err[held].sum(), held.sum(), err[~held].sum(), (~held).sum()])
+        return out
+
+    sums = partition_sums(df, [*feats, fold], label, stats)
+    return [(s[0] / s[1], s[2] / s[3]) for s in (sums[str(i)] for i in range(len(models)))]
+
+
 def fit_robust(df: DataFrame, features: Sequence[str], label: str, loss: str = "huber", epsilon: float = 0.1,
                alpha: float = 1e-4, penalty: str = "l2", l1_ratio: float = 0.15, data_weight: str = "mean",
                penalize_intercept: bool = False, max_iter: int = 200, tol: float = 1e-7,
@@ -142,57 +249,8 @@ def fit_robust(df: DataFrame, features: Sequence[str], label: str, loss: str = "
     the current residuals, so each step solves a weighted ridge system built
     from one distributed pass.
     """
-    feats = list(features)
-    p = len(feats) + 1
-    w = np.zeros(p) if init is None else np.concatenate([[init.intercept], init.coef])
-    pen_mask = np.ones(p)
-    if not penalize_intercept:
-        pen_mask[0] = 0.0
-    l2 = alpha * (1 - l1_ratio) if penalty == "elasticnet" else (alpha if penalty == "l2" else 0.0)
-    l1 = alpha * l1_ratio if penalty == "elasticnet" else (alpha if penalty == "l1" else 0.0)
-    floor = 1e-8
-    prev = np.inf
-    history = []
-
-    for it in range(max_iter):
-        current = w.copy()
-
-        def stats(X, y, current=current):
-            r = y - X @ current
-            a = np.abs(r)
-            if loss == "huber":
-                # Quadratic inside the band; outside, eps*|r| majorized by eps*r^2/(2|r|) + const.
-                wt = np.where(a <= epsilon, 1.0, epsilon / np.maximum(a, floor))
-                target = y
-            else:
-                # max(0, |r|-eps) = (|r-eps| + |r+eps|)/2 - eps; each absolute value majorized.
-                u1 = np.maximum(np.abs(r - epsilon), floor)
-                u2 = np.maximum(np.abs(r + epsilon), floor)
-                a1, a2 = 1.0 / (2 * u1), 1.0 / (2 * u2)
-                wt = a1 + a2
-                target = y - epsilon * (a1 - a2) / wt
-            Xw = X * wt[:, None]
-            return {"xtwx": X.T @ Xw, "xtwz": Xw.T @ target, "loss": np.array([_loss_value(r, loss, epsilon).sum()]),
-                    "n": np.array([len(y)])}
-
-        s = partition_sums(df, feats, label, stats)
-        n = s["n"][0]
-        scale = 1.0 / n if data_weight == "mean" else 1.0
-        penalty_value = 0.5 * l2 * float((pen_mask * current) @ (pen_mask * current)) + l1 * float(
-            np.abs(pen_mask * current).sum())
-        obj = scale * s["loss"][0] + penalty_value
-        history.append(obj)
-        if np.isfinite(prev) and abs(prev - obj) <= tol * max(1.0, abs(obj)):
-            break
-        prev = obj
-        A = scale * s["xtwx"].reshape(p, p)
-        rhs = scale * s["xtwz"]
-        ridge = l2 * pen_mask
-        if l1 > 0:
-            ridge = ridge + l1 * pen_mask / np.maximum(np.abs(current), 1e-6)
-        A = A + np.diag(ridge)
-        w = np.linalg.solve(A + 1e-12 * np.eye(p), rhs)
-    return LinearModel(feats, w[1:], float(w[0]), {"objective": history[-1], "iterations": len(history)})
+    setting = RobustSetting(loss, epsilon, alpha, penalty, l1_ratio, data_weight, penalize_intercept)
+    return fit_robust_many(df, features, label, [(setting, None)], max_iter=max_iter, tol=tol, init=init)[0]
 
 
 def robust_objective(df: DataFrame, model: LinearModel, label: str, loss: str, epsilon: float, alpha: float,

@@ -27,39 +27,30 @@ def _interpolate(lo: float, hi: float, frac: float) -> float:
     return lo + (hi - lo) * frac
 
 
-def _bracketed(values: DataFrame, n: int, probs: Sequence[float]) -> list[float] | None:
-    """Exact quantiles of column ``v`` via sketch brackets; None when a bracket misses."""
-    width = 4.0 / SKETCH_ACCURACY
-    lows = [max(0.0, p - width) for p in probs]
-    highs = [min(1.0, p + width) for p in probs]
+def _bracketed(values: DataFrame, n: int, probs: Sequence[float], width: float = 4.0 / SKETCH_ACCURACY) -> list[float]:
+    """Exact quantiles of column ``v``: a sketch brackets each, and distinct values inside are counted and summed up.
+
+    Tied values are one row with a count, so a value that fills most of the column is no task's burden.  If a
+    bracket misses its rank, it is widened.
+    """
     approx = values.agg(
-        F.percentile_approx("v", lows, SKETCH_ACCURACY).alias("lo"),
-        F.percentile_approx("v", highs, SKETCH_ACCURACY).alias("hi"),
+        F.percentile_approx("v", [max(0.0, p - width) for p in probs], SKETCH_ACCURACY).alias("lo"),
+        F.percentile_approx("v", [min(1.0, p + width) for p in probs], SKETCH_ACCURACY).alias("hi"),
     ).first()
     bounds = list(zip(approx["lo"], approx["hi"]))
-    below = values.agg(*[F.count_if(F.col("v") < F.lit(lo)).alias(f"b{i}") for i, (lo, _) in enumerate(bounds)]).first()
-    targets = []
-    for i, p in enumerate(probs):
-        h = (n - 1) * p
-        k = int(math.floor(h))
-        k2 = min(k + 1, n - 1)
-        targets.append((i, k - below[f"b{i}"] + 1, k2 - below[f"b{i}"] + 1, h - k))
-    rows = None
-    for i, (lo, hi) in enumerate(bounds):
-        part = values.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))).select(F.lit(i).alias("q"), "v")
-        rows = part if rows is None else rows.unionByName(part)
-    w = Window.partitionBy("q").orderBy("v")
-    wanted = F.lit(False)
-    for i, r1, r2, _ in targets:
-        wanted = wanted | ((F.col("q") == i) & F.col("rn").isin(r1, r2))
-    picked = rows.withColumn("rn", F.row_number().over(w)).where(wanted).collect()
-    got = {(r["q"], r["rn"]): r["v"] for r in picked}
-    out = []
-    for i, r1, r2, frac in targets:
-        if (i, r1) not in got or (i, r2) not in got:
-            return None
-        out.append(_interpolate(float(got[(i, r1)]), float(got[(i, r2)]), frac))
-    return out
+    below = values.agg(*[F.count_if(F.col("v") < F.lit(lo)) for lo, _ in bounds]).first()
+    inside = F.filter(
+        F.array(*[F.when(F.col("v").between(lo, hi), F.lit(i)) for i, (lo, hi) in enumerate(bounds)]), lambda q: q.isNotNull()
+    )
+    counts = values.select("v", F.explode(inside).alias("q")).groupBy("q", "v").agg(F.count(F.lit(1)).alias("c"))
+    upto = counts.withColumn("upto", F.sum("c").over(Window.partitionBy("q").orderBy("v")))
+    ranks = [(i, (n - 1) * p) for i, p in enumerate(probs)]
+    wanted = [(i, min(math.floor(h) + d, n - 1) - below[i]) for i, h in ranks for d in (0, 1)]
+    holds = [(F.col("q") == i) & (F.col("upto") > r) & (F.col("upto") - F.col("c") <= r) for i, r in wanted]
+    picked = upto.agg(*[F.max(F.when(hold, F.col("v"))) for hold in holds]).first()
+    if any(v is None for v in picked):
+        return _bracketed(values, n, probs, 4 * width)
+    return [_interpolate(picked[2 * i], picked[2 * i + 1], h - math.floor(h)) for i, h in ranks]
 
 
 def quantiles(df: DataFrame, col: str, probs: Sequence[float], method: str = "exact",
@@ -82,20 +73,11 @@ def quantiles(df: DataFrame, col: str, probs: Sequence[float], method: str = "ex
         if n == 0:
             return [None] * len(probs)
         if stats["ndv"] > DISTINCT_LIMIT:
-            result = _bracketed(values, n, probs)
-            if result is not None:
-                return result
+            return _bracketed(values, n, probs)
     row = values.agg(F.percentile("v", probs).alias("q")).first()
     return [float(x) for x in row["q"]] if row["q"] is not None else [None] * len(probs)
 
 
-def quantile_table(df: DataFrame, col: str, probs: Sequence[float], method: str = "exact") -> DataFrame:
-    """The quantiles as a small table ``(p, value)``."""
-    values = quantiles(df, col, probs, method)
-    spark = df.sparkSession
-    return spark.createDataFrame([(float(p), v) for p, v in zip(probs, values)], "p double, value double")
-
-
 def trim_band(df: DataFrame, col: str, lo: float | None, hi: float | None) -> DataFrame:
     """Keep rows strictly between the ``lo`` and ``hi`` quantiles, both taken from ``df``."""
     probs = [p for p in (lo, hi) if p is not None]

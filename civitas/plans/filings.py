@@ -86,7 +86,7 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_filings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read filings with the declared schema, NaN made null, written as table ``filings_clean``."""
+    """Read filings with the declared schema, NaN made null, written as table ``filings_ingested``."""
     raw = tables.filings(spark, data_dir)
     return io.write_table(tables.nan_to_null(raw), "filings_ingested")
 
@@ -250,10 +250,10 @@ def volunteer_density(spark: SparkSession, data_dir: str, points: int = 100) ->
 
 
 def approx_orgs_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct organizations per activity group over all years (HyperLogLog++, 1% error)."""
+    """Approximate distinct organizations per activity group over all years (HyperLogLog++, standard error 0.4%)."""
     f = tables.filings(spark, data_dir)
     return f.groupBy(major_group("ntee_code_nccs", letters_only=True).alias("major_group")).agg(
-        F.approx_count_distinct("ein", 0.01).alias("organizations")
+        F.approx_count_distinct("ein", 0.004).alias("organizations")
     )
 
 

@@ -18,7 +18,7 @@ from civitas.models import linear as LM
 from civitas.models.features import SkewScaler, SkewScalerModel
 from civitas.models.knn import knn_predict
 from civitas.models.boosting import BoostedModel, fit_boosted
-from civitas.models.trees import fit_random_forest
+from civitas.models.trees import fit_random_forest, sized
 from civitas.operators.sampling import contiguous_folds, sample_exact, stratified_folds, stratified_split
 from civitas.operators.stats import quantiles, trim_sequence
 from civitas.plans.filings import FEATURES, FLAG_FEATURES, LABEL, NUMERIC_FEATURES, build_clean_filings
@@ -430,12 +430,23 @@ def boosted_trees_fit(spark: SparkSession, data_dir: str, loss: str = "huber", m
 # --------------------------------------------------------------------------- cross-validation and search
 
 
-def _fold_mae(fit, train_rows: DataFrame, held: DataFrame) -> tuple[float, float, int]:
+def _fold_mae(fit, train_rows: DataFrame, held: DataFrame, score_train: bool = False) -> tuple[float, float | None, int]:
+    """Errors on the held-out rows and, where asked, on the training rows; and the number of held-out rows."""
     model = fit(train_rows)
-    y = F.col(LABEL).cast("double")
-    test_mae = model.transform(held).agg(F.avg(F.abs(y - F.col("prediction")))).first()[0]
-    train_mae = model.transform(train_rows).agg(F.avg(F.abs(y - F.col("prediction")))).first()[0]
-    return float(test_mae), float(train_mae), held.count()
+    error = F.avg(F.abs(F.col(LABEL).cast("double") - F.col("prediction")))
+    test_mae, rows = model.transform(held).agg(error, F.count(F.lit(1))).first()
+    train_mae = float(model.transform(train_rows).agg(error).first()[0]) if score_train else None
+    return float(test_mae), train_mae, rows
+
+
+def _robust_folds(folded: DataFrame, settings: list[LM.RobustSetting], **kw) -> list[tuple[int, int, float, float]]:
+    """Setting, fold, test and training error of every robust linear fit, all fitted in shared passes."""
+    rows = sized(folded.select(*FEATURES, LABEL, "fold")).persist()
+    fits = [(s, f) for s in settings for f in range(5)]
+    models = LM.fit_robust_many(rows, FEATURES, LABEL, fits, "fold", **kw)
+    errors = LM.fold_errors(rows, models, LABEL, [f for _, f in fits], "fold")
+    rows.unpersist()
+    return [(i // 5, i % 5, te, tr) for i, (te, tr) in enumerate(errors)]
 
 
 def _run_folds(tasks):
@@ -464,8 +475,6 @@ def _candidates() -> dict:
     return {
         "linear": ("processed", lambda df: LM.fit_least_squares(df, FEATURES, LABEL)),
         "elastic_net": ("processed", lambda df: LM.fit_elastic_net(df, FEATURES, LABEL, 1.0, 0.5)),
-        "sgd_huber": ("processed", lambda df: LM.fit_robust(df.persist(), FEATURES, LABEL, "huber", 0.1, 1e-4, "l2")),
-        "linear_svr": ("processed", lambda df: LM.fit_linear_svr(df.persist(), FEATURES, LABEL, 1.0, 0.0)),
         "knn": ("processed", None),
         "random_forest": ("raw", lambda df: fit_random_forest(df, FEATURES, LABEL, 100, SEED)),
         "boosted_huber": ("raw", _boosted(**DEFAULT_CV_MODEL)),
@@ -494,7 +503,10 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
         for f in range(5):
             tasks.append(lambda name=name, data=data, fit=fit, f=f: (
                 name, f, *_fold_mae(fit, data.where(F.col("fold") != f), data.where(F.col("fold") == f))))
-    res = _run_folds(tasks)
+    robust = {"sgd_huber": LM.RobustSetting("huber", 0.1, 1e-4, "l2"), "linear_svr": LM.svr_setting(1.0, 0.0)}
+    res = [(list(robust)[i], f, te, tr, None) for i, f, te, tr in _robust_folds(proc_folds, list(robust.values()))]
+    res += _run_folds(tasks)
+    proc_folds.unpersist()
     scores = spark.createDataFrame([(n, f, te) for n, f, te, _tr, _c in res], "model string, fold int, mae double")
     return scores.groupBy("model").agg(F.avg("mae").alias("mean_mae"), F.stddev_pop("mae").alias("std_mae"))
 
@@ -525,8 +537,14 @@ def _grid_search(spark: SparkSession, data: DataFrame, grid: list[dict], fit_for
     for gi, setting in enumerate(grid):
         for f in range(5):
             tasks.append(lambda gi=gi, setting=setting, f=f: (
-                gi, f, *_fold_mae(fit_for(setting), folded.where(F.col("fold") != f), folded.where(F.col("fold") == f))))
+                gi, f, *_fold_mae(fit_for(setting), folded.where(F.col("fold") != f), folded.where(F.col("fold") == f), True)))
     res = _run_folds(tasks)
+    folded.unpersist()
+    return _ranked(spark, grid, res, key_schema, keys)
+
+
+def _ranked(spark: SparkSession, grid: list[dict], res: list[tuple], key_schema: str, keys) -> tuple[DataFrame, dict]:
+    """Mean errors of each setting with its rank, and the best setting."""
     rows = []
     for gi, setting in enumerate(grid):
         te = [r[2] for r in res if r[0] == gi]
@@ -561,12 +579,10 @@ def tune_linear_svr(spark: SparkSession, data_dir: str) -> DataFrame:
     _, train = _processed_train(spark, data_dir)
     grid = [{"epsilon": e, "C": c} for e in (0.0, 0.1, 1.0, 10.0, 100.0) for c in (1.0, 10.0, 100.0, 1000.0)]
 
-    def fit_for(s):
-        return lambda df: LM.fit_linear_svr(df.persist(), FEATURES, LABEL, C=s["C"], epsilon=s["epsilon"])
-
-    table, best = _grid_search(spark, train, grid, fit_for, "epsilon double, c double",
-                               lambda s: (s["epsilon"], s["C"]))
-    _save_linear(spark, fit_for(best)(train), "tuned_linear_svr")
+    settings = [LM.svr_setting(g["C"], g["epsilon"]) for g in grid]
+    res = _robust_folds(contiguous_folds(train, "ein", 5), settings, max_iter=300, tol=1e-9)
+    table, best = _ranked(spark, grid, res, "epsilon double, c double", lambda s: (s["epsilon"], s["C"]))
+    _save_linear(spark, LM.fit_linear_svr(train, FEATURES, LABEL, **best), "tuned_linear_svr")
     return table
 
 
@@ -581,12 +597,16 @@ def tune_robust_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = [{"penalty": p, "loss": loss, "alpha": a, "schedule": s} for p in ("none", "elasticnet")
             for loss in ("huber", "epsilon_insensitive") for a in (1.0, 0.1, 0.01) for s in ("invscaling", "adaptive")]
 
-    def fit_for(s):
-        return lambda df: LM.fit_robust(df.persist(), FEATURES, LABEL, s["loss"], 0.1, s["alpha"], s["penalty"])
+    def setting(g: dict) -> LM.RobustSetting:
+        return LM.RobustSetting(g["loss"], 0.1, g["alpha"], g["penalty"])
 
-    table, best = _grid_search(spark, train, grid, fit_for, "penalty string, loss string, alpha double, schedule string",
-                               lambda s: (s["penalty"], s["loss"], s["alpha"], s["schedule"]))
-    _save_linear(spark, fit_for(best)(train), "tuned_robust_linear")
+    # Settings that differ in the schedule only share one fit.
+    distinct = list(dict.fromkeys(map(setting, grid)))
+    errors = _robust_folds(contiguous_folds(train, "ein", 5), distinct)
+    res = [(i, f, te, tr) for i, g in enumerate(grid) for k, f, te, tr in errors if distinct[k] == setting(g)]
+    table, best = _ranked(spark, grid, res, "penalty string, loss string, alpha double, schedule string",
+                          lambda s: (s["penalty"], s["loss"], s["alpha"], s["schedule"]))
+    _save_linear(spark, LM.fit_robust_many(train, FEATURES, LABEL, [(setting(best), None)])[0], "tuned_robust_linear")
     return table
 
 

@@ -69,16 +69,20 @@ def write_split(
     return out
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and the file system it lies in, whichever store that is."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def input_fingerprint(df: DataFrame) -> str:
     """Identity of the files a DataFrame reads: path, size and modification time of each."""
     items = []
     for f in sorted(df.inputFiles()):
-        local = f.replace("file://", "").replace("file:", "")
-        try:
-            st = os.stat(local)
-            items.append((f, st.st_size, int(st.st_mtime)))
-        except OSError:
-            items.append((f, -1, -1))
+        path, fs = hadoop_path(df.sparkSession, f)
+        status = fs.getFileStatus(path)
+        items.append((f, status.getLen(), status.getModificationTime()))
     return hashlib.sha256(json.dumps(items).encode()).hexdigest()[:16]
 
 
@@ -100,8 +104,8 @@ class StagedRun:
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         path = os.path.join(self.root, name)
-        marker = os.path.join(path.replace("file:", ""), "_SUCCESS")
-        if os.path.exists(marker):
+        marker, fs = hadoop_path(self.spark, f"{path}/_SUCCESS")
+        if fs.exists(marker):
             self.reused.append(name)
         else:
             build().write.mode("overwrite").parquet(path)
