@@ -259,9 +259,9 @@ def write_token_shards(docs: DataFrame, tokenizer: str, shard_tokens: int = SHAR
 
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS):
-                part = batch.slice(start, TEXTS)
-                encoded = encoder.encode([text or "" for text in part.column("text").to_pylist()])
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), encoded, strict=True):
+                some = batch.slice(start, TEXTS)
+                encoded = encoder.encode([text or "" for text in some.column("text").to_pylist()])
+                for doc_id, text in zip(some.column("doc_id").to_pylist(), encoded, strict=True):
                     ids.append(doc_id)
                     texts.append(text + end)
                     size += len(texts[-1]) // 4
