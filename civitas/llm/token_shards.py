@@ -28,13 +28,14 @@ from civitas.llm.common import read_corpus, saved
 END_ID = 2
 #: A shard is closed by the document that brings it to this many tokens.
 SHARD_TOKENS = 1 << 22
-#: Words whose ids one worker keeps, and texts encoded at a time; both bound its memory.
-CACHED_WORDS = 250_000
+#: Words after which a worker starts to forget, and texts encoded at a time; both bound its memory.
+CACHED_WORDS = 400_000
 TEXTS = 1000
+#: New words encoded as one text; the library slows down on long ones.
+_LEARNED = 500
 _RANK_BITS = 512
 #: A space that no visible character follows: such texts are encoded whole.
 _UNCUT = re.compile(r" (?:\s|\Z)")
-_MARKS = ".,;:!?"
 #: How byte-level vocabularies write a space.
 _SPACE = "\u0120"
 
@@ -187,6 +188,7 @@ class WordEncoder:
         )
         self.added = [t["content"] for t in config.get("added_tokens") or []]
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.starts = np.zeros(max(vocabulary.values()) + 1, bool)
         self.starts[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
@@ -195,28 +197,23 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, missing: set[str]) -> None:
-        """Remember the ids of words as they stand after a space; a final mark is a piece of its own."""
-        stems = {word: word.rstrip(_MARKS) for word in missing}
-        stems = {word: stem if stem.isalpha() else word for word, stem in stems.items()}
-        new = [stem for stem in set(stems.values()) if stem not in self.words]
-        for i in range(0, len(new), 10_000):
-            some = new[i : i + 10_000]
-            ids = np.array(self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False).ids, "<u4")
+        """Remember the ids of words as they stand after a space."""
+        known = {word: self.older[word] for word in missing if word in self.older}
+        self.words.update(known)
+        new = [word for word in missing if word not in known]
+        some = [" " + " ".join(new[i : i + _LEARNED]) for i in range(0, len(new), _LEARNED)]
+        for start in range(0, len(some), 20):
+            encoded = self.tokenizer.encode_batch_fast(some[start : start + 20], add_special_tokens=False)
+            ids = np.concatenate([np.array(e.ids, "<u4") for e in encoded])
             cuts = [*(4 * np.flatnonzero(self.starts[ids])).tolist(), 4 * len(ids)]
             ids = ids.tobytes()
-            self.words.update((w, ids[a:b]) for w, a, b in zip(some, cuts[:-1], cuts[1:], strict=True))
-        for word, stem in stems.items():
-            if word != stem:
-                marks = word[len(stem) :]
-                if marks not in self.marks:
-                    self.marks[marks] = self.whole(marks)
-                self.words[word] = self.words[stem] + self.marks[marks]
+            words = new[start * _LEARNED : (start + 20) * _LEARNED]
+            self.words.update((w, ids[a:b]) for w, a, b in zip(words, cuts[:-1], cuts[1:], strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        self.marks: dict[str, bytes] = {}
+        if len(self.words) > CACHED_WORDS:  # words that still occur come back from the older ones
+            self.words, self.older = {}, self.words
         cut: list[tuple[str, list[str]] | None] = []
         missing: set[str] = set()
         for text in texts:
@@ -235,7 +232,8 @@ class WordEncoder:
 
 @cache
 def _encoder(path: str) -> WordEncoder:
-    """One encoder for all tasks of a worker process."""
+    """One encoder for all tasks of a worker process, on the one core that Spark gives a task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(path)
 
 
