@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.llm.common import read_corpus, saved
@@ -36,6 +36,8 @@ FREQUENT, MAX_FREQUENT = 16, 500_000
 #: Runs are ordered by hash, so only the lowest share of hashes comes early enough for their frequency to matter.
 COUNTED = 0.3
 BLOCK = 512
+#: Size bands of a large group for each factor of e: the sizes in one differ by an eighth at most.
+BANDS = 8
 #: Bits that tell the workers which sets are worth sending on to a comparison.
 MARKS = 1 << 26
 
@@ -257,14 +259,26 @@ def _mark_ids(members: DataFrame) -> bytes:
     return bytes(marks)
 
 
+def in_blocks(members: DataFrame) -> DataFrame:
+    """Add ``block``: 0 in a group of up to ``BLOCK`` sets; larger ones are cut by size, and by hash within a size.
+
+    Only counts are gathered by group, so no task has to order the sets of a large one.
+    """
+    members = members.withColumn("band", F.floor(F.log("n") * BANDS))
+    counts = members.groupBy("group", "band").agg(F.count("*").alias("sets"))
+    large = counts.groupBy("group").agg(F.sum("sets").alias("all")).where(F.col("all") > BLOCK).select("group")
+    cut = counts.join(large, "group").select("group", "band", F.ceil(F.col("sets") / BLOCK).alias("parts"))
+    part = F.col("band") * (1 << 32) + F.pmod(F.xxhash64("set_id"), "parts")
+    return members.join(cut, ["group", "band"], "left").select("set_id", "n", "group", F.coalesce(part, F.lit(0)).alias("block"))
+
+
 def compare_groups(docs: DataFrame, members: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between similar sets of each group.
 
-    ``members`` has ``set_id``, ``n`` and ``group``.  A group is ordered by size and cut into blocks; only blocks whose
-    sizes allow it are compared.
+    ``members`` has ``set_id``, ``n`` and ``group``.  Groups are cut into blocks of sets of about one size; only blocks
+    whose sizes allow it are compared.
     """
-    by_size = Window.partitionBy("group").orderBy("n", "set_id")
-    members = saved(members.withColumn("block", F.floor((F.row_number().over(by_size) - 1) / BLOCK)), "group-members")
+    members = saved(in_blocks(members), "group-members")
     blocks = members.groupBy("group", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     other = blocks.select("group", F.col("block").alias("j"), F.col("low").alias("from"))
     pairs = (
