@@ -27,7 +27,7 @@ from civitas.llm.common import read_corpus, saved
 
 END_ID = 2
 #: A shard is closed by the document that brings it to this many tokens.
-SHARD_TOKENS = 1 << 22
+SHARD_TOKENS = 1 << 20
 #: Words after which a worker starts to forget, and texts encoded at a time; both bound its memory.
 CACHED_WORDS = 400_000
 TEXTS = 1000
@@ -56,18 +56,18 @@ class WaveletMatrix:
         alphabet = np.flatnonzero(np.bincount(ids)) if len(ids) else np.zeros(0, np.int64)
         place = np.zeros(int(alphabet[-1]) + 1 if len(alphabet) else 1, np.uint32)
         place[alphabet] = np.arange(len(alphabet))
-        rest = place[ids].astype(np.uint16 if len(alphabet) <= 1 << 16 else np.uint32)
+        rest = place.astype(np.uint16 if len(alphabet) <= 1 << 16 else np.uint32).take(ids)
         levels = max(1, int(len(alphabet) - 1).bit_length()) if len(alphabet) else 1
         width = -(-len(ids) // _RANK_BITS) * (_RANK_BITS // 8)
         planes = np.zeros((levels, width), np.uint8)
         zeros = np.zeros(levels, np.int64)
         for level in range(levels):
-            bits = (rest >> (levels - 1 - level) & 1).astype(bool)
+            bits = (rest >> rest.dtype.type(levels - 1 - level) & 1).astype(bool)
             packed = np.packbits(bits)
             planes[level, : len(packed)] = packed
-            low = rest[~bits]
+            low = np.flatnonzero(~bits)  # places are several times faster than masks here
             zeros[level] = len(low)
-            rest = np.concatenate((low, rest[bits]))
+            rest = np.concatenate((rest.take(low), rest.take(np.flatnonzero(bits))))
         return cls(len(ids), alphabet.astype(np.uint32), zeros, planes, cls._directory(planes))
 
     @staticmethod
@@ -140,12 +140,12 @@ class WaveletMatrix:
         """All ids, planes undone from the last to the first."""
         rest = np.zeros(self.n, np.uint16 if len(self.alphabet) <= 1 << 16 else np.uint32)
         for level in reversed(range(len(self.zeros))):
-            bits = np.unpackbits(self.planes[level], count=self.n).astype(bool)
+            bits = np.unpackbits(self.planes[level], count=self.n).view(bool)
             before = np.empty_like(rest)
-            before[~bits] = rest[: self.zeros[level]]
-            before[bits] = rest[self.zeros[level] :] | (1 << (len(self.zeros) - 1 - level))
+            before[np.flatnonzero(~bits)] = rest[: self.zeros[level]]
+            before[np.flatnonzero(bits)] = rest[self.zeros[level] :] | (1 << (len(self.zeros) - 1 - level))
             rest = before
-        return self.alphabet[rest]
+        return self.alphabet.take(rest)
 
     def as_row(self) -> dict:
         return {
