@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes worked on at a time.  Longer texts are cut between words, so only a longer word makes a longer piece.
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 500_000
 _BASE = 0x9E3779B97F4A7C15
 
 
