@@ -29,7 +29,7 @@ END_ID = 2
 #: A shard is closed by the document that brings it to this many tokens.
 SHARD_TOKENS = 1 << 20
 #: Words after which a worker starts to forget, and texts encoded at a time; both bound its memory.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 TEXTS = 1000
 #: New words encoded as one text; the library slows down on long ones.
 _LEARNED = 500
