@@ -6,12 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civitas.session import new_run_path
 
+#: Bytes of rows that a Python worker gets at a time.
+BATCH_BYTES = 4 << 20
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of ``data_dir``, read by Spark so that any store it knows will do."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs`` as they are, in a session that from now on hands Python workers ``BATCH_BYTES`` of rows at a time.
+
+    Ten thousand texts, Spark's own measure, take a lot of memory on both sides of every task.  Results don't depend on it.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared work folder and read it back.
 

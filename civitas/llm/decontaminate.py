@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm.common import read_corpus
+from civitas.llm.common import in_small_batches, read_corpus
 
 WINDOW = 13
 #: Bytes of benchmark text in one automaton; a larger benchmark is scanned for in several passes.
@@ -131,7 +131,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     A null or empty text has no words and is clean.  Benchmark items without words have no window; an item
     without id is reported as ``null``.  Repeated rows are judged each for itself.
     """
-    docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    docs = in_small_batches(docs).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     passes = [
         _scan(docs, "text", window_patterns(block, window))
         for n, block in enumerate(_blocks(benchmark))

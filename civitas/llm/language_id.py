@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civitas.llm.common import read_corpus, saved
+from civitas.llm.common import in_small_batches, read_corpus, saved
 from civitas.llm.word_hashes import mix
 
 ORDER = 4
@@ -239,7 +239,7 @@ def fit_languages(docs: DataFrame, max_grams: int = MAX_GRAMS) -> LanguageModels
     Counting runs over the whole corpus.  What reaches the driver are at most ``max_grams`` runs over all
     languages, the most frequent of each; one document in eight calibrates the rejection.
     """
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
+    known = in_small_batches(docs).where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
     counts = saved(count_grams(known), "letter-runs")
     names = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.col("n").desc(), "gram"))
@@ -267,7 +267,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     is also rejected when its best model needs more bits per letter than even guesses would, and many more than for
     its own documents.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    shared = in_small_batches(docs).sparkSession.sparkContext.broadcast(models)
     added = {"lang_pred": "string", "lang_score": "double", "lang_accepted": "boolean"}
     kept = [c for c in docs.columns if c not in added]
     schema = docs.select(*kept).schema

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm.common import read_corpus, saved
+from civitas.llm.common import in_small_batches, read_corpus, saved
 from civitas.llm.components import connected_components
 from civitas.llm.word_hashes import batch_words, mix, shingle_hashes
 
@@ -83,8 +83,8 @@ def count_runs(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         most = np.uint64(int(COUNTED * 2**64))
+        low, size = [], 0
         for batch in batches:
-            low, size = [], 0
             for _, tokens in text_sets(batch.column("text")):
                 low.append(tokens[: np.searchsorted(tokens, most)])
                 size += len(low[-1])
@@ -92,9 +92,9 @@ def count_runs(docs: DataFrame) -> DataFrame:
                     runs, n = np.unique(np.concatenate(low), return_counts=True)
                     yield _batch("run n", runs.view(np.int64), n)
                     low, size = [], 0
-            if low:
-                runs, n = np.unique(np.concatenate(low), return_counts=True)
-                yield _batch("run n", runs.view(np.int64), n)
+        if low:
+            runs, n = np.unique(np.concatenate(low), return_counts=True)
+            yield _batch("run n", runs.view(np.int64), n)
 
     return docs.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
 
@@ -123,8 +123,8 @@ def join_keys(docs: DataFrame, frequent: np.ndarray, boundary: int) -> DataFrame
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, ranks = shared.value
+        done: set[int] = set()
         for batch in batches:
-            done: set[int] = set()
             out, about, size = [], [], 0
             for _, tokens in text_sets(batch.column("text")):
                 n, set_id = len(tokens), _set_id(tokens)
@@ -292,12 +292,14 @@ def compare_groups(docs: DataFrame, members: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(_mark_ids(members))
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: set[int] = set()
         for batch in batches:
             out: dict[int, bytes] = {}
             for _, tokens in text_sets(batch.column("text")):
                 set_id = _set_id(tokens)
-                if shared.value[(set_id % MARKS) >> 3] >> (set_id & 7) & 1:
+                if set_id not in done and shared.value[(set_id % MARKS) >> 3] >> (set_id & 7) & 1:
                     out[set_id] = tokens.tobytes()
+            done.update(out)
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.int64()), pa.array(out.values(), pa.binary())], ["set_id", "tokens"])
 
     sets = docs.select("text").mapInArrow(sets_of, "set_id long, tokens binary").dropDuplicates(["set_id"])
@@ -321,6 +323,7 @@ def near_text_groups(docs: DataFrame) -> DataFrame:
     id that can be reached by links, the row's own included.  A text with fewer words is one run; null texts and texts
     without words have none and stay alone.  Equal texts are linked.
     """
+    docs = in_small_batches(docs)
     sets = saved(describe_sets(docs), "text-sets")
     counts = saved(count_runs(docs).where("n > 1"), "run-counts")
     scanned = counts.where(F.col("n") <= FREQUENT).agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0] or 1.0

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from civitas.llm.common import read_corpus, saved
+from civitas.llm.common import in_small_batches, read_corpus, saved
 
 END_ID = 2
 #: A shard is closed by the document that brings it to this many tokens.
@@ -269,7 +269,7 @@ def write_token_shards(docs: DataFrame, tokenizer: str, shard_tokens: int = SHAR
         if ids:
             yield shard()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = in_small_batches(docs).select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return saved(ordered.mapInArrow(encode, SHARD_SCHEMA), "token-shards")
 
 
