@@ -21,10 +21,12 @@ which picks each node's best split by squared-error reduction.  A node with at
 most ``local_rows`` rows (a size known from its histogram, so the bound is
 checked, not assumed) has its rows grouped into one task, which finishes the
 whole subtree in memory with the same candidate thresholds and gain rule and
-sets its leaves to exact medians.  Leaves left over from the distributed phase
-get per-leaf medians from a grouped ``percentile_approx`` (rank error at most
-1/10000 of the leaf).  Split candidates are per-feature quantile thresholds
-computed once.
+sets its leaves to medians.  Leaves left over from the distributed phase get the
+same exact medians from counts of the values around an approximate one.  Split
+candidates are per-feature quantile thresholds computed once.
+
+If all training rows are that few, a task grows all trees of a fit, and the fits
+of a grid search run side by side.  Every path gives the same model.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -285,25 +287,105 @@ def _subtree_builder(n_feat: int, sizes: list[int], depth_of: dict[int, int], lo
     return finish
 
 
-def fit_boosted(df: DataFrame, features: Sequence[str], label: str, loss: str = "huber", max_depth: int = 3,
-                min_split: int = 2, rate: float = 0.1, trees: int = 100, huber_quantile: float = 0.9,
-                bins: int = 64, local_rows: int = LOCAL_ROWS, checkpoint_every: int = CHECKPOINT_EVERY) -> BoostedModel:
-    """Fit boosted trees; ``min_split`` is the fewest rows a node needs to be split (every child keeps a row).
+@dataclass(frozen=True)
+class BoostSetting:
+    """Loss and shape of a fit; ``min_split`` is the fewest rows a node needs to be split (every child keeps a row)."""
+
+    loss: str = "huber"
+    max_depth: int = 3
+    min_split: int = 2
+    rate: float = 0.1
+    trees: int = 100
+    huber_quantile: float = 0.9
+
+    def empty_model(self, features: list[str], base: float) -> BoostedModel:
+        params = {"loss": self.loss, "max_depth": self.max_depth, "min_split": self.min_split, "rate": self.rate,
+                  "trees": self.trees}
+        return BoostedModel(features, base, self.rate, params=params)
+
+
+def _boost_in_memory(X: np.ndarray, y: np.ndarray, features: list[str], thresholds, s: BoostSetting) -> BoostedModel:
+    """All trees of one fit from rows in memory."""
+    model = s.empty_model(features, float(np.median(y)))
+    B = np.column_stack([np.searchsorted(t, X[:, j], side="left") for j, t in enumerate(thresholds)])
+    sizes = [len(t) + 1 for t in thresholds]
+    p = np.full(len(y), model.base)
+    for _ in range(s.trees):
+        r = y - p
+        delta = float(np.quantile(np.abs(r), s.huber_quantile)) if s.loss == "huber" else 0.0
+        nodes = _build_subtree(B, r, _gradient(s.loss, r, delta), sizes, 0, s.loss, delta, s.max_depth, s.min_split)
+        names = SUBTREE_SCHEMA.replace(",", "").split()[::2]
+        tree = Tree(count=[float(len(y))])
+        _graft(tree, [dict(zip(names, (0, *node))) for node in nodes], thresholds, set())
+        model.trees.append(tree)
+        p = p + s.rate * np.array(tree.value)[tree.leaves(X)]
+    return model
+
+
+def fit_boosted_many(df: DataFrame, features: Sequence[str], label: str, fits: Sequence[tuple[BoostSetting, int | None]],
+                     fold: str | None = None, bins: int = 64, local_rows: int = LOCAL_ROWS,
+                     checkpoint_every: int = CHECKPOINT_EVERY) -> list[BoostedModel]:
+    """Fit several settings; a fit leaves out the rows whose ``fold`` column equals its number, if it has one.
+
+    With at most ``local_rows`` rows each fit is one task; larger tables are fitted one after the other, each by
+    jobs over all its rows.
+    """
+    feats = list(features)
+    xcols = [f"x{i}" for i in range(len(feats))]
+    out_of = F.col(fold).cast("int") if fold else F.lit(None).cast("int")
+    data = df.select(*[F.col(c).cast("double").alias(x) for c, x in zip(feats, xcols)],
+                     F.col(label).cast("double").alias("y"), out_of.alias("fold")).persist()
+    try:
+        large = data.count() > local_rows
+        parts = {f: data if f is None else data.where(F.col("fold") != f) for _, f in fits}
+        if large:
+            named = [F.col(x).alias(c) for c, x in zip(feats, xcols)]
+            return [_fit_by_levels(parts[f].select(*named, F.col("y").alias("_y")), feats, "_y", s, bins, local_rows,
+                                   checkpoint_every) for s, f in fits]
+        thresholds = {f: candidate_thresholds(part, xcols, bins) for f, part in parts.items()}
+
+        def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+            i = int(pdf["fit"].iloc[0])
+            model = _boost_in_memory(pdf[xcols].to_numpy(dtype=float), pdf["y"].to_numpy(dtype=float), feats,
+                                     thresholds[fits[i][1]], fits[i][0])
+            return pd.DataFrame({"fit": [i], "model": [model.to_json()]})
+
+        number = F.explode(F.array(*[F.struct(F.lit(i).alias("fit"), F.lit(f).cast("int").alias("without"))
+                                     for i, (_, f) in enumerate(fits)]))
+        copies = data.withColumn("_f", number).where(F.col("_f.without").isNull() | (F.col("fold") != F.col("_f.without")))
+        copies = copies.select(*xcols, "y", "_f.fit").repartition(len(fits), "fit")
+        done = {r["fit"]: r["model"] for r in copies.groupBy("fit").applyInPandas(fit, "fit int, model string").collect()}
+        return [BoostedModel.from_json(done[i]) for i in range(len(fits))]
+    finally:
+        data.unpersist()
+
+
+def fit_boosted(df: DataFrame, features: Sequence[str], label: str, bins: int = 64, local_rows: int = LOCAL_ROWS,
+                checkpoint_every: int = CHECKPOINT_EVERY, **setting) -> BoostedModel:
+    """Fit boosted trees of one ``BoostSetting``.
 
     ``local_rows`` bounds the rows of a node whose subtree is finished inside one task (0 keeps every
     split distributed); both paths grow the same trees.
     """
+    fits = [(BoostSetting(**setting), None)]
+    return fit_boosted_many(df, features, label, fits, None, bins, local_rows, checkpoint_every)[0]
+
+
+def _fit_by_levels(df: DataFrame, features: Sequence[str], label: str, setting: BoostSetting, bins: int,
+                   local_rows: int, checkpoint_every: int) -> BoostedModel:
+    """One fit by jobs over all rows, a level of a tree each."""
     from civitas.models.trees import sized
 
     spark = df.sparkSession
+    loss, max_depth, min_split = setting.loss, setting.max_depth, setting.min_split
+    rate, trees, huber_quantile = setting.rate, setting.trees, setting.huber_quantile
     feats = list(features)
     xcols = [f"x{i}" for i in range(len(feats))]
     data = sized(df.select(*[F.col(c).cast("double").alias(x) for c, x in zip(feats, xcols)],
                            F.col(label).cast("double").alias("y"))).persist()
     n_rows = data.count()
     (base,) = quantiles(data, "y", [0.5], rows_bound=n_rows)
-    model = BoostedModel(feats, float(base), rate, params={"loss": loss, "max_depth": max_depth,
-                                                           "min_split": min_split, "rate": rate, "trees": trees})
+    model = setting.empty_model(feats, float(base))
     thresholds = candidate_thresholds(data, xcols, bins)
     n_feat = len(thresholds)
     feat_ids = np.arange(n_feat)
@@ -448,10 +530,24 @@ def _advance(rows: DataFrame, xcols, trees: list[Tree], rate: float) -> DataFram
     return rows.mapInPandas(add, rows.schema).persist()
 
 
+def _leaf_medians(resid: DataFrame) -> dict[int, float]:
+    """Exact lower median of ``r`` for each ``leaf``: values near an approximate median are counted and summed up."""
+    width = 4.0 / SKETCH_ACCURACY
+    near = resid.groupBy("leaf").agg(
+        F.count("r").alias("n"), F.percentile_approx("r", [0.5 - width, 0.5 + width], SKETCH_ACCURACY).alias("q"))
+    # One row per leaf of one tree; all values below the lower bound count as one null, which comes first.
+    value = F.when(F.col("r") >= F.col("q")[0], F.col("r"))
+    counts = (resid.join(F.broadcast(near), "leaf").where(F.col("r") <= F.col("q")[1])
+              .groupBy("leaf", "n", value.alias("v")).agg(F.count(F.lit(1)).alias("c")))
+    upto = F.sum("c").over(Window.partitionBy("leaf").orderBy(F.col("v").asc_nulls_first()))
+    found = counts.withColumn("upto", upto).where(2 * F.col("upto") >= F.col("n")).groupBy("leaf").agg(F.min("v").alias("m"))
+    return {r["leaf"]: float(r["m"]) for r in found.collect()}
+
+
 def _set_leaf_values(rows: DataFrame, xcols, tree: Tree, loss: str, delta: float, valued: set[int]) -> None:
     """Leaf value = median residual of the leaf (absolute loss), plus the mean clipped deviation (Huber).
 
-    Only leaves the in-task phase did not already set are computed here, with grouped sketches.
+    Only leaves the in-task phase did not already set are computed here.
     """
     open_leaves = [i for i, f in enumerate(tree.feature) if f < 0 and i not in valued]
     if not open_leaves:
@@ -468,8 +564,7 @@ def _set_leaf_values(rows: DataFrame, xcols, tree: Tree, loss: str, delta: float
                 yield pd.DataFrame({"leaf": leaf[keep], "r": r[keep]})
 
     resid = rows.mapInPandas(leaf_resid, "leaf long, r double")
-    med = {r["leaf"]: float(r["m"])
-           for r in resid.groupBy("leaf").agg(F.percentile_approx("r", 0.5, SKETCH_ACCURACY).alias("m")).collect()}
+    med = _leaf_medians(resid)
     values = dict(med)
     if loss == "huber" and med:
         # A lookup array over node ids (at most 2^(depth+1) entries) turns each residual into its clipped deviation.

@@ -12,6 +12,7 @@ map-then-reduce pattern MLlib uses for its gradient aggregation.
 * ``fit_robust``: Huber or epsilon-insensitive loss with L2, L1 or elastic-net
   penalties, by majorize-minimize (iteratively reweighted least squares): one pass
   per iteration, each solving a small weighted system; the objective never rises.
+  Small tables take all iterations inside one task.
 """
 
 from __future__ import annotations
@@ -66,6 +67,9 @@ class LinearModel:
     intercept: float
     info: dict = field(default_factory=dict)
 
+    def predict_array(self, X: np.ndarray) -> np.ndarray:
+        return self.intercept + X @ self.coef
+
     def predict_column(self):
         expr = F.lit(float(self.intercept))
         for c, w in zip(self.features, self.coef):
@@ -171,17 +175,14 @@ def _step_sums(X: np.ndarray, y: np.ndarray, w: np.ndarray, s: RobustSetting) ->
     return {"xtwx": X.T @ Xw, "xtwz": Xw.T @ target, "loss": _loss_value(r, s.loss, s.epsilon).sum(), "n": len(y)}
 
 
-def fit_robust_many(df: DataFrame, features: Sequence[str], label: str, fits: Sequence[tuple[RobustSetting, int | None]],
-                    fold: str | None = None, max_iter: int = 200, tol: float = 1e-7,
-                    init: LinearModel | None = None) -> list[LinearModel]:
-    """Fit several settings side by side: each step of all of them is one pass over the rows.
+#: Up to this many rows a fit runs inside one task; above it, all fits share passes over the rows.
+TASK_ROWS = 100_000
 
-    A fit leaves out the rows whose ``fold`` column equals its number, if it has one.  Fits that have converged
-    drop out of the passes; ``info["converged"]`` tells which did within ``max_iter`` steps.
-    """
-    feats = list(features)
-    p = len(feats) + 1
-    start = np.zeros(p) if init is None else np.concatenate([[init.intercept], init.coef])
+
+def _minimize(fits: Sequence[tuple[RobustSetting, int | None]], start: np.ndarray, sums_of, max_iter: int,
+              tol: float) -> list[tuple[np.ndarray, float, int, bool]]:
+    """Weights, objective, steps and convergence of every fit; ``sums_of(stats)`` sums ``stats(X, y)`` over the rows."""
+    p = len(start)
     weights = [start.copy() for _ in fits]
     history: list[list[float]] = [[] for _ in fits]
     active = set(range(len(fits)))
@@ -197,7 +198,7 @@ def fit_robust_many(df: DataFrame, features: Sequence[str], label: str, fits: Se
                 out |= {f"{i}:{k}": v for k, v in _step_sums(X[rows, :p], y[rows], w, fits[i][0]).items()}
             return out
 
-        sums = partition_sums(df, feats + ([fold] if fold else []), label, stats)
+        sums = sums_of(stats)
         for i, w in current.items():
             s = fits[i][0]
             l2, l1 = s.strengths
@@ -212,21 +213,55 @@ def fit_robust_many(df: DataFrame, features: Sequence[str], label: str, fits: Se
             ridge = l2 * mask + (l1 * mask / np.maximum(np.abs(w), 1e-6) if l1 > 0 else 0.0)
             A = scale * sums[f"{i}:xtwx"].reshape(p, p) + np.diag(ridge + 1e-12)
             weights[i] = np.linalg.solve(A, scale * sums[f"{i}:xtwz"])
+    return [(w, h[-1], len(h), i not in active) for i, (w, h) in enumerate(zip(weights, history))]
+
+
+def fit_robust_many(df: DataFrame, features: Sequence[str], label: str, fits: Sequence[tuple[RobustSetting, int | None]],
+                    fold: str | None = None, max_iter: int = 200, tol: float = 1e-7,
+                    init: LinearModel | None = None, task_rows: int = TASK_ROWS) -> list[LinearModel]:
+    """Fit several settings side by side.
+
+    A fit leaves out the rows whose ``fold`` column equals its number, if it has one.  With at most ``task_rows``
+    rows each fit is one task that takes all its steps; with more, each step of all fits is one pass over the rows.
+    The steps are the same.  ``info["converged"]`` tells which fits did within ``max_iter`` steps.
+    """
+    feats = list(features)
+    columns = feats + ([fold] if fold else [])
+    start = np.zeros(len(feats) + 1) if init is None else np.concatenate([[init.intercept], init.coef])
+    if df.count() > task_rows:
+        done = _minimize(fits, start, lambda stats: partition_sums(df, columns, label, stats), max_iter, tol)
+    else:
+
+        def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+            i = int(pdf["_fit"].iloc[0])
+            X, y = _design(pdf, columns)
+            ((w, *about),) = _minimize(
+                [fits[i]], start, lambda stats: {k: np.ravel(v) for k, v in stats(X, y).items()}, max_iter, tol)
+            return pd.DataFrame([(i, w.tolist(), *about)], columns=["i", "w", "objective", "steps", "converged"])
+
+        rows = df.select(*[F.col(c).cast("double") for c in columns], F.col(label).cast("double").alias("_y"))
+        copies = rows.withColumn("_fit", F.explode(F.sequence(F.lit(0), F.lit(len(fits) - 1)))).repartition(len(fits), "_fit")
+        schema = "i int, w array<double>, objective double, steps int, converged boolean"
+        found = copies.groupBy("_fit").applyInPandas(fit, schema).collect()
+        done = [(np.array(r["w"]), *r[2:]) for r in sorted(found, key=lambda r: r["i"])]
     return [
-        LinearModel(feats, w[1:], float(w[0]), {"objective": h[-1], "iterations": len(h), "converged": i not in active})
-        for i, (w, h) in enumerate(zip(weights, history))
+        LinearModel(feats, w[1:], float(w[0]), {"objective": objective, "iterations": steps, "converged": converged})
+        for w, objective, steps, converged in done
     ]
 
 
-def fold_errors(df: DataFrame, models: Sequence[LinearModel], label: str, left_out: Sequence[int], fold: str) -> list[tuple[float, float]]:
-    """Mean absolute error of each model on the fold it left out and on all others, in one pass."""
+def fold_errors(df: DataFrame, models: Sequence, label: str, left_out: Sequence[int], fold: str) -> list[tuple[float, float]]:
+    """Mean absolute error of each model on the fold it left out and on all others, in one pass.
+
+    The models share their ``features`` and predict arrays of them with ``predict_array``.
+    """
     feats = models[0].features
     p = len(feats) + 1
 
     def stats(X, y):
         out = {}
         for i, (m, f) in enumerate(zip(models, left_out)):
-            err = np.abs(y - m.intercept - X[:, 1:p] @ m.coef)
+            err = np.abs(y - m.predict_array(X[:, 1:p]))
             held = X[:, p] == f
             out[str(i)] = np.array([err[held].sum(), held.sum(), err[~held].sum(), (~held).sum()])
         return out

@@ -17,7 +17,7 @@ from civitas.functions.columns import volunteer_band
 from civitas.models import linear as LM
 from civitas.models.features import SkewScaler, SkewScalerModel
 from civitas.models.knn import knn_predict
-from civitas.models.boosting import BoostedModel, fit_boosted
+from civitas.models.boosting import BoostedModel, BoostSetting, fit_boosted, fit_boosted_many
 from civitas.models.trees import fit_random_forest, sized
 from civitas.operators.sampling import contiguous_folds, sample_exact, stratified_folds, stratified_split
 from civitas.operators.stats import quantiles, trim_sequence
@@ -430,20 +430,26 @@ def boosted_trees_fit(spark: SparkSession, data_dir: str, loss: str = "huber", m
 # --------------------------------------------------------------------------- cross-validation and search
 
 
-def _fold_mae(fit, train_rows: DataFrame, held: DataFrame, score_train: bool = False) -> tuple[float, float | None, int]:
-    """Errors on the held-out rows and, where asked, on the training rows; and the number of held-out rows."""
-    model = fit(train_rows)
+def _fold_mae(fit, train_rows: DataFrame, held: DataFrame) -> float:
+    """Error on the held-out rows of a model fitted on the training rows."""
     error = F.avg(F.abs(F.col(LABEL).cast("double") - F.col("prediction")))
-    test_mae, rows = model.transform(held).agg(error, F.count(F.lit(1))).first()
-    train_mae = float(model.transform(train_rows).agg(error).first()[0]) if score_train else None
-    return float(test_mae), train_mae, rows
+    return float(fit(train_rows).transform(held).agg(error).first()[0])
 
 
 def _robust_folds(folded: DataFrame, settings: list[LM.RobustSetting], **kw) -> list[tuple[int, int, float, float]]:
-    """Setting, fold, test and training error of every robust linear fit, all fitted in shared passes."""
+    """Setting, fold, test and training error of every robust linear fit."""
+    return _fold_errors(LM.fit_robust_many, folded, settings, **kw)
+
+
+def _boosted_folds(folded: DataFrame, settings: list[BoostSetting]) -> list[tuple[int, int, float, float]]:
+    """Setting, fold, test and training error of every fit of boosted trees."""
+    return _fold_errors(fit_boosted_many, folded, settings)
+
+
+def _fold_errors(fit_many, folded: DataFrame, settings: list, **kw) -> list[tuple[int, int, float, float]]:
     rows = sized(folded.select(*FEATURES, LABEL, "fold")).persist()
     fits = [(s, f) for s in settings for f in range(5)]
-    models = LM.fit_robust_many(rows, FEATURES, LABEL, fits, "fold", **kw)
+    models = fit_many(rows, FEATURES, LABEL, fits, "fold", **kw)
     errors = LM.fold_errors(rows, models, LABEL, [f for _, f in fits], "fold")
     rows.unpersist()
     return [(i // 5, i % 5, te, tr) for i, (te, tr) in enumerate(errors)]
@@ -454,21 +460,15 @@ def _run_folds(tasks):
         return list(pool.map(lambda t: t(), tasks))
 
 
-def _boosted(**kw):
-    return lambda df: fit_boosted(df, FEATURES, LABEL, **kw)
-
-
-DEFAULT_CV_MODEL = {"loss": "huber", "trees": 100, "max_depth": 3, "rate": 0.1, "min_split": 2}
+DEFAULT_CV_MODEL = BoostSetting(loss="huber", trees=100, max_depth=3, rate=0.1, min_split=2)
 
 
 def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold mean absolute error of the default regressor (Huber boosted trees) on the training rows."""
     folds = with_folds(spark, data_dir)
-    fit = _boosted(**DEFAULT_CV_MODEL)
-    tasks = [lambda f=f: (f, *_fold_mae(fit, folds.where(F.col("fold") != f), folds.where(F.col("fold") == f)))
-             for f in range(5)]
-    res = _run_folds(tasks)
-    return spark.createDataFrame([(int(f), int(n), float(te)) for f, te, _tr, n in res], "fold int, rows bigint, mae double")
+    rows = dict(folds.groupBy("fold").count().collect())
+    errors = _boosted_folds(folds, [DEFAULT_CV_MODEL])
+    return spark.createDataFrame([(f, rows[f], float(te)) for _, f, te, _ in errors], "fold int, rows bigint, mae double")
 
 
 def _candidates() -> dict:
@@ -477,7 +477,6 @@ def _candidates() -> dict:
         "elastic_net": ("processed", lambda df: LM.fit_elastic_net(df, FEATURES, LABEL, 1.0, 0.5)),
         "knn": ("processed", None),
         "random_forest": ("raw", lambda df: fit_random_forest(df, FEATURES, LABEL, 100, SEED)),
-        "boosted_huber": ("raw", _boosted(**DEFAULT_CV_MODEL)),
     }
 
 
@@ -502,12 +501,13 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
             fit = _KnnModel
         for f in range(5):
             tasks.append(lambda name=name, data=data, fit=fit, f=f: (
-                name, f, *_fold_mae(fit, data.where(F.col("fold") != f), data.where(F.col("fold") == f))))
+                name, _fold_mae(fit, data.where(F.col("fold") != f), data.where(F.col("fold") == f))))
     robust = {"sgd_huber": LM.RobustSetting("huber", 0.1, 1e-4, "l2"), "linear_svr": LM.svr_setting(1.0, 0.0)}
-    res = [(list(robust)[i], f, te, tr, None) for i, f, te, tr in _robust_folds(proc_folds, list(robust.values()))]
+    res = [(list(robust)[i], float(te)) for i, _, te, _ in _robust_folds(proc_folds, list(robust.values()))]
+    res += [("boosted_huber", float(te)) for _, _, te, _ in _boosted_folds(raw, [DEFAULT_CV_MODEL])]
     res += _run_folds(tasks)
     proc_folds.unpersist()
-    scores = spark.createDataFrame([(n, f, te) for n, f, te, _tr, _c in res], "model string, fold int, mae double")
+    scores = spark.createDataFrame(res, "model string, mae double")
     return scores.groupBy("model").agg(F.avg("mae").alias("mean_mae"), F.stddev_pop("mae").alias("std_mae"))
 
 
@@ -522,7 +522,7 @@ def notebook_volunteer_model(spark: SparkSession, data_dir: str) -> DataFrame:
     out = []
     y = F.col(LABEL).cast("double")
     for name, fit in fits.items():
-        maes = [_fold_mae(fit, train.where(F.col("fold") != f), train.where(F.col("fold") == f))[0] for f in range(5)]
+        maes = [_fold_mae(fit, train.where(F.col("fold") != f), train.where(F.col("fold") == f)) for f in range(5)]
         model = fit(train)
         test_mae = model.transform(test).agg(F.avg(F.abs(y - F.col("prediction")))).first()[0]
         mean = sum(maes) / 5
@@ -531,18 +531,6 @@ def notebook_volunteer_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "model string, mean_mae double, std_mae double, test_mae double")
 
 
-def _grid_search(spark: SparkSession, data: DataFrame, grid: list[dict], fit_for, key_schema: str, keys) -> tuple[DataFrame, dict]:
-    folded = contiguous_folds(data, "ein", 5).persist()
-    tasks = []
-    for gi, setting in enumerate(grid):
-        for f in range(5):
-            tasks.append(lambda gi=gi, setting=setting, f=f: (
-                gi, f, *_fold_mae(fit_for(setting), folded.where(F.col("fold") != f), folded.where(F.col("fold") == f), True)))
-    res = _run_folds(tasks)
-    folded.unpersist()
-    return _ranked(spark, grid, res, key_schema, keys)
-
-
 def _ranked(spark: SparkSession, grid: list[dict], res: list[tuple], key_schema: str, keys) -> tuple[DataFrame, dict]:
     """Mean errors of each setting with its rank, and the best setting."""
     rows = []
@@ -567,10 +555,10 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = [{"max_depth": d, "loss": loss, "min_split": m} for d in (9, 15, 20) for loss in ("huber", "absolute")
             for m in (100, 120)]
     train = training(spark, data_dir)
-    table, best = _grid_search(spark, train, grid, lambda s: _boosted(rate=0.1, trees=100, **s),
-                               "max_depth int, loss string, min_split int",
-                               lambda s: (s["max_depth"], s["loss"], s["min_split"]))
-    _boosted(rate=0.1, trees=100, **best)(train).save(new_run_path(spark, "models", "tuned_boosted_trees"))
+    res = _boosted_folds(contiguous_folds(train, "ein", 5), [BoostSetting(rate=0.1, trees=100, **g) for g in grid])
+    table, best = _ranked(spark, grid, res, "max_depth int, loss string, min_split int",
+                          lambda s: (s["max_depth"], s["loss"], s["min_split"]))
+    fit_boosted(train, FEATURES, LABEL, rate=0.1, trees=100, **best).save(new_run_path(spark, "models", "tuned_boosted_trees"))
     return table
 
 

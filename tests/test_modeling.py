@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from civitas.models import linear as LM
 from civitas.models.features import SkewScaler, SkewScalerModel
 from civitas.models.knn import knn_predict
-from civitas.models.boosting import BoostedModel, fit_boosted
+from civitas.models.boosting import BoostedModel, BoostSetting, fit_boosted, fit_boosted_many
 from civitas.operators.sampling import contiguous_folds, stratified_folds, stratified_split
 
 
@@ -117,6 +117,21 @@ def test_knn_is_exact(spark):
         assert got[f"q{i:03d}"][0] == pytest.approx(ytr[order].mean())
 
 
+def test_fits_in_tasks_equal_shared_passes(spark):
+    # Small tables are fitted inside tasks, larger ones by passes over all rows; the models must not differ.
+    df, X, y = _planted(spark, n=150)
+    df = df.selectExpr("*", "cast(pmod(hash(a), 3) as int) as fold")
+    names = ["a", "b", "c"]
+    robust = [(LM.RobustSetting("huber", 0.1, 1e-2), None), (LM.svr_setting(1.0, 0.1), 1)]
+    boosted = [(BoostSetting("absolute", 2, 10, trees=3), None), (BoostSetting("huber", 3, 5, trees=3), 2)]
+    for fit_many, fits, shared in ((LM.fit_robust_many, robust, {"task_rows": 0, "max_iter": 8}),
+                                   (fit_boosted_many, boosted, {"local_rows": 0})):
+        tasks = {"max_iter": 8} if "max_iter" in shared else {}
+        one, other = fit_many(df, names, "y", fits, "fold", **tasks), fit_many(df, names, "y", fits, "fold", **shared)
+        for a, b in zip(one, other, strict=True):
+            assert np.allclose(a.predict_array(X), b.predict_array(X), atol=1e-5)
+
+
 def test_boosting_recovers_signal(spark):
     df, X, y = _planted(spark, n=200)
     for loss in ("absolute", "huber"):
