@@ -267,7 +267,7 @@ def fold_errors(df: DataFrame, models: Sequence, label: str, left_out: Sequence[
         return out
 
     sums = partition_sums(df, [*feats, fold], label, stats)
-    return [(s[0] / s[1], s[2] / s[3]) for s in (sums[str(i)] for i in range(len(models)))]
+    return [(float(s[0] / s[1]), float(s[2] / s[3])) for s in (sums[str(i)] for i in range(len(models)))]
 
 
 def fit_robust(df: DataFrame, features: Sequence[str], label: str, loss: str = "huber", epsilon: float = 0.1,
