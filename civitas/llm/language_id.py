@@ -1,8 +1,8 @@
 """Language of a text by character language models with interpolated Kneser-Ney smoothing.
 
 Each language has a model of how likely a letter is after the three before it, within words.  A text gets the
-language whose model needs the fewest bits per letter.  A text is rejected when even its best model does worse than
-guessing letters evenly, and much worse than on that language's own documents.
+language whose model needs the fewest bits per letter.  A text is rejected when even its best model does much worse
+than on that language's own documents.
 """
 
 from __future__ import annotations
@@ -204,8 +204,7 @@ class LanguageModels:
         if self.limits is not None:
             mean, text_variance, letter_variance = self.limits[best].T
             spread = np.sqrt(text_variance + letter_variance / np.maximum(letters, 1))
-            guessing = np.log2([model.letters for model in self.models])[best]
-            accepted = known & (least <= np.maximum(guessing, mean + REJECT_AT * spread))
+            accepted = known & (least <= mean + REJECT_AT * spread)
         return [self.names[b] if k else UNDETERMINED for b, k in zip(best, known, strict=True)], score, accepted
 
 
@@ -264,8 +263,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """All columns of ``docs`` with ``lang_pred``, ``lang_score`` (0 to 1) and ``lang_accepted``.
 
     Only ``text`` is looked at.  Null texts and texts without letters are ``und``, score 0 and are rejected.  A text
-    is also rejected when its best model needs more bits per letter than even guesses would, and many more than for
-    its own documents.
+    is also rejected when its best model needs many more bits per letter than for its own documents.
     """
     shared = in_small_batches(docs).sparkSession.sparkContext.broadcast(models)
     added = {"lang_pred": "string", "lang_score": "double", "lang_accepted": "boolean"}
