@@ -24,8 +24,8 @@ DISCOUNT = 0.75
 MAX_GRAMS = 2_000_000
 #: Standard deviations above its language's mean at which a text is rejected.
 REJECT_AT = 8.0
-#: One training document in so many calibrates the rejection.
-CALIBRATE_ONE_IN = 8
+#: The spread of a language's documents counts as if so many more had the spread usual in all languages.
+USUAL_TEXTS = 10
 UNDETERMINED = "und"
 #: Characters worked on at a time; a longer text is cut and its parts are summed.
 PIECE = 1_000_000
@@ -144,30 +144,39 @@ class CharacterModel:
 
 
 def count_grams(docs: DataFrame) -> DataFrame:
-    """``lang``, ``gram`` and ``n``: how often each run of letters occurs in the texts of each language."""
+    """``lang``, ``gram``, ``n`` and ``n_half``: how often each run of letters occurs in the texts of each language.
+
+    ``n_half`` counts the texts whose ``half`` is true.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch.column("lang").to_pylist()
             names = sorted(set(langs))
             number = np.array([names.index(x) for x in langs])
+            half = np.array(batch.column("half").to_pylist(), bool)
             for rows, piece in _pieces(batch.column("text").to_pylist()):
-                kind = number[np.array(rows)[piece.text_of]] if len(piece.text_of) else np.zeros(0, np.int64)
                 n = len(piece.grams)
-                sums = np.bincount(kind * n + piece.gram_of, minlength=n * len(names)) if n else np.zeros(0, np.int64)
+                if not n:
+                    continue
+                text_of = np.array(rows)[piece.text_of]
+                at = number[text_of] * n + piece.gram_of
+                sums = np.bincount(at, minlength=n * len(names))
+                of_half = np.bincount(at[half[text_of]], minlength=n * len(names))
                 used = np.flatnonzero(sums)
-                text = piece.grams[used % n if n else used].astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+                text = piece.grams[used % n].astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([names[k] for k in (used // max(n, 1)).tolist()], pa.string()),
+                        pa.array([names[k] for k in (used // n).tolist()], pa.string()),
                         pa.array([text[i : i + ORDER] for i in range(0, len(text), ORDER)], pa.string()),
                         pa.array(sums[used], pa.int64()),
+                        pa.array(of_half[used], pa.int64()),
                     ],
-                    ["lang", "gram", "n"],
+                    ["lang", "gram", "n", "n_half"],
                 )
 
-    counts = docs.select("lang", "text").mapInArrow(count, "lang string, gram string, n long")
-    return counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = docs.select("lang", "text", "half").mapInArrow(count, "lang string, gram string, n long, n_half long")
+    return counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("n_half").alias("n_half"))
 
 
 @dataclass
@@ -208,27 +217,41 @@ class LanguageModels:
         return [self.names[b] if k else UNDETERMINED for b, k in zip(best, known, strict=True)], score, accepted
 
 
-def _calibrate(docs: DataFrame, models: LanguageModels) -> np.ndarray:
-    """Bits per letter of each language's own documents: mean, variance between texts and variance of letters."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+def _calibrate(docs: DataFrame, names: list[str], halves: dict[tuple[str, bool], CharacterModel]) -> np.ndarray:
+    """Bits per letter of each language's own documents: mean, variance between texts and variance of letters.
+
+    Every document is measured by the model of the half that it is not in, so that none is judged by itself.  A
+    language that cannot be measured gets the highest mean of the others.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(halves)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits, letters = shared.value.entropies(batch.column("text").to_pylist())
-            own = np.searchsorted(shared.value.names, np.array(batch.column("lang").to_pylist(), object).astype(str))
-            own = bits[np.arange(len(own)), np.minimum(own, len(shared.value.names) - 1)]
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(own), pa.array(letters)], ["lang", "bits", "n"])
-
-    measured = docs.mapInArrow(measure, "lang string, bits double, n double").where("n > 0")
+            groups: dict[tuple[str, bool], list[str]] = {}
+            for lang, half, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "half", "text")), strict=True):
+                groups.setdefault((lang, not half), []).append(text)
+            for key, texts in groups.items():
+                if key in shared.value:
+                    bits, letters = LanguageModels([key[0]], [shared.value[key]]).entropies(texts)
+                    columns = [pa.array([key[0]] * len(texts), pa.string()), pa.array(bits[:, 0]), pa.array(letters)]
+                    yield pa.RecordBatch.from_arrays(columns, ["lang", "bits", "n"])
+
+    measured = docs.select("lang", "half", "text").mapInArrow(measure, "lang string, bits double, n double").where("n > 0")
     n, bits = F.col("n"), F.col("bits")
     sums = measured.groupBy("lang").agg(F.count("*"), F.sum(n), F.sum(n * bits), F.sum(n * bits * bits)).collect()
-    by_name = {row[0]: row[1:] for row in sums}
+    if not sums:  # a single text for each language: what even guesses need is all that is known
+        return np.array([(np.log2(max(halves[k].letters for k in halves if k[0] == name)), 0.0, 0.0) for name in names])
+    by_name = {}
+    for name, texts, letters, first, second in sums:
+        variance = max(0.0, second / letters - (first / letters) ** 2)
+        by_name[name] = np.array([texts, first / letters, variance, variance * letters / texts])
+    texts, means, *variances = np.array(list(by_name.values())).T
+    usual = np.array([np.average(v, weights=texts) for v in variances])
+    unknown = np.array([0, means.max(), 0, 0])
     limits = []
-    for name in models.names:
-        texts, letters, first, second = by_name.get(name, (0, 0, 0, 0))
-        mean = first / letters if letters else np.inf
-        variance = max(0.0, second / letters - mean**2) if letters else 0.0
-        limits.append((mean, variance, variance * letters / texts if texts else 0.0))
+    for name in names:
+        texts, mean, *own = by_name.get(name, unknown)
+        limits.append((mean, *((texts * np.array(own) + USUAL_TEXTS * usual) / (texts + USUAL_TEXTS))))
     return np.array(limits)
 
 
@@ -236,26 +259,30 @@ def fit_languages(docs: DataFrame, max_grams: int = MAX_GRAMS) -> LanguageModels
     """Learn a model of each language from all of ``docs`` (``text``, ``lang``); rows without either are left out.
 
     Counting runs over the whole corpus.  What reaches the driver are at most ``max_grams`` runs over all
-    languages, the most frequent of each; one document in eight calibrates the rejection.
+    languages, the most frequent of each.  All documents calibrate the rejection.
     """
-    known = in_small_batches(docs).where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
+    known = in_small_batches(docs).where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    known = known.select("lang", "text", (F.pmod(F.xxhash64("text"), F.lit(2)) == 0).alias("half"))
     counts = saved(count_grams(known), "letter-runs")
     names = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.col("n").desc(), "gram"))
     kept = counts.withColumn("rank", rank).where(F.col("rank") <= max(1000, max_grams // max(1, len(names))))
     grams: dict[str, list[str]] = {name: [] for name in names}
-    numbers: dict[str, list[int]] = {name: [] for name in names}
-    for lang, gram, n in kept.select("lang", "gram", "n").toLocalIterator():
+    numbers: dict[str, list[tuple[int, int]]] = {name: [] for name in names}
+    for lang, gram, *n in kept.select("lang", "gram", "n", "n_half").toLocalIterator():
         grams[lang].append(gram)
         numbers[lang].append(n)
-    models = []
+    models, halves = [], {}
     for name in names:
         points = np.frombuffer("".join(grams[name]).encode("utf-32-le", "surrogatepass"), "<u4").reshape(-1, ORDER)
-        models.append(CharacterModel(points, np.array(numbers[name], float)))
+        n, n_half = np.array(numbers[name], float).T
+        models.append(CharacterModel(points, n))
+        for half, part in ((True, n_half), (False, n - n_half)):
+            if part.any():
+                halves[name, half] = CharacterModel(points[part > 0], part[part > 0])
     fitted = LanguageModels(names, models)
     if names:
-        sample = known.where(F.pmod(F.xxhash64("text"), F.lit(CALIBRATE_ONE_IN)) == 0)
-        fitted.limits = _calibrate(sample, fitted)
+        fitted.limits = _calibrate(known, names, halves)
     return fitted
 
 
