@@ -75,7 +75,8 @@ def describe_sets(docs: DataFrame) -> DataFrame:
             n, ids = np.array(sets, np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n), pa.array(ids)], ["doc_id", "n", "set_id"])
 
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n long, set_id long")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n long, set_id long")
 
 
 def count_runs(docs: DataFrame) -> DataFrame:
@@ -317,7 +318,7 @@ def compare_groups(docs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def near_text_groups(docs: DataFrame) -> DataFrame:
-    """Groups of similar texts among ``docs`` (``doc_id``, ``text``), one row per input row.
+    """Groups of similar texts among ``docs`` (``doc_id`` of any type with an order, ``text``), one row per input row.
 
     Returns ``doc_id``, ``n_shingles``, the number of distinct runs of five words, and ``component_id``, the smallest
     id that can be reached by links, the row's own included.  A text with fewer words is one run; null texts and texts

@@ -24,15 +24,26 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    others = near_text_groups(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of every group of near copies: of the smallest id, or without id if none has one.
+
+    Rows are told apart by id and text, since ids can be missing or shared.  A row that is repeated stays once.
+    """
+    key = ["_no_id", "_id", "_text"]
+    id_ = F.col("doc_id")
+    keyed = docs.withColumns(dict(zip(key, (id_.isNull(), F.coalesce(id_, F.lit(0)), F.xxhash64("text")), strict=True)))
+    groups = near_text_groups(keyed.select(F.struct(*key).alias("doc_id"), "text")).where("n_shingles > 0")
+    rows = groups.groupBy("doc_id").agg(F.max(F.col("component_id") != id_).alias("other"), F.count("*").alias("n"))
+    marked = saved(rows.where("other or n > 1").select("doc_id.*", "other"), "copies")
+    repeated = keyed.join(marked.where("not other"), key, "left_semi").dropDuplicates(key)
+    return keyed.join(marked, key, "left_anti").unionByName(repeated).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold benchmark questions or answers."""
-    found = find_benchmark_passages(docs, read_corpus(spark, data_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold benchmark questions or answers; the text alone decides, as ids can be missing or shared."""
+    digest = F.md5("text")
+    found = find_benchmark_passages(docs.select(digest.alias("doc_id"), "text"), read_corpus(spark, data_dir, "benchmark"))
+    texts = found.where("contaminated").select(F.col("doc_id").alias("_text")).distinct()
+    return docs.withColumn("_text", digest).join(texts, "_text", "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

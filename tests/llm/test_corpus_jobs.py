@@ -141,6 +141,21 @@ def test_mix_meets_targets_within_one_document(spark):
     assert plan_mix(docs.limit(0)).count() == 0
 
 
+def test_stages_tell_rows_apart_without_ids(spark, tmp_path):
+    rng = random.Random(11)
+    text = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    a, b, c, d, e, question = (text(60) for _ in range(6))
+    rows = [(1, a), (1, a), (1, b), (None, c), (None, c), (None, d), (3, d), (1, e + " " + question), (None, e + " x " + question)]
+    rows += [(None, None), (None, None), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    order = lambda found: sorted(map(tuple, found), key=repr)
+    kept = corpus_pipeline.one_of_near_copies(spark, docs, str(tmp_path))
+    clean = [(1, a), (1, b), (None, c), (3, d), (None, None), (None, None), (7, "")]
+    assert order(kept.collect()) == order([*clean, rows[7]])
+    assert order(corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path)).collect()) == order(rows[:7] + rows[9:])
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     rng = random.Random(9)
     parts = {"aa": ["ba", "lo", "mi", "ta", "ru"], "bb": ["sch", "ung", "er", "ein", "ko"]}
