@@ -7,6 +7,7 @@ alignment within a narrow band around that shift then tells how much of the temp
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,6 +52,7 @@ class TemplateIndex:
                 self.words[t] = words.hashes[words.rows[i] : words.rows[i + 1]].tolist()
                 own = hashes[first[i] : first[i + 1]]
                 entries += [(int(own[k]), t, int(k)) for k in winnow(own)]
+        self.counts = [Counter(words) for words in self.words]
         entries.sort()
         self.hashes = np.array([e[0] for e in entries], np.uint64)
         self.entries = [e[1:] for e in entries]
@@ -85,29 +87,34 @@ def align(template: list[int], words: list[int], shift: int, band: int = BAND) -
     return top[0], -top[1], top[2]
 
 
+def can_match(needed: Counter, least: float, words: list[int]) -> bool:
+    """Whether ``words`` hold at least ``least`` of the words of a template, in any order."""
+    return sum(min(n, needed[word]) for word, n in Counter(words).items() if word in needed) >= least
+
+
 def scan_words(words: list[int], hashes: np.ndarray, index: TemplateIndex, min_coverage: float) -> list[tuple]:
-    """Licenses of one document: name, coverage, first and last word; of overlapping findings the longest match stays."""
+    """Licenses of one document: name, coverage, first and last word.
+
+    Of overlapping findings the one that explains most stays: its matched words less the template's missing ones.
+    """
     found, tried = [], {}
     for i, template, place in index.candidates(hashes):
         shift = i - place
         if shift - tried.get(template, -1 - BAND - len(words)) <= BAND // 2:
             continue  # the same copy of the template as the last hit
         tried[template] = shift
+        size = len(index.words[template])
+        near = words[max(0, shift - BAND) : max(0, shift + size + BAND)]
+        if not can_match(index.counts[template], min_coverage * size, near):
+            continue
         matched, first, last = align(index.words[template], words, shift)
-        if matched >= min_coverage * len(index.words[template]):
-            found.append((-matched, first, last, template, matched / len(index.words[template])))
+        if matched >= min_coverage * size:
+            found.append((size - 2 * matched, first, last, template, matched / size))
     kept: list[tuple] = []
-    end = -1
-    # Findings by place; within a group of overlapping ones, only the best is kept.
-    for item in sorted(found, key=lambda f: (f[1], f[0])):
-        if kept and item[1] <= end:
-            if item[0] < kept[-1][0]:
-                kept[-1] = item
-            end = max(end, item[2])
-        else:
+    for item in sorted(found):
+        if all(item[2] < other[1] or item[1] > other[2] for other in kept):
             kept.append(item)
-            end = item[2]
-    return [(index.names[t], coverage, first, last) for _, first, last, t, coverage in kept]
+    return [(index.names[t], coverage, first, last) for _, first, last, t, coverage in sorted(kept, key=lambda f: f[1])]
 
 
 LICENSES = "licenses array<struct<license:string,coverage:double,start:long,end:long>>"
@@ -118,7 +125,7 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]], min_coverag
 
     ``templates`` are pairs of license and text; a license can have several.  Returns ``doc_id`` and ``licenses``:
     ``license``, ``coverage`` (share of the template's words found in order) and the span in code points, end
-    excluded, ordered by place.  Where findings overlap, the one with the most matched words stays.  Null and
+    excluded, ordered by place.  Where findings overlap, the one with the most matched and fewest missing words stays.  Null and
     empty texts, and templates without words, match nothing.
     """
     struct = pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int64()), ("end", pa.int64())])
