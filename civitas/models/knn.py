@@ -51,7 +51,9 @@ def knn_predict(train: DataFrame, query: DataFrame, features: Sequence[str], lab
     n_train = stats["n"]
     span = max((stats["hi"] or 0.0) - (stats["lo"] or 0.0), 1e-9)
     width = span * min(1.0, max(0.25, max(10.0 * k, 64.0) / max(n_train, 1)))
-    pending = query.select(F.col(key).alias("_qk"), vec.alias("_qv"), _proj(feats, axis).alias("_qp"))
+    # Queries outside the training rows' range search from its end: no row is farther from there than from the query.
+    place = F.greatest(F.least(_proj(feats, axis), F.lit(stats["hi"])), F.lit(stats["lo"]))
+    pending = query.select(F.col(key).alias("_qk"), vec.alias("_qv"), place.alias("_qp"))
     done = None
     while True:  # the width doubles until the band covers all training rows, so every query ends
         qb = pending.withColumn("_b", F.floor(F.col("_qp") / F.lit(width)).cast("long"))

@@ -384,14 +384,18 @@ def approx_knn_predictions(spark: SparkSession, data_dir: str, k: int = 5) -> Da
 
     Candidates come from ``BucketedRandomProjectionLSH.approxSimilarityJoin``
     within a distance threshold; each test row averages its ``k`` closest
-    candidates, so rows with fewer candidates average what they have.
+    candidates.  Rows with fewer candidates are predicted by the exact search.
     """
+    proc, train = _processed_train(spark, data_dir)
+    return approx_knn_predict(train, proc.where(F.col("split") == "test"), k)
+
+
+def approx_knn_predict(train: DataFrame, test: DataFrame, k: int) -> DataFrame:
+    """Label, prediction and number of neighbours of every test row; see ``approx_knn_predictions``."""
     from pyspark.ml.feature import BucketedRandomProjectionLSH
 
     from civitas.models.trees import assemble
 
-    proc, train = _processed_train(spark, data_dir)
-    test = proc.where(F.col("split") == "test")
     tr = assemble(train.select("ein", LABEL, *FEATURES), FEATURES, "v")
     te = assemble(test.select("ein", LABEL, *FEATURES), FEATURES, "v")
     lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=2.0, numHashTables=4, seed=SEED).fit(tr)
@@ -404,7 +408,10 @@ def approx_knn_predictions(spark: SparkSession, data_dir: str, k: int = 5) -> Da
     top = pairs.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k)
     agg = top.groupBy("ein").agg(F.avg(F.col("n_y").cast("double")).alias("prediction"),
                                  F.count(F.lit(1)).alias("neighbors"))
-    return test.select("ein", LABEL).join(agg, "ein", "left")
+    enough = agg.where(F.col("neighbors") >= k).persist()
+    exact = knn_predict(train, test.join(enough, "ein", "left_anti"), FEATURES, LABEL, "ein", k)
+    found = enough.unionByName(exact.select("ein", "prediction", F.size("neighbor_keys").cast("long").alias("neighbors")))
+    return test.select("ein", LABEL).join(found, "ein", "left")
 
 
 def random_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:

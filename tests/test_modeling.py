@@ -11,6 +11,7 @@ from civitas.models.features import SkewScaler, SkewScalerModel
 from civitas.models.knn import knn_predict
 from civitas.models.boosting import BoostedModel, BoostSetting, fit_boosted, fit_boosted_many
 from civitas.operators.sampling import contiguous_folds, stratified_folds, stratified_split
+from civitas.plans import modeling
 
 
 def _strata_frame(spark, n=503):
@@ -117,6 +118,17 @@ def test_knn_is_exact(spark):
         assert got[f"q{i:03d}"][0] == pytest.approx(ytr[order].mean())
 
 
+def test_hashed_neighbours_are_completed_for_far_rows(spark, monkeypatch):
+    monkeypatch.setattr(modeling, "_processed_train", lambda *_: (rows, rows.where("split = 'train'")))
+    names = modeling.FEATURES
+    far = {"q0": 0.0, "q1": 40.0, "q2": -900.0}
+    data = [(f"{i:02d}", "train", float(i), *[i / 10] * len(names)) for i in range(20)]
+    data += [(key, "test", 0.0, *[x] * len(names)) for key, x in far.items()]
+    rows = spark.createDataFrame(data, f"ein string, split string, {modeling.LABEL} double, " + ", ".join(f"`{c}` double" for c in names))
+    got = {r.ein: (r.prediction, r.neighbors) for r in modeling.approx_knn_predictions(spark, "", 5).collect()}
+    assert got == {"q0": (2.0, 5), "q1": (17.0, 5), "q2": (2.0, 5)}
+
+
 def test_fits_in_tasks_equal_shared_passes(spark):
     # Small tables are fitted inside tasks, larger ones by passes over all rows; the models must not differ.
     df, X, y = _planted(spark, n=150)
