@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civitas.session import new_run_path
 
@@ -32,3 +33,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = new_run_path(df.sparkSession, "corpus", name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_by_share(rows: DataFrame, about: DataFrame, key: str, count: str = "n") -> DataFrame:
+    """Inner join of ``rows`` with ``about``, which has each ``key`` once and in ``count`` how many rows carry it.
+
+    Keys of more than a thousandth of all rows, of which there are fewer than a thousand, are broadcast, so their rows
+    stay where they are.  The others are shuffled.  Null keys join nothing.
+    """
+    total = about.agg(F.sum(count)).first()[0] or 0
+    frequent = F.broadcast(about.where(F.col(count) * 1000 > total).drop(count))
+    rare = about.where(F.col(count) * 1000 <= total).drop(count)
+    return rows.join(frequent, key).unionByName(rows.join(frequent.select(key), key, "left_anti").join(rare, key))
