@@ -9,6 +9,7 @@ one pass over the data after its bounds are known.
 
 from __future__ import annotations
 
+import math
 import itertools
 from collections.abc import Sequence
 
@@ -193,6 +194,25 @@ def grouped_quartiles(df: DataFrame, by: str, col: str) -> DataFrame:
     )
 
 
+def grouped_density(df: DataFrame, by: str, col: str, points: int = 100) -> DataFrame:
+    """Gaussian kernel density of a column within each group, at ``points`` even steps from its least to its greatest value.
+
+    The bandwidth is the group's sample deviation times ``n ** -0.2``.  Equal values are counted first, and every point's sum
+    over them is built up from partial sums, so a large group is spread over many tasks.  Groups without two different values
+    have no curve.
+    """
+    values = df.select(by, F.col(col).cast("double").alias("v")).where("v is not null")
+    stats = values.groupBy(by).agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"),
+                                   (F.stddev_samp("v") * F.pow(F.count("*"), F.lit(-0.2))).alias("h")).where("lo < hi")
+    weighted = values.groupBy(by, "v").agg(F.count("*").alias("c")).join(stats, by)
+    steps = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i")
+    x = F.col("lo") + F.col("i") * (F.col("hi") - F.col("lo")) / (points - 1)
+    at_points = weighted.select(by, "v", "c", "n", "h", "lo", "hi", steps).withColumn("x", x)
+    kernel = F.exp(-F.pow((F.col("x") - F.col("v")) / F.col("h"), 2) / 2) * F.col("c")
+    return at_points.groupBy(by, "i", "x").agg(
+        (F.sum(kernel) / F.first(F.col("n") * F.col("h")) / math.sqrt(2 * math.pi)).alias("density"))
+
+
 def box_stats(df: DataFrame, by: str, col: str) -> DataFrame:
     """Quartiles, whiskers within 1.5 IQR and outlier counts per group.
 

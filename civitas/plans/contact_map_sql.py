@@ -59,9 +59,9 @@ normalized AS (
   SELECT n.*, {_ordinals(f"coalesce(nullif(regexp_extract(disp, {_STREET}, 1), ''), disp) || ', ' || (SELECT city_title FROM focus) || ', Nj'")} AS address_code
   FROM n),
 markers AS (
-  SELECT m.ein, m.name_org, m.disp AS address, m.address_code, coalesce(m.phone, 'N/A') AS phone,
+  SELECT m.ein, m.t_name AS name_org, m.disp AS address, m.address_code, coalesce(m.phone, 'N/A') AS phone,
          coalesce(nullif(upper(substr(m.ntee_code_nccs, 1, 1)), ''), 'Z') AS code, a.label, a.color,
-         concat_ws('  ', m.name_org, m.disp, coalesce(m.phone, 'N/A')) AS popup,
+         concat_ws('  ', m.t_name, m.disp, coalesce(m.phone, 'N/A')) AS popup,
          coalesce(g.latitude, (SELECT center_lat FROM focus)) AS latitude,
          coalesce(g.longitude, (SELECT center_lon FROM focus)) AS longitude,
          g.address_key IS NOT NULL AS matched

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from civitas.functions.columns import LETTERS, cap_age, volunteer_band
 from civitas.operators import profiling as PR
+from civitas.operators.stats import quantiles
 from civitas.plans.filings import CODE_FLAGS, FLAG_FEATURES, LABEL, NUMERIC_FEATURES, clean_table
 from civitas.sources import io, tables
 
@@ -148,3 +149,11 @@ def sample_organizations(spark: SparkSession, data_dir: str, n: int = 15, seed:
     """Fifteen organizations drawn without replacement, fixed by the seed."""
     return PR.sample_n(clean_table(spark, data_dir), n, "ein", seed).select("ein", "name_org", LABEL)
 
+
+
+def group_volunteer_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed curve of volunteer counts within each activity group, the top 1% of all organizations removed."""
+    clean = clean_table(spark, data_dir).select(group_from_flags().alias("major_group"), LABEL)
+    (cut,) = quantiles(clean, LABEL, [0.99])
+    kept = clean.where(F.col(LABEL) < F.lit(cut))
+    return PR.grouped_density(kept, "major_group", LABEL)

@@ -151,3 +151,14 @@ WITH {_CLEAN}
 SELECT ein, name_org, volunteer_tot_ct FROM clean
 ORDER BY sha256('42:sample:' || ein), ein LIMIT 15
 """
+
+GROUP_DENSITY_SQL = f"""
+WITH {_CLEAN},
+kept AS (SELECT {_GROUP} AS major_group, CAST(volunteer_tot_ct AS DOUBLE) AS v FROM clean
+         WHERE volunteer_tot_ct < (SELECT quantile_cont(volunteer_tot_ct, 0.99) FROM clean)),
+stats AS (SELECT major_group, count(*) AS n, min(v) AS lo, max(v) AS hi, stddev_samp(v) * pow(count(*), -0.2) AS h
+          FROM kept GROUP BY major_group HAVING min(v) < max(v)),
+points AS (SELECT *, lo + i * (hi - lo) / 99 AS x FROM stats, (SELECT CAST(unnest(range(100)) AS INT) AS i))
+SELECT p.major_group, p.i, p.x, avg(exp(-pow((p.x - k.v) / p.h, 2) / 2)) / (any_value(p.h) * sqrt(2 * pi())) AS density
+FROM points p JOIN kept k USING (major_group) GROUP BY p.major_group, p.i, p.x
+"""

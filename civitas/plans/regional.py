@@ -1,4 +1,4 @@
-"""Regional extract: latest cleaned filing per organization in two city areas.
+"""Regional extracts: latest cleaned filing per organization in two city areas, or in each area of a list.
 
 The areas and their cities come from the ``area_cities`` table, a small
 dimension that is broadcast after a size check.  City and state are matched
@@ -93,13 +93,16 @@ def build_regional_extract(filings: DataFrame, cities: DataFrame, stage: bool =
     return build_regional_extract_from_area_rows(dedup)
 
 
+def chosen_filings(dedup: DataFrame) -> DataFrame:
+    """The filing kept of each organization, with the first distinct code pair of its deduplicated rows."""
+    latest = latest_in_area(dedup.where(F.col("ein").isNotNull() & F.col("tax_yr").isNotNull()))
+    return R.backfill_from_history(prefer_first_area(latest), dedup, pick="first")
+
+
 def build_regional_extract_from_area_rows(dedup: DataFrame) -> DataFrame:
     """The extract from area rows already reduced to one row per state, name and tax year."""
     dedup = dedup.persist()
-    latest = latest_in_area(dedup.where(F.col("ein").isNotNull() & F.col("tax_yr").isNotNull()))
-    chosen = prefer_first_area(latest)
-    code = R.pick_code_pair(dedup, pick="first").select("ein", "ntee_code_nccs")
-    rows = chosen.drop("ntee_code_nccs", "ntee_description_nccs").join(code, "ein", "left").select(
+    rows = chosen_filings(dedup).select(
         "ein", "name_org", "tax_yr", "volunteer_tot_ct",
         (F.upper("state") == "NY").alias("is_ny"),
         "ntee_code_nccs",
@@ -118,3 +121,58 @@ def regional_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     cities = tables.area_cities(spark, data_dir)
     io.write_table(focus_city_rows(f, cities), "focus_city_contacts")
     return io.write_table(build_regional_extract(f, cities, stage=True), "regional_extract")
+
+
+def build_outreach_list(filings: DataFrame, cities: DataFrame) -> DataFrame:
+    """Contact, activity and size of the extract's organizations whose kept filing reports volunteers.
+
+    Contact columns are as filed; missing and NaN amounts count as 0.
+    """
+    rows = R.reporting(chosen_filings(per_state_name_year(area_rows(filings, cities))))
+
+    def amount(c: str):
+        return F.coalesce(F.nanvl(F.col(c), F.lit(0.0)), F.lit(0.0)).alias(c)
+
+    return rows.select(
+        "ein", "name_org", "tax_yr", "phone", "address", "city", "state", "ntee_description_nccs",
+        F.coalesce("employee_tot_ct", F.lit(0)).alias("employee_tot_ct"), "volunteer_tot_ct",
+        amount("rev_tot_prioryr"), amount("rev_tot_curyr"))
+
+
+def area_outreach_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom to call in the two areas: organizations with volunteers, written as table ``area_outreach_list``."""
+    rows = build_outreach_list(tables.filings(spark, data_dir), tables.area_cities(spark, data_dir))
+    return io.write_table(rows, "area_outreach_list")
+
+
+def build_area_extracts(filings: DataFrame, areas: DataFrame) -> DataFrame:
+    """One cleaned row per area and organization, for any list of ``areas`` (``area``, ``state``, ``cities``).
+
+    Areas don't affect each other: a filing counts in every area that lists its city, names and years are deduplicated
+    within the area, and the largest age, which stands for a missing one, is the area's own.  An organization's latest
+    filing and its first code come from one aggregate, so no organization's history is collected anywhere.
+    """
+    cities = areas.select("area", F.upper("state").alias("_state"), F.explode("cities").alias("_city"))
+    cities = io.checked_broadcast(cities.withColumn("_city", F.lower("_city")).distinct())
+    here = (F.lower(F.col("city")) == F.col("_city")) & (F.upper(F.col("state")) == F.col("_state"))
+    columns = ["row_id", "ein", "name_org", "tax_yr", "city", "state", "volunteer_tot_ct", "formation_yr",
+               "ntee_code_nccs", "ntee_description_nccs"]
+    rows = R.one_per_group(filings.select(*columns).join(cities, here), ["area", "name_org", "tax_yr"])
+    coded = F.col("ntee_code_nccs").isNotNull() & F.col("ntee_description_nccs").isNotNull()
+    filing = F.struct("name_org", "tax_yr", F.upper("state").alias("state"), "volunteer_tot_ct",
+                      age_from_year("formation_yr", "tax_yr", 2018).cast("int").alias("formation_dur"))
+    latest = rows.where(F.col("tax_yr").isNotNull() & F.col("ein").isNotNull()).groupBy("area", "ein").agg(
+        F.max_by(filing, F.struct("tax_yr", -F.col("row_id"))).alias("filing"),
+        F.min_by("ntee_code_nccs", F.when(coded, F.col("row_id"))).alias("ntee_code_nccs"))
+    latest = latest.select("area", "ein", "filing.*", "ntee_code_nccs", major_group("ntee_code_nccs").alias("major_group"))
+    oldest = latest.groupBy("area").agg(F.max("formation_dur").alias("_oldest"))
+    age = F.when(F.col("formation_dur") == F.col("_oldest"), 24).otherwise(F.col("formation_dur"))
+    return latest.join(oldest, "area").select(
+        "area", "ein", "name_org", "tax_yr", "state", "volunteer_tot_ct", "ntee_code_nccs", "major_group",
+        age.alias("formation_dur"))
+
+
+def regional_extract_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extracts of all listed areas, written as table ``regional_extract_by_area`` with a partition for each area."""
+    rows = build_area_extracts(tables.filings(spark, data_dir), tables.area_lists(spark, data_dir))
+    return io.write_table(rows, "regional_extract_by_area", partition_by=["area"])

@@ -14,15 +14,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from civitas.session import new_run_path, work_dir
 
 
-def _register(spark: SparkSession, name: str, path: str) -> None:
+def _register(spark: SparkSession, name: str, path: str, schema: StructType | None = None) -> None:
     """Point the catalog table ``name`` at ``path`` (an external table; dropping it keeps the files)."""
     spark.catalog.dropTempView(name)
     spark.sql(f"DROP TABLE IF EXISTS spark_catalog.default.`{name}`")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
 
 def _check_not_reading(df: DataFrame, path: str) -> None:
@@ -43,11 +44,16 @@ def write_table(df: DataFrame, name: str, path: str | None = None, partition_by:
     target = path or new_run_path(spark, "tables", name)
     if path is not None:
         _check_not_reading(df, path)
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Even files within each partition, however much larger than the others it is.
+        writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
+    else:
+        writer = df.write.mode("overwrite")
     writer.parquet(target)
-    _register(spark, name, target)
+    _register(spark, name, target, df.schema if partition_by else None)
+    if partition_by:
+        # Partition values come from folder names, so their types must be given.
+        return spark.read.schema(df.schema).parquet(target).select(*df.columns)
     return spark.read.parquet(target)
 
 

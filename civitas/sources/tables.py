@@ -110,6 +110,10 @@ AREA_CITIES_SCHEMA = T.StructType(
     ]
 )
 
+AREA_LISTS_SCHEMA = T.StructType(
+    [T.StructField("area", _S), T.StructField("state", _S), T.StructField("cities", T.ArrayType(_S))]
+)
+
 SCHEMAS = {
     "filings": FILINGS_SCHEMA,
     "code_history": CODE_HISTORY_SCHEMA,
@@ -117,6 +121,7 @@ SCHEMAS = {
     "gazetteer": GAZETTEER_SCHEMA,
     "activity_groups": ACTIVITY_GROUPS_SCHEMA,
     "area_cities": AREA_CITIES_SCHEMA,
+    "area_lists": AREA_LISTS_SCHEMA,
 }
 
 FILINGS_COLUMNS = [f.name for f in FILINGS_SCHEMA.fields]
@@ -178,3 +183,7 @@ def activity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "area_cities")
+
+
+def area_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scan_table(spark, data_dir, "area_lists")

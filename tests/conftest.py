@@ -10,7 +10,7 @@ import pytest
 
 from civitas.session import local_session
 
-TABLES = ["filings", "code_history", "contacts", "gazetteer", "activity_groups", "area_cities"]
+TABLES = ["filings", "code_history", "contacts", "gazetteer", "activity_groups", "area_cities", "area_lists"]
 
 
 def data_root() -> str:

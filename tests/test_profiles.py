@@ -31,6 +31,7 @@ CASES = [
     (P.label_activity_groups, S.LABEL_GROUPS_SQL),
     (P.volunteer_strata, S.VOLUNTEER_STRATA_SQL),
     (P.sample_organizations, S.SAMPLE_ORGANIZATIONS_SQL),
+    (P.group_volunteer_density, S.GROUP_DENSITY_SQL),
 ]
 
 

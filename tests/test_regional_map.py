@@ -17,6 +17,8 @@ CASES = [
     (R.area_union_prefer_first, RS.AREA_UNION_PREFER_FIRST_SQL),
     (R.focus_city_contacts, RS.FOCUS_CITY_CONTACTS_SQL),
     (R.regional_extract, RS.REGIONAL_EXTRACT_SQL),
+    (R.regional_extract_by_area, RS.REGIONAL_EXTRACT_BY_AREA_SQL),
+    (R.area_outreach_list, RS.AREA_OUTREACH_LIST_SQL),
     (M.normalize_contact_addresses, MS.NORMALIZE_ADDRESSES_SQL),
     (M.geocode_addresses, MS.GEOCODE_ADDRESSES_SQL),
     (M.contact_code_lookup, MS.CONTACT_CODE_LOOKUP_SQL),
@@ -43,6 +45,53 @@ def test_markers_have_matched_and_fallback_rows(spark, sf01):
     assert all(r["address_code"].endswith(", Nj") for r in rows)
 
 
+def test_markers_as_written_out(spark):
+    contacts = spark.createDataFrame(
+        [(1, "01", "OLD NAME", 2015, "1 FIRST STREET", None, None),
+         (2, "01", "ST. MARY'S HOME", 2014, " 12 FIFTH STREET APT 4", "2015550100", "b20"),
+         (3, "02", "Friends OF 3RD", 2016, "PO BOX 7", None, None)],
+        "row_id long, ein string, name_org string, tax_yr int, address string, phone string, ntee_code_nccs string")
+    history = spark.createDataFrame([(1, "02", "C30")], "row_id long, ein string, ntee_code_nccs string")
+    gazetteer = spark.createDataFrame([("12 5th street, hoboken, nj", 40.5, -74.5)],
+                                      "address_key string, latitude double, longitude double")
+    groups = spark.createDataFrame([("B", "Education", "red"), ("C", "Nature", "green")], "code string, label string, color string")
+    cities = spark.createDataFrame([("hoboken", True, 40.0, -74.0)], "city string, focus boolean, center_lat double, center_lon double")
+    got = sorted(map(tuple, M.build_markers(contacts, history, gazetteer, groups, cities).collect()))
+    assert got == [
+        ("01", "St. Mary'S Home", "12 Fifth Street Apt 4", "12 5th Street, Hoboken, Nj", "2015550100", "B", "Education", "red",
+         "St. Mary'S Home  12 Fifth Street Apt 4  2015550100", 40.5, -74.5, True),
+        ("02", "Friends Of 3Rd", "Friends Of 3Rd", "Friends Of 3Rd, Hoboken, Nj", "N/A", "C", "Nature", "green",
+         "Friends Of 3Rd  Friends Of 3Rd  N/A", 40.0, -74.0, False)]
+
+
+def test_areas_stand_alone_and_are_read_alone(spark, sf001):
+    from civitas.sources import tables
+
+    filings, areas = tables.filings(spark, sf001), tables.area_lists(spark, sf001)
+    every = R.regional_extract_by_area(spark, sf001)
+    names = [r.area for r in every.select("area").distinct().collect()]
+    assert len(names) > 2
+    for name in names[:2]:
+        alone = R.build_area_extracts(filings, areas.where(areas.area == name))
+        assert alone.exceptAll(every.where(every.area == name)).isEmpty() and alone.count() == every.where(every.area == name).count()
+    one = spark.table("regional_extract_by_area").where(f"area = '{names[0]}'")
+    assert len(one.inputFiles()) < len(every.inputFiles()) or "PartitionFilters: [isnotnull(area" in one._jdf.queryExecution().toString()
+
+
+def test_area_names_that_look_like_numbers_stay_text(spark, sf001):
+    from civitas.sources import io
+
+    rows = spark.createDataFrame([("007", 1), ("010", 2)], "area string, v int")
+    assert sorted(io.write_table(rows, "numbered_areas", partition_by=["area"]).collect()) == [("007", 1), ("010", 2)]
+
+
+def test_title_case_of_letters_that_are_two_in_upper_case(spark):
+    from civitas.functions.text import title_case
+
+    df = spark.createDataFrame([("stra\u00dfe \u00dfx",)], "a string").select(title_case("a").alias("a"))
+    assert df.first().a == "Stra\u00dfe Ssx" == df.select(title_case("a")).first()[0]
+
+
 def test_title_case_is_idempotent(spark, sf001):
     from pyspark.sql import functions as F
 

@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from civitas.plans import contact_map as M
 from civitas.plans import filings as P
 from civitas.plans import regional as RG
 from civitas.sources import tables
 from civitas.streaming import jobs as S
+from civitas.streaming.buckets import BucketedTable
 
 
 def _deliver(src_dir: str, out_dir: str, parts: range, n_parts: int = 4) -> None:
@@ -37,10 +39,37 @@ def test_incremental_latest_survives_restart(spark, tmp_path, sf001, delivered):
     root = str(tmp_path / "latest")
     S.latest_stream(spark, delivered, root)
     _deliver(sf001, delivered, range(2, 4))
-    state = S.latest_stream(spark, delivered, root)
-    assert len(S.committed_batches(spark, state)) == 4
-    got = S.read_latest_version(spark, state, tables.FILINGS_SCHEMA)
-    assert _same(got, P.latest_filing_per_org(spark, sf001))
+    latest = S.latest_stream(spark, delivered, root)
+    assert len(latest.batches()) == 4
+    assert _same(latest.read(), P.latest_filing_per_org(spark, sf001))
+
+
+def test_streamed_map_equals_whole_map(spark, tmp_path, sf001):
+    contacts = pq.read_table(os.path.join(sf001, "contacts.parquet")).sort_by([("row_id", "descending")])
+    lookups = [t(spark, sf001) for t in (tables.code_history, tables.gazetteer, tables.activity_groups, tables.area_cities)]
+    src, root, size = tmp_path / "contacts", str(tmp_path / "map"), -(-contacts.num_rows // 3)
+    src.mkdir()
+    # Latest contacts first, so later batches are late rows; one batch comes twice; the job stops after each.
+    for i, part in enumerate((0, 1, 0, 2)):
+        pq.write_table(contacts.slice(part * size, size), src / f"part-{i}.parquet")
+        markers = S.contact_map_stream(spark, str(src), lookups, root)
+        assert len(markers.batches()) == i + 1
+    expected = M.markers(spark, sf001)
+    assert _same(markers.read().select(*expected.columns), expected)
+    assert _same(S.streaming_contact_map(spark, sf001), expected)
+
+
+def test_batch_rewrites_only_its_buckets(spark, tmp_path):
+    schema = "k int, version int, v string"
+    table = BucketedTable(spark, str(tmp_path / "t"), spark.createDataFrame([], schema).schema, "k", [F.col("version").desc()], 16)
+    table.merge(0, spark.createDataFrame([(k, 1, "a") for k in range(200)], schema))
+    first = set(table.read().inputFiles())
+    changes = spark.createDataFrame([(7, 2, "b"), (8, 0, "late"), (500, 1, "new")], schema)
+    for _ in range(2):  # the second time as after a failure
+        table.merge(1, changes)
+        assert 13 <= len(first & set(table.read().inputFiles())) < 16
+        rows = {r.k: r.v for r in table.read().collect()}
+        assert len(rows) == 201 and (rows[7], rows[8], rows[500]) == ("b", "a", "new")
 
 
 def test_ingest_exactly_once_with_quarantine(spark, tmp_path, sf001, delivered):
