@@ -109,10 +109,15 @@ class BoostedModel:
     trees: list[Tree] = field(default_factory=list)
     params: dict = field(default_factory=dict)
 
+    def tree_parts(self, X: np.ndarray, trees: Sequence[int] | None = None) -> list[np.ndarray]:
+        """What each tree, or each of those numbered, adds to the base."""
+        some = self.trees if trees is None else [self.trees[i] for i in trees]
+        return [self.rate * np.array(t.value)[t.leaves(X)] for t in some]
+
     def predict_array(self, X: np.ndarray) -> np.ndarray:
         out = np.full(len(X), self.base, dtype=float)
-        for t in self.trees:
-            out += self.rate * np.array(t.value)[t.leaves(X)]
+        for part in self.tree_parts(X):
+            out += part
         return out
 
     def transform(self, df: DataFrame, name: str = "prediction") -> DataFrame:

@@ -10,18 +10,36 @@ from __future__ import annotations
 import threading
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.functions.columns import volunteer_band
+from civitas.functions.columns import nonzero, volunteer_band
 from civitas.models import linear as LM
 from civitas.models.features import SkewScaler, SkewScalerModel
 from civitas.models.knn import knn_predict
 from civitas.models.boosting import BoostedModel, BoostSetting, fit_boosted, fit_boosted_many
 from civitas.models.trees import fit_random_forest, sized
-from civitas.operators.sampling import contiguous_folds, sample_exact, stratified_folds, stratified_split
+from civitas.operators import relational as R
+from civitas.operators.sampling import (
+    contiguous_folds,
+    ranked,
+    sample_exact,
+    seeded_hash,
+    stratified_folds,
+    stratified_split,
+)
 from civitas.operators.stats import quantiles, trim_sequence
-from civitas.plans.filings import FEATURES, FLAG_FEATURES, LABEL, NUMERIC_FEATURES, build_clean_filings
+from civitas.plans.filings import (
+    CODE_COLS,
+    FEATURES,
+    FLAG_FEATURES,
+    LABEL,
+    NUMERIC_FEATURES,
+    build_clean_filings,
+    clean_features,
+)
 from civitas.session import new_run_path
 from civitas.sources import io, tables
 
@@ -249,6 +267,29 @@ def focus_city_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return pred.select("ein", "name_org", LABEL, F.bround("prediction", 0).alias("predicted"))
 
 
+def estimation_rows(filings: DataFrame) -> DataFrame:
+    """One row of model features per organization: from its latest filing that reports volunteers, or else its latest.
+
+    ``reported`` is that filing's count, null if it reports none.  The activity code comes from filings of the same
+    kind, reporting or not.  Both kinds go through the same ranking and joins, so filings are shuffled once.
+    """
+    kind = F.concat("ein", F.when(nonzero(LABEL), "+").otherwise("-"))
+    rows = filings.withColumn("_kind", kind)
+    latest = R.first_per_group(rows, "ein", [nonzero(LABEL).desc(), F.col("tax_yr").desc(), F.col("row_id").asc()])
+    codes = R.pick_code_pair(rows, key="_kind", pick="last")
+    coded = latest.drop(*CODE_COLS).join(codes, "_kind", "left")
+    return clean_features(coded).withColumn("reported", F.when(nonzero(LABEL), F.col(LABEL)))
+
+
+def volunteer_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volunteers of every organization, reported or else estimated by the final model; written as a table."""
+    rows = estimation_rows(tables.filings(spark, data_dir)).join(prepared(spark, data_dir).select("ein", "split"), "ein", "left")
+    scored = final_model(spark, data_dir).transform(rows).withColumn("predicted", F.bround("prediction", 0))
+    out = scored.select("ein", "name_org", "tax_yr", F.coalesce("split", F.lit("other")).alias("split"), "reported", "predicted",
+                        F.coalesce(F.col("reported").cast("double"), "predicted").alias("estimate"))
+    return io.write_table(out, "volunteer_estimates")
+
+
 def sample_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounded predictions for fifteen seeded random trimmed organizations."""
     rows = sample_exact(prepared(spark, data_dir), 15, "ein", SEED)
@@ -256,42 +297,83 @@ def sample_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return pred.select("ein", "name_org", LABEL, F.bround("prediction", 0).alias("predicted"))
 
 
-def _feature_value_map():
-    return F.create_map(*[x for c in FEATURES for x in (F.lit(c), F.col(c).cast("double"))])
-
+def permuted_errors(model: BoostedModel, rows: DataFrame, key: str, label: str, repeats: int = 10, seed: int = SEED) -> DataFrame:
+    """Errors of a model when one feature's values are permuted among ``rows``, for each feature and repeat.
 
-def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10) -> DataFrame:
-    """Drop in test R^2 when one feature's values are permuted among test rows, per feature and repeat.
-
-    All 410 permuted copies of the test rows are built at once: each copy ranks
-    the rows by a seeded hash, and the row at position i receives the feature
-    value of the row ranked i (a join on position), so one model transform and
-    one grouped aggregate score every copy.
+    Returns ``feature``, ``repeat``, ``squared`` (sum of squared errors) and ``absolute`` (sum of absolute errors of rounded
+    predictions); the row without feature has the errors with nothing permuted.  In a repeat all features are permuted
+    alike: each row meets one other row, which lends it one value after the other, so there is a copy of the rows for
+    each repeat, not for each feature.  Only trees that split on a feature are asked again, and features that no tree
+    splits on are left out.
     """
-    from civitas.operators.sampling import ranked, seeded_hash
-
-    model = final_model(spark, data_dir)
-    test = prepared(spark, data_dir).where(F.col("split") == "test").select("ein", LABEL, *FEATURES)
-    test = ranked(test, [], ["ein"], F.substring("ein", 1, 3), "_pos")
-    combos = F.array(*[F.struct(F.lit(c).alias("feature"), F.lit(r).alias("repeat")) for c in FEATURES for r in range(repeats)])
-    copies = test.select("*", F.explode(combos).alias("_c")).select("*", "_c.feature", "_c.repeat").drop("_c")
-    h = seeded_hash(F.concat_ws(":", F.col("feature"), F.col("repeat").cast("string"), F.col("ein")), SEED, "permute")
-    copies = ranked(copies.withColumn("_h", h), ["feature", "repeat"], ["_h", "ein"], F.substring("_h", 1, 3), "_perm")
-    donors = copies.select("feature", "repeat", F.col("_perm").alias("_pos"), _feature_value_map()[F.col("feature")].alias("_donor"))
-    permuted = copies.join(donors, ["feature", "repeat", "_pos"]).withColumns(
-        {c: F.when(F.col("feature") == c, F.col("_donor")).otherwise(F.col(c).cast("double")) for c in FEATURES})
-    scored = model.transform(permuted)
-    base = model.transform(test)
-
-    def r2(df, keys):
+    used = [i for i, c in enumerate(model.features) if any(i in t.feature for t in model.trees)]
+    own, lent = [f"x{i}" for i in range(len(model.features))], [f"z{i}" for i in used]
+    values = [F.col(c).cast("double").alias(x) for c, x in zip(model.features, own)]
+    numbered = ranked(rows.select(F.col(key).alias("_key"), F.col(label).cast("double").alias("y"), *values), [], ["_key"],
+                      F.substring("_key", 1, 3), "_at").persist()
+    lenders = numbered.select("_key", *[F.col(f"x{i}").alias(f"z{i}") for i in used],
+                              F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("repeat"))
+    lenders = lenders.withColumn("_h", seeded_hash(F.concat_ws(":", "repeat", "_key"), seed, "permute"))
+    lenders = ranked(lenders, ["repeat"], ["_h", "_key"], F.substring("_h", 1, 3), "_at").drop("_key", "_h")
+    met = numbered.join(lenders, "_at").select("repeat", "y", *own, *lent)
+
+    def errors(batches):
+        sums: dict[tuple[int, int], np.ndarray] = {}
+        for pdf in batches:
+            X, y, repeat = pdf[own].to_numpy(dtype=float), pdf["y"].to_numpy(), pdf["repeat"].to_numpy()
+            parts = np.column_stack([np.zeros(len(X)), *model.tree_parts(X)])
+            for i in [-1, *used]:
+                changed = parts
+                if i >= 0:
+                    Z = X.copy()
+                    Z[:, i] = pdf[f"z{i}"]
+                    asks = [t for t, tree in enumerate(model.trees) if i in tree.feature]
+                    changed = parts.copy()
+                    changed[:, [t + 1 for t in asks]] = np.column_stack(model.tree_parts(Z, asks))
+                # Added up tree by tree, as predictions are, so that rounding agrees to the last bit.
+                predicted = np.full(len(X), model.base)
+                for part in changed.T[1:]:
+                    predicted += part
+                both = np.stack([(y - predicted) ** 2, np.abs(y - np.round(predicted))])
+                for r in range(repeats):
+                    sums[i, r] = sums.get((i, r), 0) + both[:, repeat == r].sum(axis=1)
+        yield pd.DataFrame([(i, r, *v) for (i, r), v in sums.items()], columns=["i", "repeat", "squared", "absolute"])
+
+    parted = met.mapInPandas(errors, "i int, repeat int, squared double, absolute double")
+    names = F.array(*[F.lit(c) for c in model.features])
+    feature = F.when(F.col("i") >= 0, F.get(names, F.col("i"))).alias("feature")
+    return parted.groupBy(feature, "repeat").agg(F.sum("squared").alias("squared"), F.sum("absolute").alias("absolute"))
+
+
+def _importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the final model for every feature and repeat, with ``base_squared`` and ``base_absolute`` beside them."""
+
+    def build():
+        test = prepared(spark, data_dir).where(F.col("split") == "test")
         y = F.col(LABEL).cast("double")
-        return df.groupBy(*keys).agg(
-            (F.lit(1.0) - F.sum(F.pow(y - F.col("prediction"), 2)) / (F.sum(y * y) - F.pow(F.sum(y), 2) / F.count(F.lit(1)))
-             ).alias("r2"))
+        about = test.agg(F.count("*").alias("n"), (F.var_pop(y) * F.count("*")).alias("spread")).first().asDict()
+        errors = permuted_errors(final_model(spark, data_dir), test, "ein", LABEL).persist()
+        base = errors.where("feature is null").select(
+            "repeat", F.col("squared").alias("base_squared"), F.col("absolute").alias("base_absolute"))
+        every = base.withColumn("feature", F.explode(F.array(*[F.lit(c) for c in FEATURES])))
+        # Features that the model never splits on have no errors of their own.
+        joined = every.join(errors.where("feature is not null"), ["feature", "repeat"], "left").withColumns({c: F.lit(v) for c, v in about.items()})
+        return joined.withColumns({c: F.coalesce(c, f"base_{c}") for c in ("squared", "absolute")}).persist()
+
+    return _memo(spark, data_dir, "importances", build)
+
+
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop in test R squared when one feature's values are permuted among test rows, per feature and repeat."""
+    drop = (F.col("squared") - F.col("base_squared")) / F.col("spread")
+    return _importances(spark, data_dir).select("feature", "repeat", F.round(drop, 10).alias("importance"))
+
 
-    baseline = r2(base, []).first()["r2"]
-    return r2(scored, ["feature", "repeat"]).select(
-        "feature", F.col("repeat").cast("int").alias("repeat"), F.round(F.lit(baseline) - F.col("r2"), 10).alias("importance"))
+def permutation_importance_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rise in mean absolute error, in volunteers, when one feature's values are permuted among test rows."""
+    before, after = F.col("base_absolute") / F.col("n"), F.col("absolute") / F.col("n")
+    return _importances(spark, data_dir).select(
+        "feature", "repeat", before.alias("baseline_mae"), after.alias("permuted_mae"), (after - before).alias("importance"))
 
 
 def importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
