@@ -1,84 +1,169 @@
-"""Exact k-nearest-neighbour regression without comparing all pairs.
-
-Rows are projected on the training data's first principal axis.  Because a
-projection never lengthens a distance, a training row whose projection lies
-more than ``d`` away from a query's cannot be closer than ``d``.  Each round
-buckets projections by a width ``w``, joins every query with the training rows
-of its own and the two neighbouring buckets (an equi-join on the bucket, so
-only nearby pairs are formed), and keeps the ``k`` closest.  A query is final
-when its k-th distance is below the margin ``w`` that the searched band
-guarantees; the rest go to the next round with a doubled width.  The result
-is exact, ties at the k-th place going to the lowest key.
+"""Exact k-nearest-neighbour regression that compares each query with few of the training rows.
+
+Training rows are dealt to the nearest of some pivots, drawn from them.  A query first searches the cell of its own nearest
+pivot.  The distance to the k-th row found there bounds all others: a cell whose rows must all lie farther away, by the
+triangle inequality or because they lie beyond the plane halfway between two pivots, is skipped as a whole.  Only the
+remaining cells are searched too.  The result is exact, ties at the k-th place going to the lowest key.
+
+Cells and their queries are cut into blocks of bounded size, so a dense region is shared by many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civitas.models.linear import partition_sums
-
-
-def _principal_axis(train: DataFrame, features: Sequence[str], label: str) -> np.ndarray:
-    p = len(features) + 1
-    s = partition_sums(train, features, label, lambda X, y: {"xtx": X.T @ X})
-    G = s["xtx"].reshape(p, p)
-    n = G[0, 0]
-    mean = G[0, 1:] / n
-    cov = G[1:, 1:] / n - np.outer(mean, mean)
-    vals, vecs = np.linalg.eigh(cov)
-    axis = vecs[:, -1]
-    return axis if np.abs(axis).sum() > 0 else np.ones(len(features)) / np.sqrt(len(features))
-
-
-def _proj(features: Sequence[str], axis: np.ndarray):
-    expr = F.lit(0.0)
-    for c, a in zip(features, axis):
-        expr = expr + F.col(c).cast("double") * F.lit(float(a))
-    return expr
-
-
-def knn_predict(train: DataFrame, query: DataFrame, features: Sequence[str], label: str, key: str, k: int = 5) -> DataFrame:
-    """Mean label of each query row's ``k`` nearest training rows (Euclidean), with the neighbours' keys."""
-    feats = list(features)
-    axis = _principal_axis(train, feats, label)
-    vec = F.array(*[F.col(c).cast("double") for c in feats])
-    tr = train.select(F.col(key).alias("_tk"), F.col(label).alias("_ty"), vec.alias("_tv"), _proj(feats, axis).alias("_tp")).persist()
-    stats = tr.agg(F.count(F.lit(1)).alias("n"), F.min("_tp").alias("lo"), F.max("_tp").alias("hi")).first()
-    n_train = stats["n"]
-    span = max((stats["hi"] or 0.0) - (stats["lo"] or 0.0), 1e-9)
-    width = span * min(1.0, max(0.25, max(10.0 * k, 64.0) / max(n_train, 1)))
-    # Queries outside the training rows' range search from its end: no row is farther from there than from the query.
-    place = F.greatest(F.least(_proj(feats, axis), F.lit(stats["hi"])), F.lit(stats["lo"]))
-    pending = query.select(F.col(key).alias("_qk"), vec.alias("_qv"), place.alias("_qp"))
-    done = None
-    while True:  # the width doubles until the band covers all training rows, so every query ends
-        qb = pending.withColumn("_b", F.floor(F.col("_qp") / F.lit(width)).cast("long"))
-        q3 = qb.withColumn("_jb", F.explode(F.array(F.col("_b") - 1, F.col("_b"), F.col("_b") + 1)))
-        tb = tr.withColumn("_jb", F.floor(F.col("_tp") / F.lit(width)).cast("long"))
-        pairs = q3.join(tb, "_jb")
-        dist = F.sqrt(F.aggregate(F.zip_with("_qv", "_tv", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x))
-        w = Window.partitionBy("_qk").orderBy("_d", "_tk")
-        top = pairs.withColumn("_d", dist).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
-        margin = F.least(F.col("_qp") - (F.col("_b") - 1) * F.lit(width), (F.col("_b") + 2) * F.lit(width) - F.col("_qp"))
-        summary = top.groupBy("_qk", "_b", "_qp").agg(
-            F.count(F.lit(1)).alias("_c"), F.max("_d").alias("_dk"),
-            F.avg(F.col("_ty").cast("double")).alias("prediction"),
-            F.transform(F.array_sort(F.collect_list(F.struct("_d", "_tk"))), lambda s: s["_tk"]).alias("neighbor_keys"),
-        )
-        # The band [(b-1)w, (b+2)w) holding every training projection means all rows were compared.
-        covers = ((F.col("_b") - 1) * F.lit(width) <= F.lit(stats["lo"])) & ((F.col("_b") + 2) * F.lit(width) > F.lit(stats["hi"]))
-        summary = summary.withColumn("_ok", covers | ((F.col("_c") >= F.lit(min(k, n_train))) & (F.col("_dk") < margin)))
-        summary = summary.persist()
-        good = summary.where("_ok").select(F.col("_qk").alias(key), "prediction", "neighbor_keys")
-        done = good if done is None else done.unionByName(good)
-        # Queries whose band held no training row at all never reach the summary; keep them pending too.
-        pending = pending.join(summary.where("_ok").select("_qk"), "_qk", "left_anti").persist()
-        if pending.count() == 0:
-            break
-        width *= 2
-    tr.unpersist()
-    return done
+from civitas.operators.sampling import seeded_hash
+from civitas.session import new_run_path
+
+#: Most pivots; a few numbers of each are known to all tasks.
+PIVOTS = 1000
+#: Most training rows and most queries compared in one task at a time.
+BLOCK_ROWS = 20_000
+#: Relative slack of the bounds, well above rounding errors.
+SLACK = 1e-9
+
+
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Distances of all rows of ``a`` to all rows of ``b``, summed feature by feature, so equal differences stay equal."""
+    out = np.zeros((len(a), len(b)))
+    for x, y in zip(a.T, b.T):
+        out += (x[:, None] - y) ** 2
+    return np.sqrt(out)
+
+
+def _matrix(column: pd.Series, width: int) -> np.ndarray:
+    return np.stack(column.to_numpy()).astype(float) if len(column) else np.zeros((0, width))
+
+
+def choose_pivots(train: DataFrame, rows: int) -> np.ndarray:
+    """About the square root of ``rows`` distinct training vectors, the same ones on every run."""
+    wanted = min(PIVOTS, math.ceil(math.sqrt(rows)))
+    drawn = train.select("_k", "_v").orderBy(seeded_hash("_k", 0, "pivot"), "_k").limit(wanted).collect()
+    return np.unique(np.array([r["_v"] for r in drawn], dtype=float), axis=0)
+
+
+def deal_to_cells(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """``rows`` with the number of their nearest pivot, ``_cell``, and its distance, ``_far``."""
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            distance = _distances(_matrix(pdf["_v"], pivots.shape[1]), pivots)
+            yield pdf.assign(_cell=distance.argmin(axis=1).astype(np.int32), _far=distance.min(axis=1))
+
+    return rows.mapInPandas(deal, f"{_ddl(rows)}, _cell int, _far double")
+
+
+def _ddl(rows: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+
+
+def cells_to_search(queries: DataFrame, pivots: np.ndarray, radii: np.ndarray, most: int | None = None) -> DataFrame:
+    """Each query once for every cell but its own that may hold a row within ``_bound``, in ``_cell``.
+
+    ``radii`` has the distance of each pivot to the farthest row of its cell, negative for an empty cell.  With ``most``, only
+    cells of that many nearest pivots are named, unless the query has no bound yet.
+    """
+    between = _distances(pivots, pivots)
+
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            distance = _distances(_matrix(pdf["_v"], pivots.shape[1]), pivots)
+            own, row = pdf["_cell"].to_numpy(), np.arange(len(pdf))
+            apart = between[own]
+            apart[row, own] = 1.0
+            beyond = (distance**2 - distance[row, own, None] ** 2) / (2 * apart)
+            bound = (pdf["_bound"].to_numpy() * (1 + SLACK) + SLACK)[:, None]
+            maybe = (distance - radii * (1 + SLACK) <= bound) & (beyond * (1 - SLACK) <= bound) & (radii >= 0)
+            maybe[row, own] = False
+            if most is not None and most < len(pivots):
+                limit = np.partition(distance, most - 1, axis=1)[:, most - 1 : most]
+                maybe &= (distance <= limit) | np.isinf(bound)
+            at, cell = np.nonzero(maybe)
+            yield pdf.iloc[at].assign(_cell=cell.astype(np.int32))
+
+    return queries.mapInPandas(spread, _ddl(queries))
+
+
+def _in_blocks(rows: DataFrame, key: Column, own: str, other: str, sizes: DataFrame) -> DataFrame:
+    """``rows`` in blocks of their cell, each once for every block of the other side."""
+    return rows.join(F.broadcast(sizes), "_cell").withColumns({
+        own: F.pmod(F.xxhash64(key), F.col(f"_n{own}")).cast("int"),
+        other: F.explode(F.sequence(F.lit(0), F.col(f"_n{other}").cast("int") - 1)),
+    }).drop("_n_i", "_n_j")
+
+
+def _nearest_in_cells(queries: DataFrame, train: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest rows in each block of the queries' cells: ``_q``, ``_d``, ``_k`` and ``_y``."""
+    rows = train.groupBy("_cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("_n_i"))
+    asked = queries.groupBy("_cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("_n_j"))
+    sizes = rows.join(asked, "_cell")  # a row for each pivot at most
+    left = _in_blocks(queries.select("_cell", "_q", "_v"), F.col("_q"), "_j", "_i", sizes)
+    right = _in_blocks(train.select("_cell", "_k", "_y", "_v"), F.col("_k"), "_i", "_j", sizes)
+    key = queries.schema["_q"].dataType.simpleString(), train.schema["_k"].dataType.simpleString()
+
+    def compare(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        queries, places, distances = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0)]
+        rows = rows.sort_values("_k", ignore_index=True)
+        if len(asked) and len(rows):
+            vectors, wanted = _matrix(rows["_v"], 0), min(k, len(rows))
+            step = max(1, 4_000_000 // len(rows))
+            for low in range(0, len(asked), step):
+                distance = _distances(_matrix(asked["_v"].iloc[low : low + step], 0), vectors)
+                limit = np.partition(distance, wanted - 1, axis=1)[:, wanted - 1]
+                for i, (d, most) in enumerate(zip(distance, limit)):
+                    near = np.flatnonzero(d <= most)
+                    near = near[np.argsort(d[near], kind="stable")][:wanted]  # keys ascend, so ties go to the lowest
+                    queries.append(np.full(len(near), low + i))
+                    places.append(near)
+                    distances.append(d[near])
+        query, place = np.concatenate(queries), np.concatenate(places)
+        return pd.DataFrame({"_q": asked["_q"].to_numpy()[query], "_d": np.concatenate(distances),
+                             "_k": rows["_k"].to_numpy()[place], "_y": rows["_y"].to_numpy()[place]})
+
+    blocks = ["_cell", "_i", "_j"]
+    schema = f"_q {key[0]}, _d double, _k {key[1]}, _y double"
+    return left.groupBy(*blocks).cogroup(right.groupBy(*blocks)).applyInPandas(compare, schema)
+
+
+def knn_predict(train: DataFrame, query: DataFrame, features: Sequence[str], label: str, key: str, k: int = 5,
+                most_cells: int | None = None) -> DataFrame:
+    """Mean label of each query row's ``k`` nearest training rows (Euclidean), with the neighbours' keys.
+
+    With ``most_cells`` the search is approximate: a query looks into so many cells at most, if they have ``k`` rows.
+
+    With fewer training rows than ``k`` all of them count; without any, no query has a result.
+    """
+    vector = F.array(*[F.col(c).cast("double") for c in features]).alias("_v")
+    rows = train.select(F.col(key).alias("_k"), F.col(label).cast("double").alias("_y"), vector)
+    count = rows.count()
+    queries = query.select(F.col(key).alias("_q"), vector)
+    schema = f"`{key}` {query.schema[key].dataType.simpleString()}, prediction double, neighbor_keys array<{train.schema[key].dataType.simpleString()}>"
+    if not count:
+        return query.sparkSession.createDataFrame([], schema)
+    pivots = choose_pivots(rows, count)
+    rows, queries = deal_to_cells(rows, pivots).persist(), deal_to_cells(queries, pivots).persist()
+    radii = np.full(len(pivots), -1.0)
+    for cell, far in rows.groupBy("_cell").agg(F.max("_far")).collect():
+        radii[cell] = far
+    first = _nearest_in_cells(queries, rows, k).persist()
+    # Without k rows in its own cell, a query has no bound yet and asks all cells.
+    bounds = first.groupBy("_q").agg(F.sort_array(F.collect_list("_d")).alias("_near"))
+    bounds = bounds.select("_q", F.coalesce(F.get("_near", F.lit(k - 1)), F.lit(math.inf)).alias("_bound"))
+    bounded = queries.join(bounds, "_q", "left").fillna(math.inf, "_bound")
+    others = _nearest_in_cells(cells_to_search(bounded, pivots, radii, most_cells), rows, k)
+    nearest = Window.partitionBy("_q").orderBy("_d", "_k")
+    found = first.unionByName(others).withColumn("_at", F.row_number().over(nearest)).where(F.col("_at") <= k)
+    keys = F.transform(F.array_sort(F.collect_list(F.struct("_d", "_k"))), lambda s: s["_k"])
+    # Few rows for each query: written out, so that nothing stays in memory for them.
+    out = found.groupBy(F.col("_q").alias(key)).agg(F.avg("_y").alias("prediction"), keys.alias("neighbor_keys"))
+    path = new_run_path(query.sparkSession, "neighbours")
+    out.write.parquet(path)
+    for cached in (rows, queries, first):
+        cached.unpersist()
+    return query.sparkSession.read.schema(out.schema).parquet(path)

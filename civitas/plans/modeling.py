@@ -462,37 +462,15 @@ def knn_predictions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
 
 
 def approx_knn_predictions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Nearest-neighbour predictions from locality-sensitive hashing candidates (for very large training sets).
-
-    Candidates come from ``BucketedRandomProjectionLSH.approxSimilarityJoin``
-    within a distance threshold; each test row averages its ``k`` closest
-    candidates.  Rows with fewer candidates are predicted by the exact search.
-    """
+    """Nearest-neighbour predictions for very large training sets: each test row looks into a few cells only."""
     proc, train = _processed_train(spark, data_dir)
     return approx_knn_predict(train, proc.where(F.col("split") == "test"), k)
 
 
-def approx_knn_predict(train: DataFrame, test: DataFrame, k: int) -> DataFrame:
+def approx_knn_predict(train: DataFrame, test: DataFrame, k: int, cells: int = 4) -> DataFrame:
     """Label, prediction and number of neighbours of every test row; see ``approx_knn_predictions``."""
-    from pyspark.ml.feature import BucketedRandomProjectionLSH
-
-    from civitas.models.trees import assemble
-
-    tr = assemble(train.select("ein", LABEL, *FEATURES), FEATURES, "v")
-    te = assemble(test.select("ein", LABEL, *FEATURES), FEATURES, "v")
-    lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=2.0, numHashTables=4, seed=SEED).fit(tr)
-    pairs = lsh.approxSimilarityJoin(te, tr, 6.0, distCol="d").select(
-        F.col("datasetA.ein").alias("ein"), F.col("datasetB.ein").alias("n_ein"),
-        F.col("datasetB." + LABEL).alias("n_y"), "d")
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("ein").orderBy("d", "n_ein")
-    top = pairs.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k)
-    agg = top.groupBy("ein").agg(F.avg(F.col("n_y").cast("double")).alias("prediction"),
-                                 F.count(F.lit(1)).alias("neighbors"))
-    enough = agg.where(F.col("neighbors") >= k).persist()
-    exact = knn_predict(train, test.join(enough, "ein", "left_anti"), FEATURES, LABEL, "ein", k)
-    found = enough.unionByName(exact.select("ein", "prediction", F.size("neighbor_keys").cast("long").alias("neighbors")))
+    found = knn_predict(train, test, FEATURES, LABEL, "ein", k, cells)
+    found = found.select("ein", "prediction", F.size("neighbor_keys").cast("long").alias("neighbors"))
     return test.select("ein", LABEL).join(found, "ein", "left")
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from civitas.models import knn
 from civitas.models import linear as LM
 from civitas.models.features import SkewScaler, SkewScalerModel
 from civitas.models.knn import knn_predict
@@ -100,6 +101,38 @@ def test_robust_losses_resist_outliers(spark):
     assert hub.info["objective"] <= longer.info["objective"] * 1.01
 
 
+def _points(spark, X, name, y=None):
+    feats = [f"f{i}" for i in range(X.shape[1])]
+    rows = [(f"{name}{i:05d}", *map(float, x), float(i if y is None else y[i])) for i, x in enumerate(X)]
+    return spark.createDataFrame(rows, "ein string, " + ", ".join(f"{f} double" for f in feats) + ", y double"), feats
+
+
+def test_knn_skips_cells_and_stays_exact(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    centers = rng.normal(scale=40, size=(25, 4))
+    tr = centers[rng.integers(0, 25, 3000)] + rng.normal(size=(3000, 4))
+    te = np.concatenate([centers[rng.integers(0, 25, 80)] + rng.normal(size=(80, 4)), rng.normal(scale=90, size=(20, 4))])
+    (train, feats), (test, _) = _points(spark, tr, "t"), _points(spark, te, "q")
+    monkeypatch.setattr(knn, "BLOCK_ROWS", 40)  # dense cells are shared by several blocks
+    searched = []
+    search = knn.cells_to_search
+    monkeypatch.setattr(knn, "cells_to_search", lambda *a: searched.append((search(*a), a[0])) or searched[-1][0])
+    got = {r.ein: list(r.neighbor_keys) for r in knn_predict(train, test, feats, "y", "ein").collect()}
+    for i, q in enumerate(te):
+        d = np.sqrt(((tr - q) ** 2).sum(1))
+        assert got[f"q{i:05d}"] == [f"t{j:05d}" for j in np.argsort(d, kind="stable")[:5]]
+    others, queries = searched[0]
+    pivots = knn.choose_pivots(train.select(F.col("ein").alias("_k"), F.array(*feats).alias("_v")), 3000)
+    assert others.count() + queries.count() < 0.25 * len(te) * len(pivots)
+
+
+def test_knn_with_few_or_equal_rows(spark):
+    (train, feats), (test, _) = _points(spark, np.ones((3, 2)), "t"), _points(spark, np.zeros((2, 2)), "q")
+    assert {tuple(r.neighbor_keys) for r in knn_predict(train, test, feats, "y", "ein").collect()} == {("t00000", "t00001", "t00002")}
+    assert knn_predict(train.limit(0), test, feats, "y", "ein").count() == 0
+    assert knn_predict(train, test.limit(0), feats, "y", "ein").count() == 0
+
+
 def test_knn_is_exact(spark):
     rng = np.random.default_rng(7)
     tr = rng.integers(0, 4, size=(120, 3)).astype(float)  # many exact ties
@@ -118,7 +151,7 @@ def test_knn_is_exact(spark):
         assert got[f"q{i:03d}"][0] == pytest.approx(ytr[order].mean())
 
 
-def test_hashed_neighbours_are_completed_for_far_rows(spark, monkeypatch):
+def test_approximate_neighbours_are_complete_for_far_rows(spark, monkeypatch):
     monkeypatch.setattr(modeling, "_processed_train", lambda *_: (rows, rows.where("split = 'train'")))
     names = modeling.FEATURES
     far = {"q0": 0.0, "q1": 40.0, "q2": -900.0}
