@@ -8,7 +8,6 @@ by many jobs; within one Spark application they are computed once per input
 from __future__ import annotations
 
 import threading
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -19,8 +18,8 @@ from civitas.functions.columns import nonzero, volunteer_band
 from civitas.models import linear as LM
 from civitas.models.features import SkewScaler, SkewScalerModel
 from civitas.models.knn import knn_predict
-from civitas.models.boosting import BoostedModel, BoostSetting, fit_boosted, fit_boosted_many
-from civitas.models.trees import fit_random_forest, sized
+from civitas.models.boosting import BoostedModel, BoostSetting, fit_boosted, fit_boosted_many, sized
+from civitas.models.forest import fit_random_forest
 from civitas.operators import relational as R
 from civitas.operators.sampling import (
     contiguous_folds,
@@ -214,10 +213,6 @@ def median_baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- fitted models
 
 
-# Concurrent fits in cross-validation and grid searches (Spark runs the jobs side by side).
-PARALLEL_FITS = 8
-
-
 def final_model(spark: SparkSession, data_dir: str) -> BoostedModel:
     """The final boosted-tree model on raw training features, fitted once per input and saved."""
 
@@ -475,10 +470,9 @@ def approx_knn_predict(train: DataFrame, test: DataFrame, k: int, cells: int = 4
 
 
 def random_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Random forest on raw training features (saved); rows and unrounded error per split."""
+    """Random forest of fully grown trees on raw training features (saved); rows and unrounded error per split."""
     rows = prepared(spark, data_dir)
-    model = fit_random_forest(rows.where(F.col("split") == "train"), FEATURES, LABEL, trees=100, seed=SEED)
-    model.save(new_run_path(spark, "models", "volunteer_random_forest"))
+    model = fit_random_forest(rows.where(F.col("split") == "train"), FEATURES, LABEL, "ein", trees=100, seed=SEED)
     pred = model.transform(rows)
     err = F.abs(F.col(LABEL).cast("double") - F.col("prediction"))
     return pred.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.avg(err).alias("mae"))
@@ -522,11 +516,6 @@ def _fold_errors(fit_many, folded: DataFrame, settings: list, **kw) -> list[tupl
     return [(i // 5, i % 5, te, tr) for i, (te, tr) in enumerate(errors)]
 
 
-def _run_folds(tasks):
-    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-        return list(pool.map(lambda t: t(), tasks))
-
-
 DEFAULT_CV_MODEL = BoostSetting(loss="huber", trees=100, max_depth=3, rate=0.1, min_split=2)
 
 
@@ -542,8 +531,8 @@ def _candidates() -> dict:
     return {
         "linear": ("processed", lambda df: LM.fit_least_squares(df, FEATURES, LABEL)),
         "elastic_net": ("processed", lambda df: LM.fit_elastic_net(df, FEATURES, LABEL, 1.0, 0.5)),
-        "knn": ("processed", None),
-        "random_forest": ("raw", lambda df: fit_random_forest(df, FEATURES, LABEL, 100, SEED)),
+        "knn": ("processed", _KnnModel),
+        "random_forest": ("raw", lambda df: fit_random_forest(df, FEATURES, LABEL, "ein", 100, SEED)),
     }
 
 
@@ -561,18 +550,13 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = with_folds(spark, data_dir)
     proc, _ = processed(spark, data_dir)
     proc_folds = proc.join(raw.select("ein", "fold"), "ein").persist()
-    tasks = []
-    for name, (space, fit) in _candidates().items():
-        data = proc_folds if space == "processed" else raw
-        if fit is None:
-            fit = _KnnModel
-        for f in range(5):
-            tasks.append(lambda name=name, data=data, fit=fit, f=f: (
-                name, _fold_mae(fit, data.where(F.col("fold") != f), data.where(F.col("fold") == f))))
     robust = {"sgd_huber": LM.RobustSetting("huber", 0.1, 1e-4, "l2"), "linear_svr": LM.svr_setting(1.0, 0.0)}
     res = [(list(robust)[i], float(te)) for i, _, te, _ in _robust_folds(proc_folds, list(robust.values()))]
     res += [("boosted_huber", float(te)) for _, _, te, _ in _boosted_folds(raw, [DEFAULT_CV_MODEL])]
-    res += _run_folds(tasks)
+    # One fit after the other: each of these already keeps all cores busy, and none has to share its memory.
+    for name, (space, fit) in _candidates().items():
+        data = proc_folds if space == "processed" else raw
+        res += [(name, _fold_mae(fit, data.where(F.col("fold") != f), data.where(F.col("fold") == f))) for f in range(5)]
     proc_folds.unpersist()
     scores = spark.createDataFrame(res, "model string, mae double")
     return scores.groupBy("model").agg(F.avg("mae").alias("mean_mae"), F.stddev_pop("mae").alias("std_mae"))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from civitas.models import knn
+from civitas.models import forest, knn
 from civitas.models import linear as LM
 from civitas.models.features import SkewScaler, SkewScalerModel
 from civitas.models.knn import knn_predict
@@ -252,3 +252,62 @@ def test_boosted_stump_matches_brute_force(spark):
         return np.sort(v)[int(np.ceil(0.5 * len(v))) - 1]
 
     assert leaf_values == pytest.approx(sorted([lower_median(r[left]), lower_median(r[~left])]), abs=1e-9)
+
+
+def _tree(nodes, at=0):
+    if nodes["feature"][at] < 0:
+        return round(float(nodes["value"][at]), 9)
+    left, right = (_tree(nodes, nodes[side][at]) for side in ("left", "right"))
+    return int(nodes["feature"][at]), float(nodes["threshold"][at]), left, right
+
+
+def _tree_by_hand(X, y, w):
+    splits = [(j, a, b) for j in range(X.shape[1]) for v in [np.unique(X[:, j])] for a, b in zip(v[:-1], v[1:])]
+    if not splits or y.min() == y.max():
+        return round(float((y * w).sum() / w.sum()), 9)
+    gain = lambda m: sum((y * w)[p].sum() ** 2 / w[p].sum() for p in (m, ~m))
+    j, a, b = max(splits, key=lambda s: gain(X[:, s[0]] <= s[1]))
+    m = X[:, j] <= a
+    return j, float(a + (b - a) / 2), _tree_by_hand(X[m], y[m], w[m]), _tree_by_hand(X[~m], y[~m], w[~m])
+
+
+def test_trees_grow_to_their_end_like_by_hand():
+    rng = np.random.default_rng(9)
+    for _ in range(40):
+        X, y = rng.integers(0, 4, (25, 3)).astype(float), rng.integers(0, 5, 25).astype(float)
+        w = rng.integers(1, 3, 25).astype(float)
+        assert _tree(forest.grow_tree(X, y, w)) == _tree_by_hand(X, y, w)
+    # Each split of this staircase takes off one row, so the tree is as deep as it has rows.
+    steep = forest.grow_tree(np.arange(60.0)[:, None], 4.0 ** np.arange(60), np.ones(60))
+    assert len(steep["feature"]) == 119
+
+
+@pytest.mark.parametrize("node_rows", [50_000, 60])  # the second one splits the upper nodes over all tasks
+def test_forest_fits_predicts_and_loads(spark, node_rows, monkeypatch):
+    monkeypatch.setattr(forest, "NODE_ROWS", 150)  # predicts in several blocks
+    rng = np.random.default_rng(12)
+    X = rng.integers(0, 40, (400, 3)).astype(float)
+    rows, feats = _points(spark, X, "t", np.where(X[:, 0] > 20, 50, 10) + X[:, 1])
+    model = forest.fit_random_forest(rows, feats, "y", "ein", 12, node_rows=node_rows)
+    assert (len(model.tops[0]["feature"]) > 1) == (node_rows == 60)
+    got = {r.ein: r for r in model.transform(rows).collect()}
+    assert len(got) == 400 and all(10 <= r.prediction <= 89 for r in got.values())
+    assert np.mean([abs(r.prediction - r.y) for r in got.values()]) < 2
+    again = forest.ForestModel.load(model.path, feats, "ein").transform(rows.repartition(5)).collect()
+    assert {r.ein: r.prediction for r in again} == pytest.approx({k: r.prediction for k, r in got.items()})
+
+
+def test_samples_draw_rows_as_often_as_chance_does():
+    import pandas as pd
+
+    drawn = forest.draws(pd.Series([f"{i}" for i in range(20000)]), 3, 42)
+    assert abs(drawn.mean() - 1) < 0.03 and abs((drawn == 0).mean() - np.exp(-1)) < 0.015
+
+
+def test_forest_and_comparison_keep_their_laws(spark, sf01):
+    errors = {r.split: r.mae for r in modeling.random_forest_fit(spark, sf01).collect()}
+    median = {r.split: r.mae for r in modeling.median_baseline_errors(spark, sf01).collect()}
+    assert errors["train"] < errors["test"] < median["test"]
+    compared = {r.model: r for r in modeling.compare_models(spark, sf01).collect()}
+    assert set(compared) == {"linear", "elastic_net", "sgd_huber", "linear_svr", "knn", "random_forest", "boosted_huber"}
+    assert all(r.std_mae >= 0 and 0 < r.mean_mae < 1000 for r in compared.values())
