@@ -90,6 +90,13 @@ def cells_to_search(queries: DataFrame, pivots: np.ndarray, radii: np.ndarray, m
     return queries.mapInPandas(spread, _ddl(queries))
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written and read back: later steps neither repeat its plan nor lose it with an executor."""
+    path = new_run_path(df.sparkSession, "neighbours", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _in_blocks(rows: DataFrame, key: Column, own: str, other: str, sizes: DataFrame) -> DataFrame:
     """``rows`` in blocks of their cell, each once for every block of the other side."""
     return rows.join(F.broadcast(sizes), "_cell").withColumns({
@@ -141,29 +148,24 @@ def knn_predict(train: DataFrame, query: DataFrame, features: Sequence[str], lab
     """
     vector = F.array(*[F.col(c).cast("double") for c in features]).alias("_v")
     rows = train.select(F.col(key).alias("_k"), F.col(label).cast("double").alias("_y"), vector)
+    rows = _written(rows, "train")
     count = rows.count()
     queries = query.select(F.col(key).alias("_q"), vector)
     schema = f"`{key}` {query.schema[key].dataType.simpleString()}, prediction double, neighbor_keys array<{train.schema[key].dataType.simpleString()}>"
     if not count:
         return query.sparkSession.createDataFrame([], schema)
     pivots = choose_pivots(rows, count)
-    rows, queries = deal_to_cells(rows, pivots).persist(), deal_to_cells(queries, pivots).persist()
+    rows, queries = _written(deal_to_cells(rows, pivots), "train"), _written(deal_to_cells(queries, pivots), "queries")
     radii = np.full(len(pivots), -1.0)
     for cell, far in rows.groupBy("_cell").agg(F.max("_far")).collect():
         radii[cell] = far
-    first = _nearest_in_cells(queries, rows, k).persist()
+    first = _written(_nearest_in_cells(queries, rows, k), "first")
     # Without k rows in its own cell, a query has no bound yet and asks all cells.
     bounds = first.groupBy("_q").agg(F.sort_array(F.collect_list("_d")).alias("_near"))
     bounds = bounds.select("_q", F.coalesce(F.get("_near", F.lit(k - 1)), F.lit(math.inf)).alias("_bound"))
     bounded = queries.join(bounds, "_q", "left").fillna(math.inf, "_bound")
-    others = _nearest_in_cells(cells_to_search(bounded, pivots, radii, most_cells), rows, k)
+    others = _nearest_in_cells(_written(cells_to_search(bounded, pivots, radii, most_cells), "queries"), rows, k)
     nearest = Window.partitionBy("_q").orderBy("_d", "_k")
     found = first.unionByName(others).withColumn("_at", F.row_number().over(nearest)).where(F.col("_at") <= k)
     keys = F.transform(F.array_sort(F.collect_list(F.struct("_d", "_k"))), lambda s: s["_k"])
-    # Few rows for each query: written out, so that nothing stays in memory for them.
-    out = found.groupBy(F.col("_q").alias(key)).agg(F.avg("_y").alias("prediction"), keys.alias("neighbor_keys"))
-    path = new_run_path(query.sparkSession, "neighbours")
-    out.write.parquet(path)
-    for cached in (rows, queries, first):
-        cached.unpersist()
-    return query.sparkSession.read.schema(out.schema).parquet(path)
+    return found.groupBy(F.col("_q").alias(key)).agg(F.avg("_y").alias("prediction"), keys.alias("neighbor_keys"))
