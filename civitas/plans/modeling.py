@@ -20,6 +20,7 @@ from civitas.models.features import SkewScaler, SkewScalerModel
 from civitas.models.knn import knn_predict
 from civitas.models.boosting import BoostedModel, BoostSetting, fit_boosted, fit_boosted_many, sized
 from civitas.models.forest import fit_random_forest
+from civitas.models.gradient import GradientSetting, fit_gradient_many
 from civitas.operators import relational as R
 from civitas.operators.sampling import (
     contiguous_folds,
@@ -626,26 +627,22 @@ def tune_linear_svr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_robust_linear(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grid search over loss, penalty, strength and step schedule for the robust linear model.
+    """Grid search over loss, penalty, strength and step schedule for the gradient-fitted linear model.
 
-    The solver minimizes each setting's objective exactly, so the step
-    schedule, which only changes how a stochastic solver approaches that
-    minimum, does not change the fitted weights.
+    Each fit takes up to 2000 passes and stops early on a held-out tenth of its rows; the best setting is refitted and saved.
     """
     _, train = _processed_train(spark, data_dir)
     grid = [{"penalty": p, "loss": loss, "alpha": a, "schedule": s} for p in ("none", "elasticnet")
             for loss in ("huber", "epsilon_insensitive") for a in (1.0, 0.1, 0.01) for s in ("invscaling", "adaptive")]
-
-    def setting(g: dict) -> LM.RobustSetting:
-        return LM.RobustSetting(g["loss"], 0.1, g["alpha"], g["penalty"])
-
-    # Settings that differ in the schedule only share one fit.
-    distinct = list(dict.fromkeys(map(setting, grid)))
-    errors = _robust_folds(contiguous_folds(train, "ein", 5), distinct)
-    res = [(i, f, te, tr) for i, g in enumerate(grid) for k, f, te, tr in errors if distinct[k] == setting(g)]
+    folded = contiguous_folds(train, "ein", 5).select("ein", *FEATURES, LABEL, "fold").persist()
+    fits = [(GradientSetting(**g), f) for g in grid for f in range(5)]
+    models = fit_gradient_many(folded, FEATURES, LABEL, "ein", fits, "fold")
+    errors = LM.fold_errors(folded, models, LABEL, [f for _, f in fits], "fold")
+    folded.unpersist()
+    res = [(i // 5, i % 5, te, tr) for i, (te, tr) in enumerate(errors)]
     table, best = _ranked(spark, grid, res, "penalty string, loss string, alpha double, schedule string",
                           lambda s: (s["penalty"], s["loss"], s["alpha"], s["schedule"]))
-    _save_linear(spark, LM.fit_robust_many(train, FEATURES, LABEL, [(setting(best), None)])[0], "tuned_robust_linear")
+    _save_linear(spark, fit_gradient_many(train, FEATURES, LABEL, "ein", [(GradientSetting(**best), None)])[0], "tuned_robust_linear")
     return table
 
 

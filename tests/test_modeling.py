@@ -10,6 +10,7 @@ from civitas.models import forest, knn
 from civitas.models import linear as LM
 from civitas.models.features import SkewScaler, SkewScalerModel
 from civitas.models.knn import knn_predict
+from civitas.models.gradient import GradientSetting, fit_gradient_many
 from civitas.models.boosting import BoostedModel, BoostSetting, fit_boosted, fit_boosted_many
 from civitas.operators.sampling import contiguous_folds, stratified_folds, stratified_split
 from civitas.plans import modeling
@@ -311,3 +312,38 @@ def test_forest_and_comparison_keep_their_laws(spark, sf01):
     compared = {r.model: r for r in modeling.compare_models(spark, sf01).collect()}
     assert set(compared) == {"linear", "elastic_net", "sgd_huber", "linear_svr", "knn", "random_forest", "boosted_huber"}
     assert all(r.std_mae >= 0 and 0 < r.mean_mae < 1000 for r in compared.values())
+
+
+def _settings():
+    return [GradientSetting(loss, penalty, 0.01, schedule, passes=60) for loss in ("huber", "epsilon_insensitive")
+            for penalty in ("none", "elasticnet") for schedule in ("invscaling", "adaptive")]
+
+
+def test_gradient_steps_near_the_minimum_and_stop_early(spark):
+    df, X, y = _planted(spark, outliers=15)
+    fits = [(GradientSetting("epsilon_insensitive", schedule=s), None) for s in ("invscaling", "adaptive")]
+    for model in fit_gradient_many(df, ["a", "b", "c"], "y", "ein", fits):
+        assert model.coef == pytest.approx([2.0, -1.0, 0.5], abs=0.15) and model.intercept == pytest.approx(4.0, abs=0.15)
+        assert 5 < model.info["passes"] < 2000
+    strong = fit_gradient_many(df, ["a", "b", "c"], "y", "ein", [(GradientSetting("huber", "elasticnet", 1.0), None)])[0]
+    assert np.abs(strong.coef).max() < 0.1  # so strong a penalty leaves next to nothing but the intercept
+
+
+def test_gradient_passes_over_shards(spark):
+    df, X, y = _planted(spark)
+    df = df.withColumn("fold", F.pmod(F.col("ein").cast("int"), F.lit(3)))
+    fits = [(s, f) for s, f in zip(_settings()[4:6], (None, 1))]
+    once = fit_gradient_many(df, ["a", "b", "c"], "y", "ein", fits, "fold", shard_rows=100)
+    again = fit_gradient_many(df.repartition(5), ["a", "b", "c"], "y", "ein", fits, "fold", shard_rows=100)
+    for m, n in zip(once, again):
+        assert m.coef == pytest.approx(n.coef, abs=1e-9) and m.info == n.info
+        assert m.coef == pytest.approx([2.0, -1.0, 0.5], abs=0.3)
+
+
+def test_robust_search_tries_both_schedules(spark, sf01):
+    rows = modeling.tune_robust_linear(spark, sf01).collect()
+    assert len(rows) == 24 and min(r["rank"] for r in rows) == 1
+    by = {(r.penalty, r.loss, r.alpha, r.schedule): r.mean_test_mae for r in rows}
+    assert any(by[*k[:3], "adaptive"] != v for k, v in by.items() if k[3] == "invscaling")
+    median = {r.split: r.mae for r in modeling.median_baseline_errors(spark, sf01).collect()}
+    assert min(by.values()) < median["train"]
