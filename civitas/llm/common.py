@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.session import new_run_path
+from civitas.sources.io import hadoop_path
 
 #: Bytes of rows that a Python worker gets at a time.
 BATCH_BYTES = 4 << 20
@@ -31,6 +37,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: a lost executor costs a reread, not the steps that led here.
     """
     path = new_run_path(df.sparkSession, "corpus", name)
+    if _scratch:
+        _scratch[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -45,3 +53,35 @@ def join_by_share(rows: DataFrame, about: DataFrame, key: str, count: str = "n")
     frequent = F.broadcast(about.where(F.col(count) * 1000 > total).drop(count))
     rare = about.where(F.col(count) * 1000 <= total).drop(count)
     return rows.join(frequent, key).unionByName(rows.join(frequent.select(key), key, "left_anti").join(rare, key))
+
+
+#: Folders written by ``saved`` within each open ``scratch_tables``.
+_scratch: list[list[str]] = []
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete at the end what ``saved`` writes within: for steps whose result is computed and written before it ends."""
+    _scratch.append([])
+    try:
+        yield
+    finally:
+        for name in _scratch.pop():
+            path, store = hadoop_path(spark, name)
+            store.delete(path, True)
+
+
+def thrifty(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``work`` for ``mapInArrow``, handing back free memory after each partition.
+
+    Spark keeps Python workers for later tasks, so what they don't need would otherwise be missing there.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+        if trim:
+            trim(0)
+
+    return run

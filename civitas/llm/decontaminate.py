@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm.common import in_small_batches, read_corpus
+from civitas.llm.common import in_small_batches, read_corpus, thrifty
 
 WINDOW = 13
 #: Bytes of benchmark text in one automaton; a larger benchmark is scanned for in several passes.
@@ -105,7 +105,7 @@ def _scan(docs: DataFrame, text: str, patterns: dict) -> DataFrame:
             names = [*keep, "n_words", "spans", "items"]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *arrays], names)
 
-    return docs.mapInArrow(scan, schema)
+    return docs.mapInArrow(thrifty(scan), schema)
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, str | None]]]:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civitas.llm.common import in_small_batches, read_corpus, saved
+from civitas.llm.common import in_small_batches, read_corpus, saved, thrifty
 from civitas.llm.word_hashes import mix
 
 ORDER = 4
@@ -28,7 +28,7 @@ REJECT_AT = 8.0
 USUAL_TEXTS = 10
 UNDETERMINED = "und"
 #: Characters worked on at a time; a longer text is cut and its parts are summed.
-PIECE = 1_000_000
+PIECE = 500_000
 _SPACE = 32
 
 
@@ -175,7 +175,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
                     ["lang", "gram", "n", "n_half"],
                 )
 
-    counts = docs.select("lang", "text", "half").mapInArrow(count, "lang string, gram string, n long, n_half long")
+    counts = docs.select("lang", "text", "half").mapInArrow(thrifty(count), "lang string, gram string, n long, n_half long")
     return counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("n_half").alias("n_half"))
 
 
@@ -236,7 +236,7 @@ def _calibrate(docs: DataFrame, names: list[str], halves: dict[tuple[str, bool],
                     columns = [pa.array([key[0]] * len(texts), pa.string()), pa.array(bits[:, 0]), pa.array(letters)]
                     yield pa.RecordBatch.from_arrays(columns, ["lang", "bits", "n"])
 
-    measured = docs.select("lang", "half", "text").mapInArrow(measure, "lang string, bits double, n double").where("n > 0")
+    measured = docs.select("lang", "half", "text").mapInArrow(thrifty(measure), "lang string, bits double, n double").where("n > 0")
     n, bits = F.col("n"), F.col("bits")
     sums = measured.groupBy("lang").agg(F.count("*"), F.sum(n), F.sum(n * bits), F.sum(n * bits * bits)).collect()
     if not sums:  # a single text for each language: what even guesses need is all that is known
@@ -305,7 +305,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
             new = [pa.array(names, pa.string()), pa.array(score, pa.float64()), pa.array(accepted, pa.bool_())]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *new], [*kept, *added])
 
-    return docs.select(*kept).mapInArrow(identify, schema)
+    return docs.select(*kept).mapInArrow(thrifty(identify), schema)
 
 
 def in_held_out_fold(doc_id: Column) -> Column:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm.common import in_small_batches, read_corpus, saved
+from civitas.llm.common import in_small_batches, read_corpus, saved, thrifty
 from civitas.llm.components import connected_components
 from civitas.llm.word_hashes import batch_words, mix, shingle_hashes
 
@@ -76,7 +76,7 @@ def describe_sets(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n), pa.array(ids)], ["doc_id", "n", "set_id"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n long, set_id long")
+    return docs.select("doc_id", "text").mapInArrow(thrifty(describe), f"doc_id {kind}, n long, set_id long")
 
 
 def count_runs(docs: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def count_runs(docs: DataFrame) -> DataFrame:
             runs, n = np.unique(np.concatenate(low), return_counts=True)
             yield _batch("run n", runs.view(np.int64), n)
 
-    return docs.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(thrifty(count), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
 
 
 def _prefix(n: int, shared: int) -> int:
@@ -154,7 +154,7 @@ def join_keys(docs: DataFrame, frequent: np.ndarray, boundary: int) -> DataFrame
             if out:
                 yield _key_batch(out, about)
 
-    return docs.select("text").mapInArrow(keys, "key long, n long, set_id long")
+    return docs.select("text").mapInArrow(thrifty(keys), "key long, n long, set_id long")
 
 
 def _key_batch(keys: list[np.ndarray], about: list[tuple]) -> pa.RecordBatch:
@@ -203,7 +203,7 @@ def candidate_links(keys: DataFrame, boundary: int) -> DataFrame:
             rest = rows[:, last]
 
     ordered = keys.repartition("key").sortWithinPartitions("key", "n", "set_id")
-    links = ordered.mapInArrow(scan, "a long, b long, weight long")
+    links = ordered.mapInArrow(thrifty(scan), "a long, b long, weight long")
     met = links.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.sum("weight").alias("weight"))
     return met.where(F.col("weight") >= SHARED).select("a", "b")
 
@@ -303,7 +303,7 @@ def compare_groups(docs: DataFrame, members: DataFrame) -> DataFrame:
             done.update(out)
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.int64()), pa.array(out.values(), pa.binary())], ["set_id", "tokens"])
 
-    sets = docs.select("text").mapInArrow(sets_of, "set_id long, tokens binary").dropDuplicates(["set_id"])
+    sets = docs.select("text").mapInArrow(thrifty(sets_of), "set_id long, tokens binary").dropDuplicates(["set_id"])
     sets = sets.join(members.select("set_id", "group", "block"), "set_id").join(places, ["group", "block"])
 
     def compare(table: pa.Table) -> pa.Table:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from civitas.llm.common import in_small_batches, read_corpus, saved
+from civitas.llm.common import in_small_batches, read_corpus, saved, thrifty
 
 END_ID = 2
 #: A shard is closed by the document that brings it to this many tokens.
@@ -270,7 +270,7 @@ def write_token_shards(docs: DataFrame, tokenizer: str, shard_tokens: int = SHAR
             yield shard()
 
     ordered = in_small_batches(docs).select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    return saved(ordered.mapInArrow(encode, SHARD_SCHEMA), "token-shards")
+    return saved(ordered.mapInArrow(thrifty(encode), SHARD_SCHEMA), "token-shards")
 
 
 _ARROW = pa.schema(
@@ -328,7 +328,7 @@ def read_documents(shards: DataFrame) -> DataFrame:
                 )
 
     decoded = shards.mapInArrow(
-        decode, "part int, seq int, doc_id long, inside long, n_tokens long, ids_crc32 long"
+        thrifty(decode), "part int, seq int, doc_id long, inside long, n_tokens long, ids_crc32 long"
     )
     return decoded.join(shard_starts(shards), ["part", "seq"]).select(
         "doc_id", (F.col("base") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32"
@@ -349,7 +349,7 @@ def find_token(shards: DataFrame, token: int) -> DataFrame:
             arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, ["part", "seq", "n", "first"])
 
-    return shards.mapInArrow(look, "part int, seq int, n long, first long")
+    return shards.mapInArrow(thrifty(look), "part int, seq int, n long, first long")
 
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
