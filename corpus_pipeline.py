@@ -10,12 +10,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm.common import read_corpus, saved
+from civitas.llm.common import read_corpus, saved, scratch_tables
 from civitas.llm.decontaminate import find_benchmark_passages
 from civitas.llm.language_id import fit_languages, identify_languages
 from civitas.llm.mixing import take_mix
 from civitas.llm.near_texts import near_text_groups
 from civitas.llm.token_shards import read_documents, write_token_shards
+from civitas.session import new_run_path
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,9 +32,12 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     key = ["_no_id", "_id", "_text"]
     id_ = F.col("doc_id")
     keyed = docs.withColumns(dict(zip(key, (id_.isNull(), F.coalesce(id_, F.lit(0)), F.xxhash64("text")), strict=True)))
-    groups = near_text_groups(keyed.select(F.struct(*key).alias("doc_id"), "text")).where("n_shingles > 0")
-    rows = groups.groupBy("doc_id").agg(F.max(F.col("component_id") != id_).alias("other"), F.count("*").alias("n"))
-    marked = saved(rows.where("other or n > 1").select("doc_id.*", "other"), "copies")
+    path = new_run_path(spark, "corpus", "copies")
+    with scratch_tables(spark):
+        groups = near_text_groups(keyed.select(F.struct(*key).alias("doc_id"), "text")).where("n_shingles > 0")
+        rows = groups.groupBy("doc_id").agg(F.max(F.col("component_id") != id_).alias("other"), F.count("*").alias("n"))
+        rows.where("other or n > 1").select("doc_id.*", "other").write.parquet(path)
+    marked = spark.read.parquet(path)
     repeated = keyed.join(marked.where("not other"), key, "left_semi").dropDuplicates(key)
     return keyed.join(marked, key, "left_anti").unionByName(repeated).select(*docs.columns)
 
