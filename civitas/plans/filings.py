@@ -151,10 +151,15 @@ def drop_max_volunteers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_filings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean national table, with its reporting and latest stages saved as tables."""
+    """The clean national table, with its reporting and latest stages saved as tables.
+
+    Latest filings and codes have a row per organization and are staged in buckets of it, so joining them moves nothing.
+    All reporting filings are not: an umbrella organization would fill a bucket of its own.
+    """
     rep = io.stage_table(R.reporting(tables.filings(spark, data_dir)), "reporting_filings")
-    latest = io.stage_table(R.latest_per_key(rep), "latest_reporting_filings")
-    coded = R.backfill_from_history(latest, rep, pick="last")
+    latest = io.stage_table(R.latest_per_key(rep), "latest_reporting_filings", bucket_by="ein")
+    codes = io.stage_table(R.pick_code_pair(rep, pick="last"), "reporting_codes", bucket_by="ein")
+    coded = latest.drop(*CODE_COLS).join(codes, "ein", "left")
     clean = clean_features(R.one_per_group(coded, ["name_org", "tax_yr"]))
     return io.write_table(clean, "clean_filings")
 

@@ -57,9 +57,22 @@ def write_table(df: DataFrame, name: str, path: str | None = None, partition_by:
     return spark.read.parquet(target)
 
 
-def stage_table(df: DataFrame, name: str) -> DataFrame:
-    """Save an intermediate result so later steps can query it by name or restart from it."""
-    return write_table(df, name)
+def stage_table(df: DataFrame, name: str, bucket_by: str | None = None) -> DataFrame:
+    """Save an intermediate result so later steps can query it by name or restart from it.
+
+    With ``bucket_by`` the rows lie in as many buckets as shuffles have partitions, so later joins and windows on
+    that column leave them where they are.  Meant for tables with about one row per value: all rows of one value
+    share a bucket.
+    """
+    if not bucket_by:
+        return write_table(df, name)
+    spark = df.sparkSession
+    spark.catalog.dropTempView(name)
+    spark.sql(f"DROP TABLE IF EXISTS spark_catalog.default.`{name}`")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.write.format("parquet").bucketBy(buckets, bucket_by).sortBy(bucket_by)
+    writer.option("path", new_run_path(spark, "tables", name)).saveAsTable(name)
+    return spark.table(name)
 
 
 def write_split(

@@ -31,3 +31,16 @@ CASES = [
 def test_job_matches_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_as_sql(job(spark, data_dir), sql, data_dir)
+
+
+def test_staged_organizations_join_without_a_shuffle(spark, sf001):
+    P.clean_filings(spark, sf001)
+    latest, codes = (spark.table(t).select("ein") for t in ("latest_reporting_filings", "reporting_codes"))
+    plain = spark.createDataFrame(latest.collect(), latest.schema)
+
+    def exchanges(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    assert exchanges(latest.join(codes.hint("merge"), "ein")) == 0
+    assert exchanges(plain.join(codes.hint("merge"), "ein")) == 1
+    assert latest.join(codes, "ein").count() == codes.count()
