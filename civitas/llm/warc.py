@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _END = b"\r\n"
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>", re.S | re.I)
+# Markup whose content is no text, by how it opens, and how each kind closes.
+_OPENS = re.compile(r"<(?:(!--)|(script|style|noscript|template)\b)", re.I)
+_CLOSES = {kind: re.compile(rf"</{kind}\s*>", re.I) for kind in ("script", "style", "noscript", "template")} | {"!--": re.compile("-->")}
 _BREAK = re.compile(
     r"</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|html|li|main|nav"
     r"|ol|option|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>",
@@ -63,9 +65,27 @@ def build_record(fields: list[tuple[str, str | None]], block: bytes) -> bytes:
     return "\r\n".join(lines).encode() + _END + _END + block + _END + _END
 
 
+def without_hidden(page: str) -> str:
+    """A page without comments, scripts and the like, in one pass; what never closes stays."""
+    pieces, at, unclosed = [], 0, set()
+    for opening in _OPENS.finditer(page):
+        kind = (opening[1] or opening[2]).lower()
+        if opening.start() < at or kind in unclosed:
+            continue
+        closing = _CLOSES[kind].search(page, opening.end())
+        if closing is None:  # nor does any later one of its kind
+            unclosed.add(kind)
+            continue
+        pieces += [page[at : opening.start()], "\n"]
+        at = closing.end()
+    return "".join([*pieces, page[at:]])
+
+
 def html_text(page: str) -> str:
     """Visible text of a page, one line for each block."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub("\n", page))))
+    page = without_hidden(page)
+    tags = page.rfind(">") + 1  # no tag ends after this, so none has to be looked for
+    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", page[:tags])) + page[tags:])
     lines = (line.strip() for line in _SPACES.sub(" ", text).split("\n"))
     return "\n".join(line for line in lines if line)
 
@@ -92,7 +112,7 @@ def derive(record: bytes | None) -> list[dict]:
         page = payload.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
         page = payload.decode("utf-8", "replace")
-    title = _TITLE.search(page)
+    title = _TITLE.search(page[: page.lower().rfind("</title") + 7])  # after that, none closes
     about = [("http-status", status), *((f"http-header-{n.lower()}", v) for n, v in headers)]
     about += [("source-payload-digest", stated or payload_digest)]
     about += [("digest-matches", str(stated == payload_digest).lower())] if stated else []
