@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from civitas.plans import contact_map as M
 from civitas.plans import filings as P
@@ -72,6 +74,30 @@ def test_batch_rewrites_only_its_buckets(spark, tmp_path):
         assert len(rows) == 201 and (rows[7], rows[8], rows[500]) == ("b", "a", "new")
 
 
+def test_summary_follows_late_and_repeated_filings(spark, tmp_path):
+    filing = spark.createDataFrame([], tables.FILINGS_SCHEMA)
+
+    def deliver(part: int, rows: list[tuple]) -> None:
+        made = spark.createDataFrame(rows, "row_id long, ein string, tax_yr int, volunteer_tot_ct long, "
+                                           "ntee_code_nccs string, ntee_description_nccs string")
+        made = filing.unionByName(made, allowMissingColumns=True).toPandas()
+        pq.write_table(pa.Table.from_pandas(made, to_arrow_schema(tables.FILINGS_SCHEMA), preserve_index=False), src / f"part-{part}.parquet")
+
+    src = tmp_path / "arrivals"
+    src.mkdir()
+    # Made-up filings: b changes its group, a late filing of a changes nothing, and the largest count is cut off.
+    first = [(1, "a", 2015, 10, "B20", "school"), (2, "b", 2014, 4, "B30", "school"), (3, "c", 2015, 900, None, None)]
+    steps = [(first, {"B": (2, 14, 7.0)}),
+             ([(4, "b", 2016, 6, "P20", "aid"), (5, "a", 2013, 99, "B20", "school"), (6, None, 2016, 5, "B20", "school")],
+              {"B": (1, 10, 10.0), "P": (1, 6, 6.0)}),
+             (first, {"B": (1, 10, 10.0), "P": (1, 6, 6.0)})]
+    for part, (rows, expected) in enumerate(steps):
+        deliver(part, rows)
+        summary = S.category_stream(spark, str(src), str(tmp_path / "state"))
+        got = spark.read.parquet(f"{summary}/batch={part}").collect()
+        assert {r.major_group: (r.organizations, r.total_volunteers, r.median_volunteers) for r in got} == expected
+
+
 def test_ingest_exactly_once_with_quarantine(spark, tmp_path, sf001, delivered):
     root = str(tmp_path / "ingest")
     S.ingest_stream(spark, delivered, root)
