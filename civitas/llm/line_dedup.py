@@ -9,14 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm.common import read_corpus, saved
+from civitas.llm.common import join_by_share, read_corpus, saved
 
-# Markup whose content is no text, then the tags that begin or end a line of text.
-_HIDDEN = r"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>"
+# Markup whose content is no text, then the tags that begin or end a line of text.  As in browsers, what is never closed
+# reaches to the end of the page, so broken pages take no longer than others.
+_HIDDEN = r"<!--.*?(?:-->|\z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\z)"
 _BREAKS = (
     r"</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|html|li|main|nav"
-    r"|ol|option|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>"
+    r"|ol|option|p|pre|section|table|td|th|title|tr|ul)\b[^>]*(?:>|\z)"
 )
+_TAG = r"<[a-zA-Z/!?][^>]*(?:>|\z)"
 _ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
 
 
@@ -29,18 +31,18 @@ def url_host(url: Column) -> Column:
 def html_lines(html: Column) -> Column:
     """Visible text lines of an HTML document, trimmed and without empty ones."""
     text = F.regexp_replace(html, rf"(?is){_HIDDEN}|{_BREAKS}", "\n")
-    text = F.regexp_replace(text, r"<[^>]*>", "")
+    text = F.regexp_replace(text, _TAG, "")
     for entity, char in _ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(char))
-    return F.filter(F.transform(F.split(text, r"[\r\n]+"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(text, r"[\r\n]+"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def site_boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """Hashes of the boilerplate lines of each host, from columns ``host`` and ``lines``.
 
-    Returns one row per host with such lines.  A page holds a line once, however often it repeats it.  Every
-    listed line stands on more than ``max_ratio`` of the host's pages, so a host lists fewer lines than its
-    pages have on average divided by the ratio, whatever its size.
+    Returns one row per host: its number of pages ``n`` and ``boilerplate``, null where it has none.  A page holds a line
+    once, however often it repeats it.  Every listed line stands on more than ``max_ratio`` of the host's pages, so a
+    host lists fewer lines than its pages have on average divided by the ratio, whatever its size.
     """
     sites = pages.where(F.col("host").isNotNull())
     # Row 0 counts the pages of the host; lines and pages are counted in one partly pre-aggregated pass.
@@ -48,16 +50,14 @@ def site_boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> Data
     marks = F.concat(F.array(F.lit(None).cast("long")), hashes)
     counts = sites.select("host", F.explode(marks).alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
     counts = saved(counts, "line-counts")  # used twice, but the markup is parsed for it once
-    totals = counts.where(F.col("line").isNull()).select("host", F.col("n").alias("host_pages"))
-    common = counts.where(F.col("line").isNotNull() & (F.col("n") >= min_pages)).join(totals, "host")
-    return (
-        common.where(F.col("n") > max_ratio * F.col("host_pages"))
-        .groupBy("host")
-        .agg(F.collect_list("line").alias("boilerplate"))
-    )
+    totals = counts.where(F.col("line").isNull()).select("host", "n")
+    repeated = counts.where(F.col("line").isNotNull() & (F.col("n") >= min_pages))
+    common = join_by_share(repeated, totals.withColumn("host_pages", F.col("n")), "host")
+    lists = common.where(F.col("n") > max_ratio * F.col("host_pages")).groupBy("host").agg(F.collect_list("line").alias("boilerplate"))
+    return saved(totals.join(lists, "host", "left"), "boilerplate")
 
 
-def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.3, min_pages: int = 3) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.3, min_pages: int = 2) -> DataFrame:
     """Text of every page without the lines that repeat across its site.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored.  Returns one row per input row:
@@ -68,12 +68,16 @@ def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.3, min_pages: int =
     empty text.  Repeated rows count as pages of their own.
     """
     lines = F.coalesce(html_lines(F.col("html")), F.array().cast("array<string>"))
-    parsed = pages.select("page_id", url_host(F.col("url")).alias("host"), lines.alias("lines"))
-    found = site_boilerplate(parsed, max_ratio, min_pages)
+    raw = pages.select("page_id", url_host(F.col("url")).alias("host"), "html")
+    found = site_boilerplate(raw.select("host", lines.alias("lines")), max_ratio, min_pages)
+    # Pages of large sites stay where they are, and get their site's list sent.
+    listed = join_by_share(raw, found, "host").unionByName(
+        raw.where(F.col("host").isNull()).withColumn("boilerplate", F.lit(None).cast("array<long>"))
+    )
     known = F.coalesce("boilerplate", F.array().cast("array<long>"))
     kept = F.filter("lines", lambda line: ~F.array_contains(known, F.xxhash64(line)))
     return (
-        parsed.join(found, "host", "left")
+        listed.withColumn("lines", lines)
         .withColumn("kept", kept)
         .select(
             "page_id",
