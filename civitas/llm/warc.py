@@ -11,6 +11,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,6 +30,9 @@ _TAG = re.compile(r"<[^>]*>")
 _SPACES = re.compile(r"[^\S\n]+")
 _TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
 _CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;|\Z)")
+_TEXT_TYPE = re.compile(r"text/|application/(?:[\w.-]+\+)?(?:xml|xhtml|json|javascript)\b", re.I)
+_MARKUP_TYPE = re.compile(r"[^;]*(?:html|xml)", re.I)
 
 DERIVED_SCHEMA = (
     "source_id string, record_id string, warc_type string, target_uri string, warc_date string, "
@@ -65,6 +69,39 @@ def build_record(fields: list[tuple[str, str | None]], block: bytes) -> bytes:
     return "\r\n".join(lines).encode() + _END + _END + block + _END + _END
 
 
+def without_chunks(body: bytes) -> bytes:
+    """A body sent in chunks, put together; one that is not in chunks, as many archives store them, stays as it is."""
+    parts, at = [], 0
+    while True:
+        end = body.find(_END, at)
+        size = _CHUNK_SIZE.match(body, at, max(end, at))
+        if size is None:
+            return body
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[end + 2 : end + 2 + length])
+        at = end + 2 + length + 2
+
+
+def uncompressed(body: bytes, encodings: str) -> bytes | None:
+    """A body without the compression that its headers name; None if it is of a kind not known here or broken."""
+    for encoding in reversed([e.strip().lower() for e in encodings.split(",")]):
+        if encoding in ("", "identity"):
+            continue
+        if encoding not in ("gzip", "x-gzip", "deflate"):
+            return None
+        for bits in (47, -15):  # with a header of either kind, or none
+            try:
+                body = zlib.decompressobj(bits).decompress(body)
+                break
+            except zlib.error:
+                continue
+        else:
+            return None
+    return body
+
+
 def without_hidden(page: str) -> str:
     """A page without comments, scripts and the like, in one pass; what never closes stays."""
     pieces, at, unclosed = [], 0, set()
@@ -90,8 +127,19 @@ def html_text(page: str) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def _decoded(body: bytes, content_type: str) -> str:
+    charset = _CHARSET.search(content_type) or _CHARSET.search(body[:1024].decode("latin-1"))
+    try:
+        return body.decode(charset[1] if charset else "utf-8", "replace")
+    except LookupError:
+        return body.decode("utf-8", "replace")
+
+
 def derive(record: bytes | None) -> list[dict]:
-    """The two records derived from a response, or one row that says why there are none."""
+    """The records derived from a response, or one row that says why there are none.
+
+    Bodies that are no text, or compressed in a way not known here, yield a metadata record only.
+    """
     empty = dict.fromkeys(n.split()[0] for n in DERIVED_SCHEMA.split(", "))
     if not record:
         return [empty | {"error": "empty record"}]
@@ -107,21 +155,21 @@ def derive(record: bytes | None) -> list[dict]:
     status, headers, payload = parse_headers(rest[: int(length)])
     payload_digest = digest(payload)
     stated = field(fields, "WARC-Payload-Digest")
-    charset = _CHARSET.search(field(headers, "Content-Type") or "") or _CHARSET.search(payload[:1024].decode("latin-1"))
-    try:
-        page = payload.decode(charset[1] if charset else "utf-8", "replace")
-    except LookupError:
-        page = payload.decode("utf-8", "replace")
-    title = _TITLE.search(page[: page.lower().rfind("</title") + 7])  # after that, none closes
+    body = without_chunks(payload) if "chunked" in (field(headers, "Transfer-Encoding") or "").lower() else payload
+    matches = stated == payload_digest or body is not payload and stated == digest(body)
+    kind = field(headers, "Content-Type") or "text/html"
+    plain = uncompressed(body, field(headers, "Content-Encoding") or "") if _TEXT_TYPE.match(kind) else None
+    page = _decoded(plain, kind) if plain is not None else ""
+    markup = _MARKUP_TYPE.match(kind) is not None
+    title = _TITLE.search(page[: page.lower().rfind("</title") + 7]) if markup else None  # after that, none closes
     about = [("http-status", status), *((f"http-header-{n.lower()}", v) for n, v in headers)]
     about += [("source-payload-digest", stated or payload_digest)]
-    about += [("digest-matches", str(stated == payload_digest).lower())] if stated else []
+    about += [("digest-matches", str(matches).lower())] if stated else []
     about += [("title", html_text(title[1]).replace("\n", " "))] if title else []
-    text = html_text(page)
-    blocks = {
-        "metadata": ("application/warc-fields", "".join(f"{n}: {v}\r\n" for n, v in about).encode("utf-8", "replace")),
-        "conversion": ("text/plain; charset=utf-8", text.encode("utf-8", "replace")),
-    }
+    text = html_text(page) if markup else page
+    blocks = {"metadata": ("application/warc-fields", "".join(f"{n}: {v}\r\n" for n, v in about).encode("utf-8", "replace"))}
+    if plain is not None:
+        blocks["conversion"] = ("text/plain; charset=utf-8", text.encode("utf-8", "replace"))
     out = []
     for kind, (content_type, block) in blocks.items():
         row = source | {
@@ -152,7 +200,8 @@ def derive_records(responses: DataFrame) -> DataFrame:
     """Metadata and conversion records of every response in the binary column ``record``; other columns are ignored.
 
     Returns the derived records whole, in ``record``, with their main fields beside them.  A row that holds no
-    complete response with an id gives one row with ``error`` set, so nothing is lost silently.  Record ids depend on the
+    complete response with an id gives one row with ``error`` set, so nothing is lost silently.  Images and other
+    responses that are no text have a metadata record only.  Record ids depend on the
     source's id, so repeated runs agree, and repeated responses give repeated records.
     """
     types = {"string": pa.string(), "binary": pa.binary()}
