@@ -8,6 +8,7 @@ a log-likelihood ratio; a long string whose mean ratio favours the random model
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,9 @@ MIN_RATIO = 0.5
 
 _FIRST, _LAST = 43, 122  # codes of the characters that a candidate can hold
 _WIDTH = _LAST - _FIRST + 1
-#: Weight of single characters' frequencies, in pairs seen.
-_PRIOR = 10
+_KINDS = ["a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-" for c in map(chr, range(_FIRST, _LAST + 1))]
+#: Weight of what usually follows a kind of character, in pairs seen.
+_PRIOR = 100
 
 
 def _running_total(lengths: Column) -> Column:
@@ -105,21 +107,32 @@ def fit_character_models(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio, random over ordinary, of each pair of characters.
 
     ``samples`` has ``value`` and ``is_random``.  Each model gives a character's chance after the one before it, and
-    leans on how frequent the character is where that pair is rare; a label without samples gives a uniform model.  Only the counts of
-    pairs reach the driver, at most two tables of 80 by 80.
+    leans on what kind of character (small, capital, digit, sign) usually follows where that pair is rare.  If a label has no samples there is nothing to compare,
+    and the list is empty.  Only the counts of pairs reach the driver, at most two tables of 80 by 80.
     """
     known = samples.where(F.col("value").rlike(r"\A[+-z]{2,}\z"))
     counts = known.select("is_random", F.explode(_pairs(F.col("value"))).alias("pair")).groupBy("is_random", "pair").count()
     tables = {True: [0] * _WIDTH**2, False: [0] * _WIDTH**2}
     for is_random, pair, n in counts.where("is_random is not null").collect():
         tables[is_random][pair] += n
+    if not all(map(any, tables.values())):
+        return []
 
     def log_chances(table: list[int]) -> list[float]:
         single = [1 + sum(table[i::_WIDTH]) for i in range(_WIDTH)]
         after = [sum(table[i : i + _WIDTH]) for i in range(0, len(table), _WIDTH)]
-        return [
-            math.log((n + _PRIOR * single[i % _WIDTH] / sum(single)) / (after[i // _WIDTH] + _PRIOR)) for i, n in enumerate(table)
-        ]
+        of_kind, kinds = Counter(), Counter()
+        for i, n in enumerate(table):
+            kinds[_KINDS[i // _WIDTH], _KINDS[i % _WIDTH]] += n
+        for kind, n in zip(_KINDS, single, strict=True):
+            of_kind[kind] += n
+        chances = []
+        for i, n in enumerate(table):
+            before, now = _KINDS[i // _WIDTH], _KINDS[i % _WIDTH]
+            seen = sum(kinds[before, kind] for kind in of_kind)
+            usual = (1 + kinds[before, now]) / (len(of_kind) + seen) * single[i % _WIDTH] / of_kind[now]
+            chances.append(math.log((n + _PRIOR * usual) / (after[i // _WIDTH] + _PRIOR)))
+        return chances
 
     return [a - b for a, b in zip(log_chances(tables[True]), log_chances(tables[False]), strict=True)]
 
@@ -159,16 +172,32 @@ def find_secrets(docs: DataFrame, ratios: list[float] | None = None, min_ratio:
 
 
 def labelled_strings(docs: DataFrame, limit: int = MAX_SAMPLES) -> DataFrame:
-    """Samples for the character models from a corpus: values of known secrets, and each text's first long word.
+    """Samples for the character models: ``value`` and ``is_random``.
 
-    At most ``limit`` distinct strings of each label, chosen by their hash.
+    The first few words in a row of each text, at most ``limit`` distinct ones chosen by their hash, are written in the
+    ways of ordinary identifiers: constants, names in snake and camel case, paths, slugs with dates, UUIDs and
+    numbers.  Random are the digests of the same words in base 64, and the access keys that the texts hold.
     """
-    secrets = find_secrets(docs).select(F.explode("spans.value").alias("value")).where(F.length("value") >= 16)
-    words = docs.select(F.regexp_extract("text", r"\b[A-Za-z_]{12,}\b", 0).alias("value")).where("value != ''")
-    return (
-        secrets.distinct().orderBy(F.xxhash64("value")).limit(limit).withColumn("is_random", F.lit(True))
-        .unionByName(words.distinct().orderBy(F.xxhash64("value")).limit(limit).withColumn("is_random", F.lit(False)))
-    )
+    words = docs.select(F.regexp_extract("text", r"\b[A-Za-z]{3,}(?:\x20[A-Za-z]{2,}){2,5}", 0).alias("words")).where("words != ''")
+    words = words.distinct().orderBy(F.xxhash64("words"), "words").limit(limit)
+    text, digest, number = F.col("words"), F.md5("words"), F.pmod(F.xxhash64("words"), F.lit(10**12))
+
+    def joined(by: str) -> Column:
+        return F.replace(text, F.lit(" "), F.lit(by))
+
+    day = F.date_format(F.date_add(F.lit("2000-01-01").cast("date"), (number % 10_000).cast("int")), "yyyy-MM-dd")
+    uuid = F.concat_ws("-", *(F.substring(digest, start, n) for start, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))))
+    ordinary = [
+        F.lower(joined("_")), F.upper(joined("_")), F.lower(joined("/")), F.concat(F.lower(joined("-")), F.lit("-"), day),
+        F.replace(F.initcap(text), F.lit(" "), F.lit("")), F.concat_ws("/", day, joined("-"), number), uuid, F.upper(uuid),
+        F.concat_ws("-", number, number % 10_000, number % 997),
+    ]
+    random = F.regexp_replace(F.base64(F.unhex(F.sha2("words", 256))), "=", "")
+    made = words.select(F.posexplode(F.array(random, *ordinary)).alias("place", "value"))
+    made = made.select("value", (F.col("place") == 0).alias("is_random"))
+    keys = docs.select(F.regexp_extract("text", ACCESS, 0).alias("value")).where("value != ''").distinct()
+    keys = keys.orderBy(F.xxhash64("value"), "value").limit(limit)
+    return made.unionByName(keys.withColumn("is_random", F.lit(True)))
 
 
 def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
