@@ -8,6 +8,7 @@ to character offsets of the original text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
@@ -15,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm.common import in_small_batches, read_corpus, thrifty
+from civitas.llm.common import in_small_batches, read_corpus, saved, thrifty
 
 WINDOW = 13
-#: Bytes of benchmark text in one automaton; a larger benchmark is scanned for in several passes.
-BLOCK_BYTES = 16_000_000
+#: Characters of benchmark text in one automaton, which takes some 80 times as many bytes in each Python worker; a larger
+#: benchmark is scanned for in several passes.
+BLOCK_BYTES = 4_000_000
 #: A document is contaminated when at least this share of its words is hit: one in twenty.
 HIT_SHARE = 20
 
@@ -35,29 +37,33 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(_WORD_BYTES).split()
 
 
-def _joined(words: list[bytes]) -> str:
-    # One character per byte: offsets then count bytes, and the automaton needs no decoding.
-    return (b" " + b" ".join(words) + b" ").decode("latin-1")
-
-
-def window_patterns(items: list[tuple[str, str | None]], window: int = WINDOW) -> dict[str, tuple[int, set[str]]]:
-    """Each distinct window with its number of words and the items that hold it."""
-    patterns: dict[str, tuple[int, set[str]]] = {}
-    for item, text in items:
-        words = _words(text)
-        for i in range(max(1, len(words) - window + 1) if words else 0):
-            part = words[i : i + window]
-            patterns.setdefault(_joined(part), (len(part), set()))[1].add(item)
-    return patterns
-
-
-def _automaton(patterns: dict[str, tuple[int, set[str]]]) -> ahocorasick.Automaton:
-    found = ahocorasick.Automaton()
-    for pattern, value in patterns.items():
-        found.add_word(pattern, value)
-    if patterns:
-        found.make_automaton()
-    return found
+@dataclass
+class Windows:
+    """All windows of some benchmark items in one automaton over the numbers of their words."""
+
+    numbers: dict[bytes, int]
+    found: ahocorasick.Automaton
+
+    @classmethod
+    def build(cls, items: list[tuple[str, str | None]], window: int = WINDOW) -> Windows:
+        """Each window leads to its number of words and the items that hold it."""
+        numbers: dict[bytes, int] = {}
+        found = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        for item, text in items:
+            words = tuple(numbers.setdefault(word, len(numbers) + 1) for word in _words(text))
+            size = min(window, len(words))
+            alone = (size, {item})  # shared by the windows that only this item has
+            for i in range(len(words) - size + 1 if words else 0):
+                holders = found.get(words[i : i + size], alone)
+                if holders is alone:
+                    found.add_word(words[i : i + size], alone)
+                elif len(holders) == 3:  # a set of this window alone
+                    holders[1].add(item)
+                elif item not in holders[1]:
+                    found.add_word(words[i : i + size], (size, {*holders[1], item}, "shared"))
+        if len(found):
+            found.make_automaton()
+        return cls(numbers, found)
 
 
 def _char_spans(text: str, merged: list[list[int]]) -> list[dict]:
@@ -70,17 +76,14 @@ def _char_spans(text: str, merged: list[list[int]]) -> list[dict]:
     return [{"first": a, "last": b, "start": int(starts[a]), "end": int(ends[b])} for a, b in merged]
 
 
-def scan_text(text: str | None, automaton: ahocorasick.Automaton) -> tuple[int, list[dict], list[str]]:
+def scan_text(text: str | None, windows: Windows) -> tuple[int, list[dict], list[str]]:
     """Words of a text, its runs of hit words (last one included), and the items found in it."""
     words = _words(text)
-    if not words or not len(automaton):
+    if not words or not len(windows.found):
         return len(words), [], []
-    joined, runs, items = _joined(words), [], set()
-    at = word = 0
-    for end, (size, holders) in automaton.iter(joined):
-        word += joined.count(" ", at, end)  # spaces before the closing one: the last word is number word - 1
-        at = end
-        first, last = word - size, word - 1
+    runs, items = [], set()
+    for last, (size, holders, *_) in windows.found.iter(tuple(windows.numbers.get(word, 0) for word in words)):
+        first = last - size + 1
         items |= holders
         while runs and first <= runs[-1][1] + 1:
             first = min(first, runs.pop()[0])
@@ -88,7 +91,7 @@ def scan_text(text: str | None, automaton: ahocorasick.Automaton) -> tuple[int,
     return len(words), _char_spans(text, runs) if runs else [], sorted(items)
 
 
-def _scan(docs: DataFrame, text: str, patterns: dict) -> DataFrame:
+def _scan(docs: DataFrame, text: str, items: list[tuple[str, str | None]], window: int) -> DataFrame:
     """All columns of ``docs`` but the text, with what the scan found."""
     keep = [c for c in docs.columns if c != text]
     schema = docs.select(*keep).schema
@@ -97,11 +100,11 @@ def _scan(docs: DataFrame, text: str, patterns: dict) -> DataFrame:
     hits_type = pa.list_(pa.struct([(n, pa.int64()) for n in ("first", "last", "start", "end")]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _automaton(patterns)
+        windows = Windows.build(items, window)
         for batch in batches:
-            found = [scan_text(value.as_py(), automaton) for value in batch.column(text)]
-            counts, spans, items = zip(*found, strict=True) if found else ((), (), ())
-            arrays = [pa.array(counts, pa.int64()), pa.array(spans, hits_type), pa.array(items, pa.list_(pa.string()))]
+            found = [scan_text(value.as_py(), windows) for value in batch.column(text)]
+            counts, spans, holders = zip(*found, strict=True) if found else ((), (), ())
+            arrays = [pa.array(counts, pa.int64()), pa.array(spans, hits_type), pa.array(holders, pa.list_(pa.string()))]
             names = [*keep, "n_words", "spans", "items"]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *arrays], names)
 
@@ -132,11 +135,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     without id is reported as ``null``.  Repeated rows are judged each for itself.
     """
     docs = in_small_batches(docs).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    passes = [
-        _scan(docs, "text", window_patterns(block, window))
-        for n, block in enumerate(_blocks(benchmark))
-        if n == 0 or block
-    ]
+    blocks = [block for n, block in enumerate(_blocks(benchmark)) if n == 0 or block]
+    if len(blocks) > 1:
+        docs = saved(docs, "numbered-texts")  # every pass has to see the same row numbers
+    passes = [_scan(docs, "text", block, window) for block in blocks]
     found = passes[0]
     if len(passes) > 1:
         for more in passes[1:]:
