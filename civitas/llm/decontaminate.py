@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -19,9 +20,11 @@ from pyspark.sql import functions as F
 from civitas.llm.common import in_small_batches, read_corpus, saved, thrifty
 
 WINDOW = 13
-#: Characters of benchmark text in one automaton, which takes some 80 times as many bytes in each Python worker; a larger
+#: Characters of benchmark text in one automaton, which takes some 230 times as many bytes in each Python worker; a larger
 #: benchmark is scanned for in several passes.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
+#: Values of a character in the automaton.
+BRANCHES = 64
 #: A document is contaminated when at least this share of its words is hit: one in twenty.
 HIT_SHARE = 20
 
@@ -39,31 +42,52 @@ def _words(text: str | None) -> list[bytes]:
 
 @dataclass
 class Windows:
-    """All windows of some benchmark items in one automaton over the numbers of their words."""
+    """All windows of some benchmark items in one automaton over the numbers of their words.
 
-    numbers: dict[bytes, int]
+    Numbers are written in ``digits`` characters, as nodes with many branches are slow.  The first character is of a
+    range of its own, so matches begin where words do.
+    """
+
+    numbers: dict[bytes, str]
+    digits: int
     found: ahocorasick.Automaton
 
     @classmethod
     def build(cls, items: list[tuple[str, str | None]], window: int = WINDOW) -> Windows:
         """Each window leads to its number of words and the items that hold it."""
-        numbers: dict[bytes, int] = {}
-        found = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-        for item, text in items:
-            words = tuple(numbers.setdefault(word, len(numbers) + 1) for word in _words(text))
+        split = [(item, _words(text)) for item, text in items]
+        distinct = dict.fromkeys(word for _, words in split for word in words)
+        digits = 1
+        while BRANCHES**digits < len(distinct):
+            digits += 1
+        numbers = {
+            word: chr(BRANCHES + i % BRANCHES) + "".join(chr(i // BRANCHES**d % BRANCHES) for d in range(1, digits))
+            for i, word in enumerate(distinct)
+        }
+        found = ahocorasick.Automaton()
+        for item, words in split:
             size = min(window, len(words))
             alone = (size, {item})  # shared by the windows that only this item has
-            for i in range(len(words) - size + 1 if words else 0):
-                holders = found.get(words[i : i + size], alone)
+            joined = "".join(numbers[word] for word in words)
+            for i in range(0, (len(words) - size + 1) * digits if words else 0, digits):
+                part = joined[i : i + size * digits]
+                holders = found.get(part, alone)
                 if holders is alone:
-                    found.add_word(words[i : i + size], alone)
+                    found.add_word(part, alone)
                 elif len(holders) == 3:  # a set of this window alone
                     holders[1].add(item)
                 elif item not in holders[1]:
-                    found.add_word(words[i : i + size], (size, {*holders[1], item}, "shared"))
+                    found.add_word(part, (size, {*holders[1], item}, "shared"))
         if len(found):
             found.make_automaton()
-        return cls(numbers, found)
+        return cls(numbers, digits, found)
+
+    def hits(self, words: list[bytes]) -> Iterator[tuple[int, int, set[str]]]:
+        """First and last word of every window in a text, by where they end, and the items that hold it."""
+        other = chr(2 * BRANCHES) * self.digits
+        for end, (size, holders, *_) in self.found.iter("".join(map(self.numbers.get, words, repeat(other)))):
+            last = end // self.digits
+            yield last - size + 1, last, holders
 
 
 def _char_spans(text: str, merged: list[list[int]]) -> list[dict]:
@@ -82,8 +106,7 @@ def scan_text(text: str | None, windows: Windows) -> tuple[int, list[dict], list
     if not words or not len(windows.found):
         return len(words), [], []
     runs, items = [], set()
-    for last, (size, holders, *_) in windows.found.iter(tuple(windows.numbers.get(word, 0) for word in words)):
-        first = last - size + 1
+    for first, last, holders in windows.hits(words):
         items |= holders
         while runs and first <= runs[-1][1] + 1:
             first = min(first, runs.pop()[0])
