@@ -2,12 +2,14 @@
 
 Templates are cut into runs of words, and a winnowed choice of the runs' hashes forms an inverted index.  A
 document's own runs are looked up there; each hit names a template and how far the two texts are shifted.  An
-alignment within a narrow band around that shift then tells how much of the template is there, and where.
+alignment within a band around the shifts that lie close together then tells how much of the template is there, and
+where.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +24,8 @@ from civitas.llm.word_hashes import batch_words, shingle_hashes
 RUN = 3
 WINNOW = 4
 BAND = 8
+#: Words that can be added within a copy of a template, beside those that the band allows for.
+MAX_ADDED = 48
 MIN_COVERAGE = 0.75
 
 # Letters of either case, digits and non-ASCII bytes form words.
@@ -69,14 +73,24 @@ class TemplateIndex:
                 k += 1
 
 
-def align(template: list[int], words: list[int], shift: int, band: int = BAND) -> tuple[int, int, int]:
-    """Most template words found in order near the diagonal, and the first and last document word matched."""
+def shift_ranges(shifts: list[int]) -> Iterator[tuple[int, int]]:
+    """Smallest and largest shift that one copy of a template may have, from the shifts of all hits."""
+    shifts, start, reach = sorted(set(shifts)), None, None
+    for low in shifts:
+        high = shifts[bisect_right(shifts, low + MAX_ADDED) - 1]
+        if start is None or low - start > BAND // 2 and high > reach:
+            yield low, high
+            start, reach = low, high
+
+
+def align(template: list[int], words: list[int], low: int, high: int, band: int = BAND) -> tuple[int, int, int]:
+    """Most template words found in order between two shifts, and the first and last document word matched."""
     best: dict[int, tuple[int, int, int]] = {}  # by document word: words matched, -first, last
     top = (0, 0, 0)
     for i, word in enumerate(template):
         row: dict[int, tuple[int, int, int]] = {}
         left = (0, 0, 0)
-        for j in range(max(0, i + shift - band), min(len(words), i + shift + band + 1)):
+        for j in range(max(0, i + low - band), min(len(words), i + high + band + 1)):
             above, corner = best.get(j, (0, 0, 0)), best.get(j - 1, (0, 0, 0))
             cell = max(left, above)
             if words[j] == word:
@@ -97,17 +111,15 @@ def scan_words(words: list[int], hashes: np.ndarray, index: TemplateIndex, min_c
 
     Of overlapping findings the one that explains most stays: its matched words less the template's missing ones.
     """
-    found, tried = [], {}
+    found, shifts = [], defaultdict(list)
     for i, template, place in index.candidates(hashes):
-        shift = i - place
-        if shift - tried.get(template, -1 - BAND - len(words)) <= BAND // 2:
-            continue  # the same copy of the template as the last hit
-        tried[template] = shift
+        shifts[template].append(i - place)
+    for template, low, high in ((t, *span) for t, own in shifts.items() for span in shift_ranges(own)):
         size = len(index.words[template])
-        near = words[max(0, shift - BAND) : max(0, shift + size + BAND)]
+        near = words[max(0, low - BAND) : max(0, high + size + BAND)]
         if not can_match(index.counts[template], min_coverage * size, near):
             continue
-        matched, first, last = align(index.words[template], words, shift)
+        matched, first, last = align(index.words[template], words, low, high)
         if matched >= min_coverage * size:
             found.append((size - 2 * matched, first, last, template, matched / size))
     kept: list[tuple] = []
