@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -18,8 +19,8 @@ from civitas.streaming import jobs as S
 from civitas.streaming.buckets import BucketedTable
 
 
-def _deliver(src_dir: str, out_dir: str, parts: range, n_parts: int = 4) -> None:
-    table = pq.read_table(os.path.join(src_dir, "filings.parquet")).sort_by("row_id")
+def _deliver(src_dir: str, out_dir: str, parts: range, n_parts: int = 4, name: str = "filings") -> None:
+    table = pq.read_table(os.path.join(src_dir, f"{name}.parquet")).sort_by("row_id")
     size = -(-table.num_rows // n_parts)
     os.makedirs(out_dir, exist_ok=True)
     for k in parts:
@@ -126,6 +127,18 @@ def test_streaming_summaries_equal_batch(spark, tmp_path, sf001, delivered):
     assert _same(ext.select(*expected.columns), expected)
 
 
+@pytest.mark.parametrize(("query", "source", "batches"), [
+    (S.streaming_volunteers_by_category, "filings", "volunteers_by_category/*/summary"),
+])
+def test_waiting_files_are_merged_together(spark, tmp_path, sf001, query, source, batches):
+    for name in {"filings", "contacts", "code_history", "gazetteer", "activity_groups", "area_cities"} - {source}:
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), tmp_path)
+    _deliver(sf001, str(tmp_path / f"{source}.parquet"), range(3), 3, source)
+    assert _same(query(spark, str(tmp_path)), query(spark, sf001))
+    root = S.job_root(spark, batches.split("/")[0], str(tmp_path / f"{source}.parquet"))
+    assert S.committed_batches(spark, f"{root}/{batches.split('/*/')[1]}") == [0]
+
+
 def test_running_quantiles_rank_bounds(spark, tmp_path, sf001, delivered):
     _deliver(sf001, delivered, range(2, 4))
     hist_root = S.quantile_stream(spark, delivered, str(tmp_path / "q"))
