@@ -130,6 +130,7 @@ def test_streaming_summaries_equal_batch(spark, tmp_path, sf001, delivered):
 @pytest.mark.parametrize(("query", "source", "batches"), [
     (S.streaming_volunteers_by_category, "filings", "volunteers_by_category/*/summary"),
     (S.incremental_latest_filings, "filings", "latest_filings/*/latest/index"),
+    (S.streaming_regional_extract, "filings", "regional_extract/*/extract"),
 ])
 def test_waiting_files_are_merged_together(spark, tmp_path, sf001, query, source, batches):
     for name in {"filings", "contacts", "code_history", "gazetteer", "activity_groups", "area_cities"} - {source}:
