@@ -132,6 +132,7 @@ def test_streaming_summaries_equal_batch(spark, tmp_path, sf001, delivered):
     (S.incremental_latest_filings, "filings", "latest_filings/*/latest/index"),
     (S.streaming_regional_extract, "filings", "regional_extract/*/extract"),
     (S.stream_ingest_filings, "filings", "ingest_filings/*/valid"),
+    (S.streaming_volunteer_quantiles, "filings", "volunteer_quantiles/*/histogram"),
 ])
 def test_waiting_files_are_merged_together(spark, tmp_path, sf001, query, source, batches):
     for name in {"filings", "contacts", "code_history", "gazetteer", "activity_groups", "area_cities"} - {source}:
