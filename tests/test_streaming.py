@@ -134,6 +134,7 @@ def test_streaming_summaries_equal_batch(spark, tmp_path, sf001, delivered):
     (S.stream_ingest_filings, "filings", "ingest_filings/*/valid"),
     (S.streaming_volunteer_quantiles, "filings", "volunteer_quantiles/*/histogram"),
     (S.streaming_contact_map, "contacts", "contact_map/*/markers/index"),
+    (S.quarantined_filings, "filings", "ingest_filings/*/quarantine"),
 ])
 def test_waiting_files_are_merged_together(spark, tmp_path, sf001, query, source, batches):
     for name in {"filings", "contacts", "code_history", "gazetteer", "activity_groups", "area_cities"} - {source}:
