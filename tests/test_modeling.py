@@ -11,6 +11,7 @@ from civitas.models import linear as LM
 from civitas.models.features import SkewScaler, SkewScalerModel
 from civitas.models.knn import knn_predict
 from civitas.models.gradient import GradientSetting, fit_gradient_many
+from civitas.models import boosting
 from civitas.models.boosting import BoostedModel, BoostSetting, fit_boosted, fit_boosted_many
 from civitas.operators.sampling import contiguous_folds, stratified_folds, stratified_split
 from civitas.plans import modeling
@@ -347,3 +348,22 @@ def test_robust_search_tries_both_schedules(spark, sf01):
     assert any(by[*k[:3], "adaptive"] != v for k, v in by.items() if k[3] == "invscaling")
     median = {r.split: r.mae for r in modeling.median_baseline_errors(spark, sf01).collect()}
     assert min(by.values()) < median["train"]
+
+
+def test_larger_siblings_are_not_summed_up_again(monkeypatch):
+    rng = np.random.default_rng(3)
+    n, depth = 20_000, 5
+    B = np.asfortranarray(rng.integers(0, 64, (n, 6)).astype(np.int8))
+    r = B[:, 0] * 3.0 + (B[:, 1] > 20) * 40 + rng.normal(size=n)
+    summed, count = [], boosting._bin_sums
+    monkeypatch.setattr(boosting, "_bin_sums", lambda B, idx, *rest: summed.append(len(idx)) or count(B, idx, *rest))
+
+    def nodes() -> list:
+        summed.clear()
+        return boosting._build_subtree(B, r, r, [64] * 6, 0, "huber", 1.0, depth, 2)[0]
+
+    shared = nodes()
+    assert sum(summed) <= n * (1 + (depth - 1) / 2)
+    monkeypatch.setattr(boosting, "WIDE_ROWS", n + 1)
+    assert nodes() == shared
+    assert sum(summed) == n * depth
