@@ -11,13 +11,14 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 import zlib
 from collections.abc import Iterator
 from functools import cache
-from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,13 +30,16 @@ END_ID = 2
 #: A shard is closed by the document that brings it to this many tokens.
 SHARD_TOKENS = 1 << 20
 #: Words after which a worker starts to forget, and texts encoded at a time; both bound its memory.
-CACHED_WORDS = 100_000
+CACHED_WORDS = 200_000
 TEXTS = 1000
 #: New words encoded as one text; the library slows down on long ones.
 _LEARNED = 500
 _RANK_BITS = 512
 #: A space that no visible character follows: such texts are encoded whole.
 _UNCUT = re.compile(r" (?:\s|\Z)")
+#: Marks that often end a word, and letters in every version of Unicode: byte-level BPE cuts between such a letter and a mark.
+_MARKS = string.punctuation
+_LETTERS = frozenset(filter(str.isalpha, map(chr, range(0x250))))
 #: How byte-level vocabularies write a space.
 _SPACE = "\u0120"
 
@@ -189,6 +193,7 @@ class WordEncoder:
         self.added = [t["content"] for t in config.get("added_tokens") or []]
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.starts = np.zeros(max(vocabulary.values()) + 1, bool)
         self.starts[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
@@ -210,24 +215,46 @@ class WordEncoder:
             words = new[start * _LEARNED : (start + 20) * _LEARNED]
             self.words.update((w, ids[a:b]) for w, a, b in zip(words, cuts[:-1], cuts[1:], strict=True))
 
+    def _ids_of(self, words: list[str]) -> list[bytes]:
+        """Ids of words as they stand after a space.  Marks at the end of a word have ids of their own, whatever the word."""
+        found = list(map(self.words.get, words))
+        missing = []
+        for i, ids in enumerate(found):
+            if ids is None:
+                word = words[i]
+                stem = word.rstrip(_MARKS)
+                missing.append((i, stem, word[len(stem) :]) if stem[-1:] in _LETTERS else (i, word, ""))
+        self._learn({stem for _, stem, _ in missing if stem not in self.words})
+        for i, stem, marks in missing:
+            if marks not in self.marks:
+                self.marks[marks] = self.whole(marks)
+            found[i] = self.words[stem] + self.marks[marks]
+        return found
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
-        if len(self.words) > CACHED_WORDS:  # words that still occur come back from the older ones
-            self.words, self.older = {}, self.words
-        cut: list[tuple[str, list[str]] | None] = []
-        missing: set[str] = set()
+        if len(self.words) + len(self.marks) > CACHED_WORDS:  # words that still occur come back from the older ones
+            self.words, self.older, self.marks = {}, self.words, {}
+        firsts, rests = [], []
         for text in texts:
             if not self.by_word or _UNCUT.search(text) or any(t in text for t in self.added):
-                cut.append(None)
-                continue
-            first, *words = text.split(" ")
-            cut.append((first, words))
-            missing.update(filterfalse(self.words.__contains__, words))
-        self._learn(missing)
-        return [
-            self.whole(text) if pieces is None else self.whole(pieces[0]) + b"".join(map(self.words.__getitem__, pieces[1]))
-            for text, pieces in zip(texts, cut, strict=True)
-        ]
+                first, rest = text, None
+            else:
+                first, space, rest = text.partition(" ")
+                rest = rest if space else None
+            firsts.append(first)
+            rests.append(rest)
+        # Each different word is looked up once; the ids of all words are then copied together.
+        split = pc.split_pattern(pa.array(rests, pa.large_string()), " ")
+        words = split.values.dictionary_encode()
+        known = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        places, word = np.cumsum(sizes) - sizes, words.indices.to_numpy()
+        ends = np.concatenate(([0], np.cumsum(sizes[word])))
+        ids = np.frombuffer(b"".join(known), "<u4")
+        ids = ids[np.repeat(places[word] - ends[:-1], sizes[word]) + np.arange(ends[-1])]
+        cuts = ends[split.offsets.to_numpy()].tolist()
+        return [self.whole(first) + ids[a:b].tobytes() for first, a, b in zip(firsts, cuts[:-1], cuts[1:], strict=True)]
 
 
 @cache
@@ -270,7 +297,8 @@ def write_token_shards(docs: DataFrame, tokenizer: str, shard_tokens: int = SHAR
             yield shard()
 
     ordered = in_small_batches(docs).select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    return saved(ordered.mapInArrow(thrifty(encode), SHARD_SCHEMA), "token-shards")
+    # Bit planes hold few different bytes where tokens are frequent: only entropy coding makes use of that.
+    return saved(ordered.mapInArrow(thrifty(encode), SHARD_SCHEMA), "token-shards", "zstd")
 
 
 _ARROW = pa.schema(
