@@ -13,7 +13,7 @@ import os
 import re
 import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from civitas.llm.common import in_small_batches, read_corpus, saved, thrifty
 
@@ -39,9 +40,23 @@ _RANK_BITS = 512
 _UNCUT = re.compile(r" (?:\s|\Z)")
 #: Marks that often end a word, and letters in every version of Unicode: byte-level BPE cuts between such a letter and a mark.
 _MARKS = string.punctuation
-_LETTERS = frozenset(filter(str.isalpha, map(chr, range(0x250))))
-#: How byte-level vocabularies write a space.
-_SPACE = "\u0120"
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+_LETTER_SET = frozenset(_LETTERS)
+_IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
+_IS_LETTER = np.isin(np.arange(1 << 11), list(map(ord, _LETTERS)))
+#: More marks in a row stay with their word.
+_END_MARKS = 8
+#: Words whose cuts are plain: where letters, digits and marks meet, and around single line ends.  Apostrophes have rules of their own.
+_SIGNS = re.escape(_MARKS.replace("'", ""))
+_PLAIN = re.compile(rf"[{_LETTERS}0-9{_SIGNS}]+(?:\n[{_LETTERS}0-9{_SIGNS}]+)*\Z")
+_RUNS = re.compile(rf" ?[{_LETTERS}]+| ?[0-9]+| ?[{_SIGNS}]+|\n")
+#: How byte-level vocabularies write a space and a line end.
+_WRITTEN = {" ": "\u0120", "\n": "\u010a"}
+#: The character that stands for each byte there; tabs stay, as they part the runs of plain words.
+_SHOWN = np.arange(256, dtype="<u2")
+_HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SHOWN[_HIDDEN] = 0x100 + np.arange(len(_HIDDEN))
+_SHOWN[ord("\t")] = ord("\t")
 
 SHARD_SCHEMA = (
     "part int, seq int, doc_ids array<long>, lengths array<long>, n_tokens long, "
@@ -194,47 +209,74 @@ class WordEncoder:
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {}
+        self.after_lines: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
-        self.starts = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.starts[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
+        #: The same vocabulary for text that is cut and written in its characters already, which takes half the time.
+        self.runs = Tokenizer(self.tokenizer.model)
+        self.runs.pre_tokenizer = Split("\t", "removed")
+        #: Which tokens begin with a space or a line end.
+        self.starts = {before: np.zeros(max(vocabulary.values()) + 1, bool) for before in _WRITTEN}
+        for before, written in _WRITTEN.items():
+            self.starts[before][[i for token, i in vocabulary.items() if token.startswith(written)]] = True
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, missing: set[str]) -> None:
-        """Remember the ids of words as they stand after a space."""
-        known = {word: self.older[word] for word in missing if word in self.older}
-        self.words.update(known)
-        new = [word for word in missing if word not in known]
-        some = [" " + " ".join(new[i : i + _LEARNED]) for i in range(0, len(new), _LEARNED)]
-        for start in range(0, len(some), 20):
-            encoded = self.tokenizer.encode_batch_fast(some[start : start + 20], add_special_tokens=False)
+    def _encode_words(self, words: list[str], plain: bool, before: str = " ") -> Iterator[bytes]:
+        """Ids of new words as they stand after a space, or of words and the line end before them."""
+        tokenizer, starts = self.runs if plain else self.tokenizer, self.starts[before]
+        for start in range(0, len(words), 20 * _LEARNED):
+            some = words[start : start + 20 * _LEARNED]
+            texts = [before + before.join(some[i : i + _LEARNED]) for i in range(0, len(some), _LEARNED)]
+            encoded = tokenizer.encode_batch_fast(list(map(_in_runs, texts)) if plain else texts, add_special_tokens=False)
             ids = np.concatenate([np.array(e.ids, "<u4") for e in encoded])
-            cuts = [*(4 * np.flatnonzero(self.starts[ids])).tolist(), 4 * len(ids)]
-            ids = ids.tobytes()
-            words = new[start * _LEARNED : (start + 20) * _LEARNED]
-            self.words.update((w, ids[a:b]) for w, a, b in zip(words, cuts[:-1], cuts[1:], strict=True))
+            cuts = [*(4 * np.flatnonzero(starts[ids])).tolist(), 4 * len(ids)]
+            yield from map(ids.tobytes().__getitem__, map(slice, cuts[:-1], cuts[1:]))
 
     def _ids_of(self, words: list[str]) -> list[bytes]:
-        """Ids of words as they stand after a space.  Marks at the end of a word have ids of their own, whatever the word."""
+        """Ids of words as they stand after a space; new ones are remembered."""
         found = list(map(self.words.get, words))
-        missing = []
-        for i, ids in enumerate(found):
-            if ids is None:
-                word = words[i]
-                stem = word.rstrip(_MARKS)
-                missing.append((i, stem, word[len(stem) :]) if stem[-1:] in _LETTERS else (i, word, ""))
-        self._learn({stem for _, stem, _ in missing if stem not in self.words})
-        for i, stem, marks in missing:
-            if marks not in self.marks:
-                self.marks[marks] = self.whole(marks)
-            found[i] = self.words[stem] + self.marks[marks]
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        plain, lines, other = [], [], []
+        for i in missing:
+            word = words[i]
+            found[i] = self.older.get(word)
+            if found[i] is None:
+                (other if not _PLAIN.match(word) else lines if word.count("\n") == 1 else plain).append(i)
+        for new, ids_of in (
+            (plain, lambda some: self._encode_words(some, True)),
+            (other, lambda some: self._encode_words(some, False)),
+            (lines, self._ids_of_two),
+        ):
+            for i, ids in zip(new, ids_of([words[i] for i in new]), strict=True):
+                found[i] = ids
+        self.words.update((words[i], found[i]) for i in missing)
         return found
 
+    def _ids_of_two(self, pairs: list[str]) -> list[bytes]:
+        """Ids of plain words that only a line end parts: both sides are often known already."""
+        if not pairs:
+            return []
+        parts = [pair.split("\n") for pair in pairs]
+        stems = [stem if (stem := first.rstrip(_MARKS))[-1:] in _LETTER_SET else first for first, _ in parts]
+        marks = [first[len(stem) :] for stem, (first, _) in zip(stems, parts, strict=True)]
+        new = list({second for _, second in parts if second not in self.after_lines})
+        self.after_lines.update(zip(new, self._encode_words(new, True, "\n"), strict=True))
+        known = {stem: i for i, stem in enumerate(dict.fromkeys(stems))}
+        ids = self._ids_of(list(known))
+        ends = self._ids_of_marks(marks)
+        return [ids[known[s]] + end + self.after_lines[second] for s, end, (_, second) in zip(stems, ends, parts, strict=True)]
+
+    def _ids_of_marks(self, marks: list[str]) -> list[bytes]:
+        """Ids of marks behind a letter, which are the same whatever the word."""
+        self.marks.update((m, self.whole(m)) for m in marks if m not in self.marks)
+        return [self.marks[m] for m in marks]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
-        if len(self.words) + len(self.marks) > CACHED_WORDS:  # words that still occur come back from the older ones
-            self.words, self.older, self.marks = {}, self.words, {}
+        if len(self.words) + len(self.marks) + len(self.after_lines) > CACHED_WORDS:
+            # Words that still occur come back from the older ones.
+            self.words, self.older, self.marks, self.after_lines = {}, self.words, {}, {}
         firsts, rests = [], []
         for text in texts:
             if not self.by_word or _UNCUT.search(text) or any(t in text for t in self.added):
@@ -244,19 +286,51 @@ class WordEncoder:
                 rest = rest if space else None
             firsts.append(first)
             rests.append(rest)
-        # Each different word is looked up once; the ids of all words are then copied together.
+        # Each different word and each different end is looked up once; the ids of all are then copied together.
         split = pc.split_pattern(pa.array(rests, pa.large_string()), " ")
-        words = split.values.dictionary_encode()
-        known = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        pieces = _without_marks(split.values).dictionary_encode()
+        names, piece = pieces.dictionary.to_numpy(zero_copy_only=False), pieces.indices.to_numpy().reshape(-1, 2)
+        known, place = [], np.zeros(piece.shape, np.int64)
+        for column, ids_of in enumerate((self._ids_of, self._ids_of_marks)):
+            used = np.flatnonzero(np.bincount(piece[:, column], minlength=len(names)))
+            number = np.zeros(len(names), np.int64)
+            number[used] = len(known) + np.arange(len(used))
+            place[:, column] = number[piece[:, column]]
+            known += ids_of(names[used].tolist())
         sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        places, word = np.cumsum(sizes) - sizes, words.indices.to_numpy()
-        ends = np.concatenate(([0], np.cumsum(sizes[word])))
+        starts, place = np.cumsum(sizes) - sizes, place.ravel()
+        ends = np.concatenate(([0], np.cumsum(sizes[place])))
         ids = np.frombuffer(b"".join(known), "<u4")
-        ids = ids[np.repeat(places[word] - ends[:-1], sizes[word]) + np.arange(ends[-1])]
-        cuts = ends[split.offsets.to_numpy()].tolist()
+        ids = ids[np.repeat(starts[place] - ends[:-1], sizes[place]) + np.arange(ends[-1])]
+        cuts = ends[2 * split.offsets.to_numpy()].tolist()
         return [self.whole(first) + ids[a:b].tobytes() for first, a, b in zip(firsts, cuts[:-1], cuts[1:], strict=True)]
 
 
+def _in_runs(text: str) -> str:
+    """Plain words as the vocabulary writes them; tabs stand where byte-level BPE cuts."""
+    return _SHOWN[np.frombuffer("\t".join(_RUNS.findall(text)).encode(), np.uint8)].tobytes().decode("utf-16-le")
+
+
+def _without_marks(words: pa.LargeStringArray) -> pa.LargeStringArray:
+    """Each word up to the marks behind its last letter, followed by these marks; other words are whole, followed by nothing."""
+    _, offsets, data = words.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[words.offset : words.offset + len(words) + 1] if len(words) else np.zeros(1, np.int64)
+    chars = np.frombuffer(data or b"", np.uint8)
+    starts, ends = offsets[:-1], offsets[1:]
+    cuts, at = ends.copy(), np.flatnonzero(ends > starts)
+    for _ in range(_END_MARKS):
+        at = at[_IS_MARK[chars[cuts[at] - 1]]]
+        cuts[at] -= 1
+        at = at[cuts[at] > starts[at]]
+    marked = np.flatnonzero(cuts < ends)
+    last, before = (chars[cuts[marked] - i].astype(np.int64) for i in (1, 2))
+    letter = np.where(last < 0x80, last, np.where(before >> 5 == 0b110, (before & 31) << 6 | last & 63, 0))
+    whole = marked[~_IS_LETTER[letter] | (cuts[marked] == starts[marked])]
+    cuts[whole] = ends[whole]
+    bounds = np.append(np.stack((starts, cuts), axis=1).ravel(), offsets[-1])
+    return pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(bounds), data)
+
+
 @cache
 def _encoder(path: str) -> WordEncoder:
     """One encoder for all tasks of a worker process, on the one core that Spark gives a task."""
