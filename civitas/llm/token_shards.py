@@ -65,15 +65,19 @@ SHARD_SCHEMA = (
 
 
 class WaveletMatrix:
-    """A sequence of token ids as bit planes, from the highest bit of the ids' position in the alphabet down."""
+    """A sequence of token ids as bit planes, from the highest bit of the ids' position in the alphabet down.
+
+    The alphabet begins with the most frequent token: so planes have long stretches of few ones, which compress well.
+    """
 
     def __init__(self, n: int, alphabet: np.ndarray, zeros: np.ndarray, planes: np.ndarray, ranks: np.ndarray):
         self.n, self.alphabet, self.zeros, self.planes, self.ranks = n, alphabet, zeros, planes, ranks
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
-        alphabet = np.flatnonzero(np.bincount(ids)) if len(ids) else np.zeros(0, np.int64)
-        place = np.zeros(int(alphabet[-1]) + 1 if len(alphabet) else 1, np.uint32)
+        counts = np.bincount(ids)
+        alphabet = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+        place = np.zeros(len(counts), np.uint32)
         place[alphabet] = np.arange(len(alphabet))
         rest = place.astype(np.uint16 if len(alphabet) <= 1 << 16 else np.uint32).take(ids)
         levels = max(1, int(len(alphabet) - 1).bit_length()) if len(alphabet) else 1
@@ -87,13 +91,13 @@ class WaveletMatrix:
             low = np.flatnonzero(~bits)  # places are several times faster than masks here
             zeros[level] = len(low)
             rest = np.concatenate((rest.take(low), rest.take(np.flatnonzero(bits))))
-        return cls(len(ids), alphabet.astype(np.uint32), zeros, planes, cls._directory(planes))
+        per_block = np.bitwise_count(planes).reshape(levels, -1, _RANK_BITS // 8).sum(axis=2, dtype=np.uint32)
+        return cls(len(ids), alphabet.astype(np.uint32), zeros, planes, cls._directory(per_block))
 
     @staticmethod
-    def _directory(planes: np.ndarray) -> np.ndarray:
-        """Ones before each block of a plane."""
-        per_block = np.bitwise_count(planes).reshape(len(planes), -1, _RANK_BITS // 8).sum(axis=2, dtype=np.uint32)
-        return np.concatenate((np.zeros((len(planes), 1), np.uint32), np.cumsum(per_block, axis=1, dtype=np.uint32)), 1)
+    def _directory(per_block: np.ndarray) -> np.ndarray:
+        """Ones before each block of a plane, from the ones in each."""
+        return np.concatenate((np.zeros((len(per_block), 1), np.uint32), np.cumsum(per_block, axis=1, dtype=np.uint32)), 1)
 
     def _ones(self, level: int, end: int) -> int:
         block, byte = end // _RANK_BITS, end // 8
@@ -118,9 +122,10 @@ class WaveletMatrix:
 
     def _range(self, token: int, end: int) -> tuple[int, int, int]:
         """Place of a token in the alphabet, and where its occurrences before ``end`` lie below the last plane."""
-        place = int(np.searchsorted(self.alphabet, token))
-        if place == len(self.alphabet) or self.alphabet[place] != token:
+        found = np.flatnonzero(self.alphabet == token)
+        if not len(found):
             return -1, 0, 0
+        place = int(found[0])
         start, levels = 0, len(self.zeros)
         for level in range(levels):
             a, b = self._ones(level, start), self._ones(level, end)
@@ -172,7 +177,7 @@ class WaveletMatrix:
             "alphabet": self.alphabet.astype("<u4").tobytes(),
             "zeros": self.zeros.tolist(),
             "planes": self.planes.tobytes(),
-            "ranks": self.ranks.astype("<u4").tobytes(),
+            "ranks": np.diff(self.ranks, axis=1).astype("<u2").tobytes(),  # ones in each block take less than half the room
         }
 
     @classmethod
@@ -183,7 +188,7 @@ class WaveletMatrix:
             np.frombuffer(row["alphabet"], "<u4"),
             np.array(row["zeros"], np.int64),
             np.frombuffer(row["planes"], np.uint8).reshape(levels, -1),
-            np.frombuffer(row["ranks"], "<u4").reshape(levels, -1),
+            cls._directory(np.frombuffer(row["ranks"], "<u2").reshape(levels, -1)),
         )
 
 
