@@ -27,6 +27,8 @@ PIVOTS = 1000
 BLOCK_ROWS = 20_000
 #: Relative slack of the bounds, well above rounding errors.
 SLACK = 1e-9
+#: Parts of a block whose smallest distances bound the k-th one.
+PARTS = 64
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -37,6 +39,40 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(out)
 
 
+def nearest_rows(queries: np.ndarray, rows: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` nearest ``rows`` of each query within its bound, ties going to the first: query, row and distance.
+
+    A matrix product gives all squared distances up to rounding errors.  Only pairs that may be among the nearest by it get
+    their distance feature by feature.
+    """
+    size, sizes, columns = (queries**2).sum(axis=1), (rows**2).sum(axis=1), np.ascontiguousarray(-2 * rows.T)
+    slack = 1e-12 * (size + sizes.max(initial=0))
+    limits = bounds**2 * (1 + SLACK) - size
+    parts = np.arange(0, len(rows), max(1, len(rows) // max(PARTS, k)))
+    step = max(1, 1_000_000 // max(1, len(rows)))
+    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+    for low in range(0, len(queries), step):
+        some, bound, limit = (part[low : low + step] for part in (queries, bounds, limits))
+        squares = some @ columns
+        squares += sizes
+        if len(rows) > k:
+            # As many parts have a row at least as near as the k-th of their smallest distances.
+            smallest = np.minimum.reduceat(squares, parts, axis=1)
+            limit = np.minimum(limit, np.partition(smallest, k - 1, axis=1)[:, k - 1])
+        near = np.flatnonzero(squares <= (limit + 2 * slack[low : low + step])[:, None])
+        query, row = np.divmod(near, max(1, len(rows)))
+        distance = np.zeros(len(near))
+        for x, y in zip(some.T, rows.T):
+            distance += (x[query] - y[row]) ** 2
+        distance = np.sqrt(distance)
+        order = np.lexsort([distance, query])  # stable, so ties go to the first row
+        query, row, distance = query[order], row[order], distance[order]
+        kept = (np.arange(len(query)) - np.searchsorted(query, query) < k) & (distance <= bound[query])
+        found.append((low + query[kept], row[kept], distance[kept]))
+    query, row, distance = (np.concatenate(part) for part in zip(*found))
+    return query, row, distance
+
+
 def _matrix(column: pd.Series, width: int) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(float) if len(column) else np.zeros((0, width))
 
@@ -106,31 +142,20 @@ def _in_blocks(rows: DataFrame, key: Column, own: str, other: str, sizes: DataFr
 
 
 def _nearest_in_cells(queries: DataFrame, train: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest rows in each block of the queries' cells: ``_q``, ``_d``, ``_k`` and ``_y``."""
+    """The ``k`` nearest rows within ``_bound`` in each block of the queries' cells: ``_q``, ``_d``, ``_k`` and ``_y``."""
     rows = train.groupBy("_cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("_n_i"))
     asked = queries.groupBy("_cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("_n_j"))
     sizes = rows.join(asked, "_cell")  # a row for each pivot at most
-    left = _in_blocks(queries.select("_cell", "_q", "_v"), F.col("_q"), "_j", "_i", sizes)
+    left = _in_blocks(queries.select("_cell", "_q", "_v", "_bound"), F.col("_q"), "_j", "_i", sizes)
     right = _in_blocks(train.select("_cell", "_k", "_y", "_v"), F.col("_k"), "_i", "_j", sizes)
     key = queries.schema["_q"].dataType.simpleString(), train.schema["_k"].dataType.simpleString()
 
     def compare(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        queries, places, distances = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0)]
         rows = rows.sort_values("_k", ignore_index=True)
-        if len(asked) and len(rows):
-            vectors, wanted = _matrix(rows["_v"], 0), min(k, len(rows))
-            step = max(1, 4_000_000 // len(rows))
-            for low in range(0, len(asked), step):
-                distance = _distances(_matrix(asked["_v"].iloc[low : low + step], 0), vectors)
-                limit = np.partition(distance, wanted - 1, axis=1)[:, wanted - 1]
-                for i, (d, most) in enumerate(zip(distance, limit)):
-                    near = np.flatnonzero(d <= most)
-                    near = near[np.argsort(d[near], kind="stable")][:wanted]  # keys ascend, so ties go to the lowest
-                    queries.append(np.full(len(near), low + i))
-                    places.append(near)
-                    distances.append(d[near])
-        query, place = np.concatenate(queries), np.concatenate(places)
-        return pd.DataFrame({"_q": asked["_q"].to_numpy()[query], "_d": np.concatenate(distances),
+        width = len(rows["_v"].iloc[0]) if len(rows) else 0
+        asked = asked if width else asked[:0]
+        query, place, distance = nearest_rows(_matrix(asked["_v"], width), _matrix(rows["_v"], width), asked["_bound"].to_numpy(), k)
+        return pd.DataFrame({"_q": asked["_q"].to_numpy()[query], "_d": distance,
                              "_k": rows["_k"].to_numpy()[place], "_y": rows["_y"].to_numpy()[place]})
 
     blocks = ["_cell", "_i", "_j"]
@@ -159,7 +184,7 @@ def knn_predict(train: DataFrame, query: DataFrame, features: Sequence[str], lab
     radii = np.full(len(pivots), -1.0)
     for cell, far in rows.groupBy("_cell").agg(F.max("_far")).collect():
         radii[cell] = far
-    first = _written(_nearest_in_cells(queries, rows, k), "first")
+    first = _written(_nearest_in_cells(queries.withColumn("_bound", F.lit(math.inf)), rows, k), "first")
     # Without k rows in its own cell, a query has no bound yet and asks all cells.
     bounds = first.groupBy("_q").agg(F.sort_array(F.collect_list("_d")).alias("_near"))
     bounds = bounds.select("_q", F.coalesce(F.get("_near", F.lit(k - 1)), F.lit(math.inf)).alias("_bound"))

@@ -284,6 +284,25 @@ def test_trees_grow_to_their_end_like_by_hand():
     assert len(steep["feature"]) == 119
 
 
+def test_trees_split_flags_and_numbers_like_by_hand():
+    rng = np.random.default_rng(10)
+    for _ in range(40):
+        X = np.column_stack([rng.random(25) < 0.4, rng.integers(0, 5, 25), np.eye(3)[rng.integers(0, 3, 25)]]).astype(float)
+        y, w = rng.integers(0, 5, 25).astype(float), rng.integers(1, 3, 25).astype(float)
+        assert _tree(forest.grow_tree(X, y, w)) == _tree_by_hand(X, y, w)
+
+
+def test_nearest_rows_lie_within_the_bound():
+    rng = np.random.default_rng(4)
+    for scale in (0.1, 1.0, 1e5):
+        rows = rng.integers(0, 3, (300, 4)) * scale  # many ties
+        queries = np.concatenate([rows[:10], rows[:10] + scale / 2])
+        distance = knn._distances(queries, rows)
+        bounds = rng.choice([0.0, scale, np.inf], len(queries))
+        expected = [(i, j, d[j]) for i, d in enumerate(distance) for j in np.argsort(d, kind="stable")[:5] if d[j] <= bounds[i]]
+        assert list(zip(*knn.nearest_rows(queries, rows, bounds, 5))) == expected
+
+
 @pytest.mark.parametrize("node_rows", [50_000, 60])  # the second one splits the upper nodes over all tasks
 def test_forest_fits_predicts_and_loads(spark, node_rows, monkeypatch):
     monkeypatch.setattr(forest, "NODE_ROWS", 150)  # predicts in several blocks
