@@ -127,6 +127,26 @@ def test_streaming_summaries_equal_batch(spark, tmp_path, sf001, delivered):
     assert _same(ext.select(*expected.columns), expected)
 
 
+def test_streamed_extract_keeps_only_its_columns(spark, tmp_path):
+    src, root = str(tmp_path / "arrivals"), str(tmp_path / "state")
+    cities = spark.createDataFrame([("hoboken", "nj_area", "NJ"), ("yonkers", "ny_area", "NY")], "city string, area string, state string")
+    columns = "row_id long, ein string, name_org string, tax_yr int, city string, state string, formation_yr int, ntee_code_nccs string, ntee_description_nccs string"
+    # Made-up filings: moves, missing keys, years and codes, a repeated name and year, and a filing that comes twice.
+    first = [(1, "a", "A", 2015, "Hoboken", "nj", 1990, "B20", "school"), (2, "a", "A", 2016, "Yonkers", "NY", 1990, None, None),
+             (3, None, "N", 2015, "Hoboken", "NJ", 1980, "P20", "aid"), (4, "b", None, 2015, "Yonkers", "NY", None, "P20", "aid")]
+    second = [(5, "c", "A", 2015, "Hoboken", "NJ", 2001, "B20", "school"), (6, "b", "B", None, "Yonkers", "NY", 1970, "B20", "school"),
+              (7, "d", "D", 2014, "Elsewhere", "NJ", 1999, None, None), first[1]]
+    for rows in (first, second):
+        made = spark.createDataFrame([], tables.FILINGS_SCHEMA).unionByName(spark.createDataFrame(rows, columns), allowMissingColumns=True)
+        made.coalesce(1).write.mode("append").parquet(src)
+        extract = S.regional_stream(spark, src, cities, root, files_per_batch=None)
+        expected = RG.build_regional_extract(spark.read.parquet(src), cities)
+        expected = expected.withColumn("formation_dur", F.col("formation_dur").cast("double"))
+        assert expected.count() == 2 and _same(S.read_latest_version(spark, extract, expected.schema), expected)
+    kept = spark.read.parquet(f"{root}/area_rows/data/batch=0").drop("_bucket")
+    assert set(kept.columns) == {"area", *RG.EXTRACT_INPUTS}
+
+
 @pytest.mark.parametrize(("query", "source", "batches"), [
     (S.streaming_volunteers_by_category, "filings", "volunteers_by_category/*/summary"),
     (S.incremental_latest_filings, "filings", "latest_filings/*/latest/index"),
