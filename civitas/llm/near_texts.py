@@ -35,10 +35,11 @@ LONG_LIST = 64
 FREQUENT, MAX_FREQUENT = 16, 500_000
 #: Runs are ordered by hash, so only the lowest share of hashes comes early enough for their frequency to matter.
 COUNTED = 0.3
+COUNTED_BELOW = np.uint64(int(COUNTED * 2**64))
 BLOCK = 512
 #: Size bands of a large group for each factor of e: the sizes in one differ by an eighth at most.
 BANDS = 8
-#: Bits that tell the workers which sets are worth sending on to a comparison.
+#: Bits that tell the workers which runs or sets are worth sending on.
 MARKS = 1 << 26
 
 # Words are separated by white space and compared without case; only A to Z have one here.
@@ -83,11 +84,10 @@ def count_runs(docs: DataFrame) -> DataFrame:
     """``run`` and ``n``: in how many texts each run with a low hash occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        most = np.uint64(int(COUNTED * 2**64))
         low, size = [], 0
         for batch in batches:
             for _, tokens in text_sets(batch.column("text")):
-                low.append(tokens[: np.searchsorted(tokens, most)])
+                low.append(tokens[: np.searchsorted(tokens, COUNTED_BELOW)])
                 size += len(low[-1])
                 if size > 1_000_000:
                     runs, n = np.unique(np.concatenate(low), return_counts=True)
@@ -100,6 +100,16 @@ def count_runs(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(thrifty(count), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
 
 
+def marks_of(rows: DataFrame, column: str) -> bytes:
+    """A bitmap of fixed size with a bit for each value of a long column: values without their bit don't occur."""
+    bit = F.pmod(column, F.lit(MARKS)) + 1  # buckets and their bits are told from numbers above 0
+    parts = rows.groupBy(F.bitmap_bucket_number(bit).alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)))
+    marks = bytearray(MARKS // 8)
+    for k, part in parts.toLocalIterator():
+        marks[(k - 1) * len(part) : k * len(part)] = part
+    return bytes(marks)
+
+
 def _prefix(n: int, shared: int) -> int:
     """First runs of a set of ``n`` among which it shares ``shared`` with every set similar enough."""
     return n - -(-SIMILARITY * n // 100) + shared
@@ -113,17 +123,19 @@ def small_set_boundary(list_length: float) -> int:
     return n
 
 
-def join_keys(docs: DataFrame, frequent: np.ndarray, boundary: int) -> DataFrame:
+def join_keys(docs: DataFrame, frequent: np.ndarray, boundary: int, repeated: bytes) -> DataFrame:
     """``key``, ``n`` and ``set_id``: the runs, or pairs of runs, by which each set looks for others.
 
     ``frequent`` holds runs in ascending order of frequency.  Small sets look for sets up to the size that can be
-    similar to them, so those list pairs as well.
+    similar to them, so those list pairs as well.  Most runs occur in one text only and lead nowhere; ``repeated`` has
+    the marks of all counted runs that occur in several, and others are left out.
     """
     order = np.argsort(frequent)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent[order], order.astype(np.uint64)))
+    shared = docs.sparkSession.sparkContext.broadcast((frequent[order], order.astype(np.uint64), repeated))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, ranks = shared.value
+        known, ranks, marks = shared.value
+        marks = np.frombuffer(marks, np.uint8)
         done: set[int] = set()
         for batch in batches:
             out, about, size = [], [], 0
@@ -137,11 +149,13 @@ def join_keys(docs: DataFrame, frequent: np.ndarray, boundary: int) -> DataFrame
                     at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
                     place = np.where(known[at] == tokens, ranks[at] | np.uint64(1 << 63), place)
                 first = tokens[np.argsort(place)[: _prefix(n, SHARED)]]
+                bit = first % np.uint64(MARKS)
+                elsewhere = (marks[bit >> np.uint64(3)] >> (bit & np.uint64(7)) & 1 > 0) | (first >= COUNTED_BELOW)
                 own = []
                 if n > boundary:
-                    own.append(first)
+                    own.append(first[elsewhere])
                 if SIMILARITY * n <= 100 * boundary:
-                    head = first[: _prefix(n, 2)]
+                    head = first[: _prefix(n, 2)][elsewhere[: _prefix(n, 2)]]
                     a, b = np.triu_indices(len(head), 1)
                     own.append(mix(np.minimum(head[a], head[b]) * np.uint64(3) + mix(np.maximum(head[a], head[b]))))
                 own = np.concatenate(own)
@@ -250,16 +264,6 @@ def smallest_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = low
 
 
-def _mark_ids(members: DataFrame) -> bytes:
-    """A bitmap of fixed size with a bit for each ``set_id``: sets without their bit are no members."""
-    bit = F.pmod("set_id", F.lit(MARKS)) + 1  # buckets and their bits are told from numbers above 0
-    parts = members.groupBy(F.bitmap_bucket_number(bit).alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)))
-    marks = bytearray(MARKS // 8)
-    for k, part in parts.toLocalIterator():
-        marks[(k - 1) * len(part) : k * len(part)] = part
-    return bytes(marks)
-
-
 def in_blocks(members: DataFrame) -> DataFrame:
     """Add ``block``: 0 in a group of up to ``BLOCK`` sets; larger ones are cut by size, and by hash within a size.
 
@@ -290,7 +294,7 @@ def compare_groups(docs: DataFrame, members: DataFrame) -> DataFrame:
     )
     places = pairs.select("group", F.explode(F.array_distinct(F.array("i", "j"))).alias("block"), "i", "j")
 
-    shared = docs.sparkSession.sparkContext.broadcast(_mark_ids(members))
+    shared = docs.sparkSession.sparkContext.broadcast(marks_of(members, "set_id"))
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
@@ -332,7 +336,7 @@ def near_text_groups(docs: DataFrame) -> DataFrame:
     frequent = most.select("run", "n").toArrow()
     frequent = frequent["run"].to_numpy()[::-1].astype(np.int64).view(np.uint64)
     boundary = small_set_boundary(scanned)
-    candidates = connected_components(candidate_links(join_keys(docs, frequent, boundary), boundary))
+    candidates = connected_components(candidate_links(join_keys(docs, frequent, boundary, marks_of(counts, "run")), boundary))
     one_each = sets.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
     one_each = saved(one_each, "distinct-sets")
     members = one_each.join(candidates.select(F.col("node").alias("set_id"), F.col("component").alias("group")), "set_id")

@@ -6,6 +6,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 
 import corpus_pipeline
 from civitas.llm import near_texts, near_vectors
@@ -84,6 +85,17 @@ def test_large_group_of_near_copies_on_both_paths(spark, monkeypatch):
     check_near(spark, texts)
 
 
+def test_runs_of_a_single_text_are_no_keys(spark):
+    texts = [" ".join(f"{k}-{i}" for i in range(300)) for k in range(12)]
+    texts += [texts[0] + " end", None, "", texts[1]]  # texts 0 and 1 are the ones with company
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    repeated = near_texts.marks_of(near_texts.count_runs(docs).where("n > 1"), "run")
+    several = {near_texts._set_id(tokens) for i, tokens in near_texts.text_sets(pa.array(texts)) if i in (0, 1, 12)}
+    for boundary in (5, 1000):  # runs, then pairs of runs
+        keys = near_texts.join_keys(docs, np.zeros(0, np.uint64), boundary, repeated)
+        assert {r.set_id for r in keys.select("set_id").distinct().collect()} == several
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(60, 16))
