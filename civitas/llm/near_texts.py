@@ -293,6 +293,8 @@ def compare_groups(docs: DataFrame, members: DataFrame) -> DataFrame:
         .select("group", "i", "j")
     )
     places = pairs.select("group", F.explode(F.array_distinct(F.array("i", "j"))).alias("block"), "i", "j")
+    # Where each set is compared is settled before the sets themselves, which are large, come in.
+    places = members.select("set_id", "group", "block").join(places, ["group", "block"])
 
     shared = docs.sparkSession.sparkContext.broadcast(marks_of(members, "set_id"))
 
@@ -308,7 +310,7 @@ def compare_groups(docs: DataFrame, members: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.int64()), pa.array(out.values(), pa.binary())], ["set_id", "tokens"])
 
     sets = docs.select("text").mapInArrow(thrifty(sets_of), "set_id long, tokens binary").dropDuplicates(["set_id"])
-    sets = sets.join(members.select("set_id", "group", "block"), "set_id").join(places, ["group", "block"])
+    sets = sets.join(places, "set_id")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("block", "ascending"), ("set_id", "ascending")])

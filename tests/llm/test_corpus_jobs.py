@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +97,19 @@ def test_runs_of_a_single_text_are_no_keys(spark):
         assert {r.set_id for r in keys.select("set_id").distinct().collect()} == several
 
 
+def test_sets_move_once_to_where_they_are_compared(spark):
+    docs = spark.createDataFrame([("a b c d e f",)], "text string")
+    members = spark.createDataFrame([(1, 2, 1), (2, 2, 1)], "set_id long, n long, group long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        query = near_texts.compare_groups(docs, members)._jdf.queryExecution()
+        plan = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(query, "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[.*\btokens#", plan)) == 1
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(60, 16))
